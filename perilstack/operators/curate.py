@@ -121,8 +121,6 @@ def backfill_curated(
 ) -> tuple[DataFrame, DataFrame]:
     """Curated table after every run night, and the night each id became curated."""
     cands = candidates_from(history, entity, parent_from)
-    last = run_nights.agg(F.max("night")).scalar()
-    cands = cands.where(F.col("start") <= last)
     keyed = cands.where(F.col(entity.key).isNotNull()).groupBy(entity.key).agg(_best(entity)).select(*_unpack(entity))
     curated = keyed.unionByName(null_id_rows(cands, entity, run_nights))
     return curated, curated_from(cands, entity)
@@ -158,7 +156,7 @@ class Curated:
         return self.tables["endorsements"]
 
 
-def backfill_all(histories: dict[str, DataFrame], run_nights: DataFrame, upto: str | None = None) -> Curated:
+def backfill_all(histories: dict[str, DataFrame], run_nights: DataFrame) -> Curated:
     """Curate every entity given in ``histories``, parents before children."""
     tables, avail = {}, {}
     for e in ENTITIES:

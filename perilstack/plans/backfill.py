@@ -75,6 +75,10 @@ class SnapshotState:
     def audit(self) -> DataFrame:
         return audit_log(self.histories, self.curated)
 
+    def night_dates(self) -> list:
+        """The run nights as Python dates, oldest first (one small row per night)."""
+        return [r["night"] for r in self.run_nights.orderBy("night").collect()]
+
     def as_of(self, as_of=None):
         """``as_of`` when given, else the date of the last stored night."""
         return self.last_night if as_of is None else as_of

@@ -82,10 +82,7 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
 def curated_customers_as_of(spark: SparkSession, folder: str, night=None) -> DataFrame:
     """Curated customers as they stood after an earlier night (default: the night before the last)."""
     if night is None:
-        from pyspark.sql import functions as F
-
-        nights = SnapshotState(spark, folder, ["customers"]).run_nights
-        last = nights.agg(F.max("night")).scalar()
-        night = nights.where(F.col("night") < last).agg(F.max("night")).scalar()
+        nights = SnapshotState(spark, folder, ["customers"]).night_dates()
+        night = nights[-2] if len(nights) > 1 else (nights[-1] if nights else None)
     st = SnapshotState(spark, folder, ["customers"], upto=night)
     return st.curated["customers"].select(*BY_NAME["customers"].curated_schema().names)
