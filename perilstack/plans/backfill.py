@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import audit_log
-from ..operators.curate import Curated, backfill_all
+from ..operators.curate import Curated, backfill_curated
 from ..operators.history import backfill_history
 from ..schemas import ENTITIES, PAYMENTS
-from ..sources.snapshots import read_snapshots
+from ..session import new_state_dir
+from ..sources.snapshots import read_snapshots, read_table
 
 
 class SnapshotState:
@@ -27,9 +28,13 @@ class SnapshotState:
     a child). ``upto`` (a date) replays only the nights on or before it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, entities: list[str] | None = None, upto=None):
+    def __init__(
+        self, spark: SparkSession, folder: str, entities: list[str] | None = None, upto=None, materialize: bool = True
+    ):
         self.spark = spark
         self.folder = folder
+        self.materialize = materialize
+        self._dir = None
         wanted = set(entities or [e.name for e in ENTITIES])
         for e in reversed(ENTITIES):
             if e.name in wanted and e.parent:
@@ -49,35 +54,64 @@ class SnapshotState:
             out[e.name] = df
         return out
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table once to the shared folder and read it back.
+
+        Later steps then start from stored Parquet instead of re-deriving the table in
+        every branch of their plans (the parent-to-child curation chain would otherwise
+        be recomputed once per consumer).
+        """
+        if not self.materialize:
+            return df
+        if self._dir is None:
+            self._dir = new_state_dir(self.spark, "snapshots")
+        path = f"{self._dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def histories(self) -> dict[str, DataFrame]:
-        return {e.name: backfill_history(self.snapshots[e.name], e) for e in self.entities}
+        return {e.name: self.stage(backfill_history(self.snapshots[e.name], e), f"history_{e.name}") for e in self.entities}
 
     @cached_property
-    def run_nights(self) -> DataFrame:
-        """Dates of the nightly runs: every night any read snapshot table has rows."""
+    def night_list(self) -> list:
+        """The run nights as Python dates, oldest first: every night a read table has rows."""
         nights = None
-        for df in self.snapshots.values():
+        for e in self.entities:
+            df = read_table(self.spark, self.folder, e.snapshot_table)
+            if self.upto is not None:
+                df = df.where(F.to_date("snapshot_at") <= F.lit(self.upto).cast("date"))
             n = df.select(F.to_date("snapshot_at").alias("night")).distinct()
             nights = n if nights is None else nights.unionByName(n)
-        return nights.distinct()
+        # one small row per night, so collecting it is bounded by the number of nights
+        return sorted({r["night"] for r in nights.distinct().collect()})
+
+    @cached_property
+    def run_nights(self) -> DataFrame:
+        return self.spark.createDataFrame([(d,) for d in self.night_list], "night date")
 
     @cached_property
     def last_night(self):
-        """Scalar subquery column: the date of the last run."""
-        return self.run_nights.agg(F.max("night")).scalar()
+        """The date of the last run as a literal column (null with no nights)."""
+        last = self.night_list[-1] if self.night_list else None
+        return F.lit(last).cast("date")
 
     @cached_property
     def curated(self) -> Curated:
-        return backfill_all(self.histories, self.run_nights)
+        tables, avail = {}, {}
+        for e in self.entities:
+            cur, frm = backfill_curated(self.histories[e.name], e, avail.get(e.parent), self.run_nights)
+            tables[e.name] = self.stage(cur, f"curated_{e.name}")
+            if any(c.parent == e.name for c in self.entities):
+                avail[e.name] = self.stage(frm, f"available_{e.name}")
+        return Curated(tables)
 
     @cached_property
     def audit(self) -> DataFrame:
         return audit_log(self.histories, self.curated)
 
     def night_dates(self) -> list:
-        """The run nights as Python dates, oldest first (one small row per night)."""
-        return [r["night"] for r in self.run_nights.orderBy("night").collect()]
+        return list(self.night_list)
 
     def as_of(self, as_of=None):
         """``as_of`` when given, else the date of the last stored night."""

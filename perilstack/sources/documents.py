@@ -9,59 +9,60 @@ object as failed, and readers skip it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schemas import ENDORSEMENTS
-from .fields import typed_amount, typed_date, typed_id
+from .fields import add_typed
 
 # JSON scalars that stand for "no value".
 NULL_TOKENS = ("", "NULL")
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    path = F.lit(f"$.{name}")
-    text = F.call_function("try_variant_get", v, path, F.lit("string"))
-    kind = F.call_function("schema_of_variant", F.call_function("variant_get", v, path))
-    text = F.when(~text.isin(*NULL_TOKENS), text)
-    return text, kind
-
-
-def type_endorsement_doc(doc: Column) -> tuple[list[Column], Column]:
-    """Typed endorsement columns for a JSON object text, plus the first failure or null."""
-    v = F.call_function("try_parse_json", doc)
-    is_object = F.call_function("schema_of_variant", v).startswith("OBJECT")
-
-    id_text, _ = _field(v, "endorsement_id")
-    pol_text, _ = _field(v, "policy_id")
-    type_text, type_kind = _field(v, "endorsement_type")
-    date_text, date_kind = _field(v, "endorsement_date")
-    amt_text, _ = _field(v, "endorsement_amount")
-
-    eid, eid_bad = typed_id(id_text)
-    pid, pid_bad = typed_id(pol_text)
-    etype = F.when(type_kind == "STRING", type_text)
-    etype_bad = type_text.isNotNull() & (type_kind != "STRING")
-    edate, edate_bad = typed_date(F.when(date_kind == "STRING", date_text))
-    edate_bad = edate_bad | (date_text.isNotNull() & (date_kind != "STRING"))
-    amt, amt_bad = typed_amount(amt_text, T.DecimalType(8, 2))
-
-    reason = (
-        F.when(v.isNull(), F.lit("bad JSON"))
-        .when(~is_object, F.lit("not a JSON object"))
-        .when(eid_bad, F.lit("bad endorsement_id"))
-        .when(pid_bad, F.lit("bad policy_id"))
-        .when(etype_bad, F.lit("bad endorsement_type"))
-        .when(edate_bad, F.lit("bad endorsement_date"))
-        .when(amt_bad, F.lit("bad endorsement_amount"))
+def _text(v: Column, name: str) -> Column:
+    text = F.call_function("try_variant_get", v, F.lit(f"$.{name}"), F.lit("string"))
+    return F.when(~text.isin(*NULL_TOKENS), text)
+
+
+def _kind(v: Column, name: str) -> Column:
+    return F.call_function("schema_of_variant", F.call_function("variant_get", v, F.lit(f"$.{name}")))
+
+
+def parse_doc(doc: Column) -> Column:
+    """The parsed variant of a JSON text (null when it is not valid JSON)."""
+    return F.call_function("try_parse_json", doc)
+
+
+# Fields that must be JSON strings (ids and amounts may also be numbers).
+STRING_ONLY = ("endorsement_type", "endorsement_date")
+
+
+def add_typed_doc(df: DataFrame, doc: str, prefix: str = "", reason: str = "_reason", when: Column | None = None) -> DataFrame:
+    """Add the typed endorsement columns of JSON object text ``doc`` and the first failure.
+
+    The text is parsed once into a variant column; fields are read by exact key.
+    ``when`` limits parsing to the rows it holds for (other rows get nulls).
+    """
+    v = f"_v_{prefix}"
+    text = F.col(doc) if when is None else F.when(when, F.col(doc))
+    staged = df.select("*", parse_doc(text).alias(v))
+    kinds = {n: f"_k_{prefix}{n}" for n in STRING_ONLY}
+    staged = staged.select("*", *[_kind(F.col(v), n).alias(k) for n, k in kinds.items()])
+    texts = {
+        n: (F.when(F.col(kinds[n]) == "STRING", _text(F.col(v), n)) if n in kinds else _text(F.col(v), n))
+        for n, _ in ENDORSEMENTS.fields
+    }
+    typed = add_typed(staged, texts, ENDORSEMENTS.fields, prefix=prefix, reason=f"_r_{prefix}")
+    wrong_kind = None
+    for n, k in kinds.items():
+        bad = F.col(k).isNotNull() & ~F.col(k).isin("STRING", "VOID")
+        wrong_kind = bad if wrong_kind is None else wrong_kind | bad
+    first = (
+        F.when(F.col(v).isNull(), F.lit("bad JSON"))
+        .when(~F.ltrim(F.col(doc)).startswith("{"), F.lit("not a JSON object"))
+        .when(wrong_kind, F.lit("field of the wrong JSON type"))
+        .otherwise(F.col(f"_r_{prefix}"))
     )
-    types = ENDORSEMENTS.types
-    cols = [
-        eid.cast(types["endorsement_id"]).alias("endorsement_id"),
-        pid.cast(types["policy_id"]).alias("policy_id"),
-        etype.cast(T.StringType()).alias("endorsement_type"),
-        edate.cast(T.DateType()).alias("endorsement_date"),
-        amt.cast(types["endorsement_amount"]).alias("endorsement_amount"),
-    ]
-    return cols, reason
+    if when is not None:
+        first = F.when(when, first)
+    return typed.select("*", first.alias(reason)).drop(v, f"_r_{prefix}", *kinds.values())

@@ -7,7 +7,7 @@ is true when non-null text could not be typed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,15 +62,33 @@ def typed_field(text: Column, dtype: T.DataType, max_len: int | None = None) ->
 MAX_LENGTH = {"state": 2}
 
 
-def type_fields(texts: dict[str, Column], fields) -> tuple[list[Column], Column]:
-    """Type each named text column; return the typed columns and the first failure (or null)."""
+def add_typed(df: DataFrame, texts: dict[str, Column], fields, prefix: str = "", reason: str = "_reason") -> DataFrame:
+    """Add typed columns ``prefix + name`` and the first failure ``reason`` (null if none).
+
+    Typing is staged over three projections - field texts, typed values, then failure
+    flags that only compare the two - so each regex and cast runs once per field and
+    the generated code stays small.
+    """
+    tcol = {name: f"_t_{prefix}{name}" for name, _ in fields}
+    staged = df.select("*", *[texts[name].alias(tcol[name]) for name, _ in fields])
     typed = []
-    reason = F.lit(None).cast(T.StringType())
-    failures = []
     for name, dtype in fields:
-        value, failed = typed_field(texts[name], dtype, MAX_LENGTH.get(name))
-        typed.append(value.cast(dtype).alias(name))
-        failures.append((failed, f"bad {name}"))
-    for failed, msg in reversed(failures):
-        reason = F.when(failed, F.lit(msg)).otherwise(reason)
-    return typed, reason
+        value, _ = typed_field(F.col(tcol[name]), dtype, MAX_LENGTH.get(name))
+        typed.append(value.cast(dtype).alias(prefix + name))
+    staged = staged.select("*", *typed)
+    first = F.lit(None).cast(T.StringType())
+    for name, _ in reversed(list(fields)):
+        failed = F.col(tcol[name]).isNotNull() & F.col(prefix + name).isNull()
+        first = F.when(failed, F.lit(f"bad {name}")).otherwise(first)
+    return staged.select("*", first.alias(reason)).drop(*tcol.values())
+
+
+def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, projected to ``cols``.
+
+    A plain filter on a typing result would be pushed below the typing projections and
+    re-run every regex and parse inside the predicate; exploding a zero-or-one element
+    array keeps the typing computed once per row.
+    """
+    packed = F.when(cond, F.array(F.struct(*cols))).otherwise(F.array())
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")

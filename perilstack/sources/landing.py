@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import ENTITIES, Entity
-from .documents import type_endorsement_doc
-from .fields import type_fields
+from .documents import add_typed_doc
+from .fields import add_typed, rows_where
 
 # One CSV field: quoted (inner quotes doubled), unquoted (not starting with a quote), or empty.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
@@ -58,19 +58,27 @@ def is_data_line(entity: Entity, line_no: Column, line: Column) -> Column:
     return line_no != 1
 
 
-def _typed(entity: Entity) -> tuple[list[Column], Column]:
-    """Typed columns and first-failure reason of a data line (needs ``line`` and ``_f``)."""
+def _add_entity(df: DataFrame, entity: Entity, prefix: str = "", reason: str = "_reason", when: Column | None = None) -> DataFrame:
+    """Add one entity's typed columns (``prefix + name``) and failure ``reason`` to data lines."""
     if entity.name == "endorsements":
-        return type_endorsement_doc(F.regexp_replace(F.col("line"), r",$", ""))
+        doc = F.regexp_replace(F.col("line"), r",$", "")
+        staged = df.withColumn(f"_doc_{prefix}", doc if when is None else F.when(when, doc))
+        out = add_typed_doc(staged, f"_doc_{prefix}", prefix=prefix, reason=reason, when=when)
+        return out.drop(f"_doc_{prefix}")
     n = len(entity.fields)
-    texts = {name: F.element_at(F.col("_f"), i + 1) for i, (name, _) in enumerate(entity.fields)}
-    typed, reason = type_fields(texts, entity.fields)
-    reason = (
-        F.when(F.col("_f").isNull(), F.lit("malformed quoting"))
-        .when(F.size("_f") != n, F.concat(F.lit(f"expected {n} fields, found "), F.size("_f").cast("string")))
-        .otherwise(reason)
+    split = split_csv(F.col("line"))
+    arr = f"_f_{prefix}"
+    staged = df.withColumn(arr, split if when is None else F.when(when, split))
+    texts = {name: F.try_element_at(F.col(arr), F.lit(i + 1)) for i, (name, _) in enumerate(entity.fields)}
+    typed = add_typed(staged, texts, entity.fields, prefix=prefix, reason=f"_r_{prefix}")
+    first = (
+        F.when(F.col(arr).isNull(), F.lit("malformed quoting"))
+        .when(F.size(arr) != n, F.concat(F.lit(f"expected {n} fields, found "), F.size(arr).cast("string")))
+        .otherwise(F.col(f"_r_{prefix}"))
     )
-    return typed, reason
+    if when is not None:
+        first = F.when(when, first)
+    return typed.select("*", first.alias(reason)).drop(arr, f"_r_{prefix}")
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -80,17 +88,15 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     null load; the rest are the quarantined lines.
     """
     mine = lines.where(lines.file_name.startswith(FILE_PREFIX[entity.name]))
-    mine = mine.where(is_data_line(entity, F.col("line_no"), F.col("line")))
-    if entity.name != "endorsements":
-        mine = mine.withColumn("_f", split_csv(F.col("line")))
-    typed, reason = _typed(entity)
-    return mine.select("file_name", "line_no", "line", *typed, reason.alias("reject_reason"))
+    mine = mine.where(is_data_line(entity, F.col("line_no"), F.col("line"))).select("file_name", "line_no", "line")
+    parsed = _add_entity(mine, entity, reason="reject_reason")
+    return parsed.select("file_name", "line_no", "line", *entity.columns, "reject_reason")
 
 
 def load_entity(lines: DataFrame, entity: Entity) -> DataFrame:
     """Typed raw rows of one entity's chunks; lines that fail to load are skipped."""
     parsed = parse_lines(lines, entity)
-    return parsed.where(F.col("reject_reason").isNull()).select(*entity.columns)
+    return rows_where(parsed, F.col("reject_reason").isNull(), entity.columns)
 
 
 def _flag_lines(lines: DataFrame) -> DataFrame:
@@ -103,13 +109,11 @@ def _flag_lines(lines: DataFrame) -> DataFrame:
         F.col("line_no") != 1
     )
     staged = lines.select("file_name", "line_no", "line", ent.alias("_e"), data.alias("is_data"))
-    staged = staged.withColumn(
-        "_f", F.when(F.col("is_data") & (F.col("_e") != "endorsements"), split_csv(F.col("line")))
-    )
     reason = None
     for e in ENTITIES:
-        _, r = _typed(e)
         cond = F.col("is_data") & (F.col("_e") == e.name)
+        staged = _add_entity(staged, e, prefix=f"{e.name}_", reason=f"_reason_{e.name}", when=cond)
+        r = F.col(f"_reason_{e.name}")
         reason = F.when(cond, r) if reason is None else reason.when(cond, r)
     return staged.select("file_name", "line_no", "line", "is_data", reason.alias("reason"))
 
@@ -117,7 +121,7 @@ def _flag_lines(lines: DataFrame) -> DataFrame:
 def rejects(lines: DataFrame) -> DataFrame:
     """Every data line the load skips, with the first failure found."""
     flagged = _flag_lines(lines)
-    return flagged.where(F.col("is_data") & F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return rows_where(flagged, F.col("is_data") & F.col("reason").isNotNull(), ["file_name", "line_no", "line", "reason"])
 
 
 def data_line_counts(lines: DataFrame) -> DataFrame:

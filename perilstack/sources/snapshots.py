@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import ENDORSEMENTS, ENTITIES, Entity
-from .documents import type_endorsement_doc
+from .documents import add_typed_doc
+from .fields import rows_where
 from .landing import load_entity
 
 
@@ -20,9 +21,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def typed_docs(docs: DataFrame) -> DataFrame:
     """Endorsement docs typed by the JSON field rules; docs that cannot be typed are skipped."""
-    typed, reason = type_endorsement_doc(F.col("doc"))
     keep = [c for c in docs.columns if c != "doc"]
-    return docs.select(*typed, reason.alias("_bad"), *keep).where(F.col("_bad").isNull()).drop("_bad")
+    typed = add_typed_doc(docs, "doc", reason="_bad")
+    return rows_where(typed, F.col("_bad").isNull(), [*ENDORSEMENTS.columns, *keep])
 
 
 def read_snapshots(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
