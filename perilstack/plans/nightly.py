@@ -80,17 +80,23 @@ class NightlyJob:
         as_of: dt.date,
         stop_after: str | None = None,
         check_integrity: bool = False,
+        entities: list[str] | None = None,
     ) -> str:
-        """Apply one night's raw rows; returns the night's batch id."""
+        """Apply one night's raw rows; returns the night's batch id.
+
+        ``entities`` limits the run to those entities (parents must be included); the
+        marts are then skipped.
+        """
         st = self.store
         batch = batch_of(night)
         stamps = loaded_at if isinstance(loaded_at, dict) else {e.name: loaded_at for e in ENTITIES}
+        todo = [e for e in ENTITIES if entities is None or e.name in entities]
 
-        for e in ENTITIES:
+        for e in todo:
             if not st.has_batch("raw", e.raw_table, batch):
                 st.write("raw", e.raw_table, batch, raw[e.name].select(*[F.col(c).cast(t) for c, t in e.fields]))
 
-        for e in ENTITIES:
+        for e in todo:
             if not st.has_batch("history", e.history_table, batch):
                 tonight = st.read_latest("raw", e.raw_table, e.raw_schema(), before=_upto(batch))
                 pinned = self.history(e, before=batch)
@@ -98,7 +104,7 @@ class NightlyJob:
             if stop_after == f"collect:{e.name}":
                 raise RunInterrupted(f"stopped after collecting {e.name}")
 
-        for e in ENTITIES:
+        for e in todo:
             hist = self.history(e, upto=batch)
             if not st.has_batch("curated", e.curated_table, batch):
                 parent_ids = None
@@ -117,6 +123,8 @@ class NightlyJob:
             if stop_after == f"curate:{e.name}":
                 raise RunInterrupted(f"stopped after curating {e.name}")
 
+        if entities is not None:
+            return batch
         cur = self.curated(upto=batch)
         if check_integrity:
             assert_integrity(curated_integrity(cur))
