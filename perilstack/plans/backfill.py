@@ -4,10 +4,16 @@ The nightly job applies each night's snapshot in turn (see :mod:`perilstack.plan
 When the nights are already stored as snapshot tables, the same end state - history,
 curated tables and audit log - follows from closed forms over all nights at once,
 without materialising any intermediate night. Tests check both ways agree.
+
+Each entity's history and curated table is written once to the shared folder on first
+use and read back, so every later consumer starts from Parquet instead of re-deriving
+the parent-to-child curation chain inside its own plan. States are shared per input
+version within an application.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +22,60 @@ from pyspark.sql import functions as F
 from ..operators.audit import audit_log
 from ..operators.curate import Curated, backfill_curated
 from ..operators.history import backfill_history
-from ..schemas import ENTITIES, PAYMENTS
+from ..schemas import BY_NAME, ENTITIES, PAYMENTS
 from ..session import new_state_dir
 from ..sources.snapshots import read_snapshots, read_table
 
 
+class LazyTables:
+    """A read-only mapping whose tables are built on first access."""
+
+    def __init__(self, build: Callable[[str], DataFrame]):
+        self._build = build
+        self._done: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._done:
+            self._done[name] = self._build(name)
+        return self._done[name]
+
+    def __contains__(self, name: str) -> bool:
+        return name in BY_NAME
+
+    def values(self):
+        return [self[e.name] for e in ENTITIES]
+
+
+def _fingerprint(spark: SparkSession, folder: str, tables: list[str]) -> tuple:
+    """Sizes and modification times of the input tables, to tell input versions apart."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for t in tables:
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((t, None))
+            continue
+        it = fs.listFiles(p, True)
+        files = []
+        while it.hasNext():
+            f = it.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        out.append((t, tuple(sorted(files))))
+    return tuple(out)
+
+
+# Staged states per (application, folder, last night, input version), reused across queries.
+_STATES: dict[tuple, "SnapshotState"] = {}
+
+
 class SnapshotState:
     """History, curated tables and audit log after the stored nights of ``folder``.
 
-    ``entities`` limits which snapshot tables are read (parents are always included for
-    a child). ``upto`` (a date) replays only the nights on or before it.
+    ``upto`` (a date) replays only the nights on or before it. With ``materialize`` off,
+    nothing is written and every table stays one lazy plan. ``entities`` is accepted for
+    callers that name what they need; tables are built lazily either way.
     """
 
     def __init__(
@@ -33,34 +83,25 @@ class SnapshotState:
     ):
         self.spark = spark
         self.folder = folder
+        self.upto = upto
         self.materialize = materialize
+        self.entities = list(ENTITIES)
         self._dir = None
-        wanted = set(entities or [e.name for e in ENTITIES])
-        for e in reversed(ENTITIES):
-            if e.name in wanted and e.parent:
-                wanted.add(e.parent)
-        if "endorsements" in wanted:
-            wanted.add("policies")
-        self.entities = [e for e in ENTITIES if e.name in wanted]
-        self.upto = upto
-
-    @cached_property
-    def snapshots(self) -> dict[str, DataFrame]:
-        out = {}
-        for e in self.entities:
-            df = read_snapshots(self.spark, self.folder, e)
-            if self.upto is not None:
-                df = df.where(F.to_date("snapshot_at") <= F.lit(self.upto).cast("date"))
-            out[e.name] = df
-        return out
+        self.snapshots = LazyTables(self._snapshot)
+        self.histories = LazyTables(self._history)
+        self._curation: dict[str, tuple[DataFrame, DataFrame]] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, entities: list[str] | None = None, upto=None) -> "SnapshotState":
+        """The shared staged state of this input version (created on first request)."""
+        tables = [e.snapshot_table for e in ENTITIES]
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), str(upto), _fingerprint(spark, folder, tables))
+        if key not in _STATES:
+            _STATES[key] = cls(spark, folder, entities, upto)
+        return _STATES[key]
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate table once to the shared folder and read it back.
-
-        Later steps then start from stored Parquet instead of re-deriving the table in
-        every branch of their plans (the parent-to-child curation chain would otherwise
-        be recomputed once per consumer).
-        """
+        """Write an intermediate table once to the shared folder and read it back."""
         if not self.materialize:
             return df
         if self._dir is None:
@@ -69,15 +110,34 @@ class SnapshotState:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    @cached_property
-    def histories(self) -> dict[str, DataFrame]:
-        return {e.name: self.stage(backfill_history(self.snapshots[e.name], e), f"history_{e.name}") for e in self.entities}
-
+    # ------------------------------------------------------------ builders
+    def _snapshot(self, name: str) -> DataFrame:
+        df = read_snapshots(self.spark, self.folder, BY_NAME[name])
+        if self.upto is not None:
+            df = df.where(F.to_date("snapshot_at") <= F.lit(self.upto).cast("date"))
+        return df
+
+    def _history(self, name: str) -> DataFrame:
+        return self.stage(backfill_history(self.snapshots[name], BY_NAME[name]), f"history_{name}")
+
+    def _curate(self, name: str) -> tuple[DataFrame, DataFrame]:
+        if name not in self._curation:
+            e = BY_NAME[name]
+            parent_from = self._curate(e.parent)[1] if e.parent else None
+            cur, frm = backfill_curated(self.histories[name], e, parent_from, self.run_nights)
+            has_children = any(c.parent == name for c in ENTITIES)
+            self._curation[name] = (
+                self.stage(cur, f"curated_{name}"),
+                self.stage(frm, f"available_{name}") if has_children else frm,
+            )
+        return self._curation[name]
+
+    # ------------------------------------------------------------ views
     @cached_property
     def night_list(self) -> list:
-        """The run nights as Python dates, oldest first: every night a read table has rows."""
+        """The run nights as Python dates, oldest first: every night a snapshot table has rows."""
         nights = None
-        for e in self.entities:
+        for e in ENTITIES:
             df = read_table(self.spark, self.folder, e.snapshot_table)
             if self.upto is not None:
                 df = df.where(F.to_date("snapshot_at") <= F.lit(self.upto).cast("date"))
@@ -98,13 +158,7 @@ class SnapshotState:
 
     @cached_property
     def curated(self) -> Curated:
-        tables, avail = {}, {}
-        for e in self.entities:
-            cur, frm = backfill_curated(self.histories[e.name], e, avail.get(e.parent), self.run_nights)
-            tables[e.name] = self.stage(cur, f"curated_{e.name}")
-            if any(c.parent == e.name for c in self.entities):
-                avail[e.name] = self.stage(frm, f"available_{e.name}")
-        return Curated(tables)
+        return Curated(LazyTables(lambda name: self._curate(name)[0]))
 
     @cached_property
     def audit(self) -> DataFrame:

@@ -21,7 +21,7 @@ FREQUENT_SHARE = 0.001
 
 
 def _claims_with_policy(spark, folder):
-    cur = SnapshotState(spark, folder).curated
+    cur = SnapshotState.of(spark, folder).curated
     pols = cur.policies.where(F.col("policy_id").isNotNull()).select("policy_id", "customer_id", "policy_type")
     return cur.claims.join(pols, "policy_id")
 
@@ -55,7 +55,7 @@ def approx_frequent_claim_policies(spark: SparkSession, folder: str, share: floa
     Counted exactly with one partially combined aggregate; the threshold is a scalar
     subquery over the same counts.
     """
-    claims = SnapshotState(spark, folder).curated.claims.where(F.col("policy_id").isNotNull())
+    claims = SnapshotState.of(spark, folder).curated.claims.where(F.col("policy_id").isNotNull())
     per = claims.groupBy("policy_id").agg(F.count(F.lit(1)).cast("bigint").alias("claims"))
     total = per.agg(F.sum("claims")).scalar()
     return per.where(F.col("claims") >= total * F.lit(share))

@@ -14,7 +14,7 @@ from ..schemas import BY_NAME
 
 def _history(spark: SparkSession, folder: str, name: str) -> DataFrame:
     e = BY_NAME[name]
-    st = SnapshotState(spark, folder, [name])
+    st = SnapshotState.of(spark, folder, [name])
     return st.histories[name].select(*e.history_schema().names)
 
 
@@ -45,7 +45,7 @@ def collect_endorsements(spark: SparkSession, folder: str) -> DataFrame:
 
 def _curated(spark: SparkSession, folder: str, name: str) -> DataFrame:
     e = BY_NAME[name]
-    st = SnapshotState(spark, folder, [name])
+    st = SnapshotState.of(spark, folder, [name])
     return st.curated[name].select(*e.curated_schema().names)
 
 
@@ -76,13 +76,13 @@ def transform_endorsements(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The shared data-quality log after the stored nightly runs."""
-    return SnapshotState(spark, folder).audit
+    return SnapshotState.of(spark, folder).audit
 
 
 def curated_customers_as_of(spark: SparkSession, folder: str, night=None) -> DataFrame:
     """Curated customers as they stood after an earlier night (default: the night before the last)."""
     if night is None:
-        nights = SnapshotState(spark, folder, ["customers"]).night_dates()
+        nights = SnapshotState.of(spark, folder, ["customers"]).night_dates()
         night = nights[-2] if len(nights) > 1 else (nights[-1] if nights else None)
-    st = SnapshotState(spark, folder, ["customers"], upto=night)
+    st = SnapshotState.of(spark, folder, ["customers"], upto=night)
     return st.curated["customers"].select(*BY_NAME["customers"].curated_schema().names)

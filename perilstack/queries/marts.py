@@ -16,51 +16,51 @@ from ..plans.backfill import SnapshotState
 
 def policy_totals_all(spark: SparkSession, folder: str) -> DataFrame:
     """Per curated policy: premium and all-time payment, endorsement and claim totals."""
-    return marts.policy_totals(SnapshotState(spark, folder).curated)
+    return marts.policy_totals(SnapshotState.of(spark, folder).curated)
 
 
 def policy_totals_range(
     spark: SparkSession, folder: str, start=dt.date(2025, 1, 1), end=dt.date(2025, 12, 31)
 ) -> DataFrame:
     """Per curated policy: totals of facts dated within ``start``..``end`` (inclusive)."""
-    return marts.policy_totals(SnapshotState(spark, folder).curated, start, end)
+    return marts.policy_totals(SnapshotState.of(spark, folder).curated, start, end)
 
 
 def loss_ratio_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
     """All-time totals and loss ratio per policy type."""
-    return marts.loss_ratio_by_policy_type(SnapshotState(spark, folder).curated)
+    return marts.loss_ratio_by_policy_type(SnapshotState.of(spark, folder).curated)
 
 
 def loss_ratio_by_policy_type_month(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Monthly totals and loss ratio per policy type over the dense month calendar."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return marts.loss_ratio_by_policy_type_month(st.curated, st.as_of(as_of))
 
 
 def claims_payments_by_segment_month(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Monthly payments and claims per (policy type, state, industry) segment, dense."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return marts.claims_payments_by_segment_month(st.curated, st.as_of(as_of))
 
 
 def customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     """All-time totals per customer and policy type."""
-    return marts.customer_risk(SnapshotState(spark, folder).curated)
+    return marts.customer_risk(SnapshotState.of(spark, folder).curated)
 
 
 def quarterly_policy_data(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Per policy and in-force quarter: totals and loss ratio."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return marts.quarterly_policy_data(st.curated, st.as_of(as_of))
 
 
 def month_calendar(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Months from the first curated payment through ``as_of``."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return calendar.month_calendar(st.payments, st.as_of(as_of))
 
 
 def quarter_calendar(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Quarters from the first curated payment through ``as_of``."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return calendar.quarter_calendar(st.payments, st.as_of(as_of))

@@ -12,85 +12,85 @@ from ..schemas import ENDORSEMENTS
 
 def customer_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """When each stored customer version was valid, newest marked current."""
-    return quality.customer_version_timeline(SnapshotState(spark, folder, ["customers"]).histories["customers"])
+    return quality.customer_version_timeline(SnapshotState.of(spark, folder, ["customers"]).histories["customers"])
 
 
 def daily_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity and night: ids that arrived, changed or vanished."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return quality.daily_change_summary(st.histories, st.snapshots)
 
 
 def finding_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """For each logged finding, the load time of the first version showing it."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return quality.finding_first_seen(st.histories, st.curated)
 
 
 def orphan_endorsements_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Endorsement versions whose policy is not curated, with the policy id in the reason."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return audit_slice(ENDORSEMENTS, st.histories["endorsements"], curated_parent=st.curated["policies"], strict_endorsements=True)
 
 
 def append_new_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of the last run that the log after the run before did not hold."""
-    full = SnapshotState(spark, folder)
+    full = SnapshotState.of(spark, folder)
     nights = full.night_dates()
     if len(nights) < 2:
         return full.audit
-    earlier = SnapshotState(spark, folder, upto=nights[-2])
+    earlier = SnapshotState.of(spark, folder, upto=nights[-2])
     return append_new(earlier.audit, full.audit)
 
 
 def claim_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of status changes between consecutive stored claim versions."""
-    return quality.claim_status_transitions(SnapshotState(spark, folder, ["claims"]).histories["claims"])
+    return quality.claim_status_transitions(SnapshotState.of(spark, folder, ["claims"]).histories["claims"])
 
 
 def snapshot_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ids occurring more than once in one nightly snapshot, with copies and distinct versions."""
-    return quality.snapshot_duplicate_keys(SnapshotState(spark, folder).snapshots)
+    return quality.snapshot_duplicate_keys(SnapshotState.of(spark, folder).snapshots)
 
 
 def vanished_records(spark: SparkSession, folder: str) -> DataFrame:
     """Curated records whose id is missing from the last night's snapshot."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return quality.vanished_records(st.curated, st.snapshots, st.last_night)
 
 
 def late_parent_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Curated rows whose parent first arrived on a later night than the row."""
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return quality.late_parent_admissions(st.curated, st.snapshots)
 
 
 def out_of_term_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Curated claims dated outside their policy's term, per policy type."""
-    return quality.out_of_term_claims(SnapshotState(spark, folder).curated)
+    return quality.out_of_term_claims(SnapshotState.of(spark, folder).curated)
 
 
 def policies_without_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Curated policies with no curated payment."""
-    return quality.policies_without_payments(SnapshotState(spark, folder).curated)
+    return quality.policies_without_payments(SnapshotState.of(spark, folder).curated)
 
 
 def endorsement_sign_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Curated endorsements whose amount sign contradicts their type."""
-    return quality.endorsement_sign_anomalies(SnapshotState(spark, folder).curated)
+    return quality.endorsement_sign_anomalies(SnapshotState.of(spark, folder).curated)
 
 
 def curated_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate ids, null ids and missing parents per curated table."""
-    return quality.curated_integrity(SnapshotState(spark, folder).curated)
+    return quality.curated_integrity(SnapshotState.of(spark, folder).curated)
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Policy-type totals of the loss-ratio mart against the customer-risk mart."""
-    cur = SnapshotState(spark, folder).curated
+    cur = SnapshotState.of(spark, folder).curated
     return quality.mart_reconciliation(marts.loss_ratio_by_policy_type(cur), marts.customer_risk(cur))
 
 
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Findings and distinct ids per table, kind of finding and action."""
-    return quality.audit_summary(SnapshotState(spark, folder).audit)
+    return quality.audit_summary(SnapshotState.of(spark, folder).audit)

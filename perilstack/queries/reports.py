@@ -9,25 +9,25 @@ from ..plans.backfill import SnapshotState
 
 
 def _m1(spark, folder):
-    return marts.loss_ratio_by_policy_type(SnapshotState(spark, folder).curated)
+    return marts.loss_ratio_by_policy_type(SnapshotState.of(spark, folder).curated)
 
 
 def _m2(spark, folder):
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return marts.loss_ratio_by_policy_type_month(st.curated, st.as_of())
 
 
 def _m3(spark, folder):
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return marts.claims_payments_by_segment_month(st.curated, st.as_of())
 
 
 def _m4(spark, folder):
-    return marts.customer_risk(SnapshotState(spark, folder).curated)
+    return marts.customer_risk(SnapshotState.of(spark, folder).curated)
 
 
 def _m5(spark, folder):
-    st = SnapshotState(spark, folder)
+    st = SnapshotState.of(spark, folder)
     return marts.quarterly_policy_data(st.curated, st.as_of())
 
 
@@ -108,7 +108,7 @@ def quarterly_exposure_by_customer(spark: SparkSession, folder: str) -> DataFram
 
 def largest_claim_exposures(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k curated policies carrying the most claims."""
-    totals = marts.policy_totals(SnapshotState(spark, folder).curated, extra=["customer_id", "policy_type"])
+    totals = marts.policy_totals(SnapshotState.of(spark, folder).curated, extra=["customer_id", "policy_type"])
     return reports.largest_claim_exposures(totals, k)
 
 
