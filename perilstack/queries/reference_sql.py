@@ -3,13 +3,13 @@
 Each constant is a complete query over the snapshot tables registered as views under
 their own names. The SQL uses windows and per-night joins - the textbook formulation -
 where the Spark jobs use partially combined aggregates; tests compare the two.
-Endorsements need JSON typing rules that SQL cannot state briefly, so queries that read
-curated endorsements have no reference here.
+Endorsement docs are typed with DuckDB's JSON functions by the same field rules. Loss
+ratios use exact integer arithmetic on cents with half-up rounding to 8 places.
 """
 
 from __future__ import annotations
 
-from ..schemas import CLAIMS, CUSTOMERS, PAYMENTS, POLICIES, Entity
+from ..schemas import CLAIMS, CUSTOMERS, ENDORSEMENTS, PAYMENTS, POLICIES, Entity
 
 NIGHTS = """nights AS (
     SELECT DISTINCT CAST(snapshot_at AS DATE) AS night FROM (
@@ -23,12 +23,13 @@ def _desc(cols: list[str]) -> str:
 
 
 def _history_cte(e: Entity) -> str:
+    source = "endorsements_typed" if e is ENDORSEMENTS else e.snapshot_table
     cols = ", ".join(e.columns)
     proj = ", ".join("upper(trim(claim_status, ' ')) AS claim_status" if c == "claim_status" else c for c in e.columns)
     filled = " AND ".join(f"{c} IS NOT NULL" for c in e.columns)
     keys = ", ".join(e.dedupe_keys)
     return f"""hist_{e.name} AS (
-    WITH src AS (SELECT {proj}, snapshot_at FROM {e.snapshot_table}),
+    WITH src AS (SELECT {proj}, snapshot_at FROM {source}),
     ranked AS (SELECT *, row_number() OVER (PARTITION BY {keys}, snapshot_at ORDER BY {_desc(e.dedupe_order)}) AS rn FROM src),
     surv AS (SELECT {cols}, snapshot_at FROM ranked WHERE rn = 1)
     SELECT {cols}, min(snapshot_at) AS loaded_at, '{e.record_source}' AS record_source FROM surv WHERE {filled} GROUP BY {cols}
@@ -59,9 +60,43 @@ cur_{e.name} AS (
     WHERE rn = 1)"""
 
 
+# Endorsement docs typed by the JSON field rules; untypable docs are dropped.
+ENDORSEMENTS_TYPED = r"""edocs AS (
+    SELECT doc, snapshot_at FROM endorsement_docs
+    WHERE CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END),
+etext AS (
+    SELECT snapshot_at,
+        nullif(nullif(json_extract_string(doc, '$.endorsement_id'), ''), 'NULL') AS t_id,
+        nullif(nullif(json_extract_string(doc, '$.policy_id'), ''), 'NULL') AS t_pol,
+        nullif(nullif(json_extract_string(doc, '$.endorsement_type'), ''), 'NULL') AS t_type,
+        json_type(doc, '$.endorsement_type') AS k_type,
+        nullif(nullif(json_extract_string(doc, '$.endorsement_date'), ''), 'NULL') AS t_date,
+        json_type(doc, '$.endorsement_date') AS k_date,
+        nullif(nullif(json_extract_string(doc, '$.endorsement_amount'), ''), 'NULL') AS t_amt
+    FROM edocs),
+etyped AS (
+    SELECT snapshot_at, t_id, t_pol, t_type, t_date, t_amt,
+        CASE WHEN regexp_full_match(t_id, '-?[0-9]+') THEN TRY_CAST(t_id AS BIGINT) END AS endorsement_id,
+        CASE WHEN regexp_full_match(t_pol, '-?[0-9]+') THEN TRY_CAST(t_pol AS BIGINT) END AS policy_id,
+        CASE WHEN k_type = 'VARCHAR' THEN t_type END AS endorsement_type,
+        CASE WHEN k_date = 'VARCHAR' AND regexp_full_match(t_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(t_date, '%Y-%m-%d') AS DATE) END AS endorsement_date,
+        CASE WHEN regexp_full_match(t_amt, '-?[0-9]+(\.[0-9]*)?')
+             THEN TRY_CAST(round(TRY_CAST(regexp_extract(t_amt, '^(-?[0-9]+(\.[0-9]{0,3})?)', 1) AS DECIMAL(20,3)), 2) AS DECIMAL(8,2))
+        END AS endorsement_amount
+    FROM etext),
+endorsements_typed AS (
+    SELECT endorsement_id, policy_id, endorsement_type, endorsement_date, endorsement_amount, snapshot_at FROM etyped
+    WHERE NOT ((t_id IS NOT NULL AND endorsement_id IS NULL) OR (t_pol IS NOT NULL AND policy_id IS NULL)
+        OR (t_type IS NOT NULL AND endorsement_type IS NULL) OR (t_date IS NOT NULL AND endorsement_date IS NULL)
+        OR (t_amt IS NOT NULL AND endorsement_amount IS NULL)))"""
+
+
 def _chain(*entities: Entity) -> str:
     """CTEs for the history and curated tables of ``entities`` (parents first)."""
     parts = [NIGHTS]
+    if ENDORSEMENTS in entities:
+        parts.append(ENDORSEMENTS_TYPED)
     for e in entities:
         parts.append(_history_cte(e))
         parts.append(_curated_ctes(e))
@@ -170,7 +205,241 @@ POLICIES_WITHOUT_PAYMENTS = f"""{_chain(*CHAIN_ALL)}
 SELECT policy_id, customer_id, policy_type, premium FROM cur_policies p
 WHERE NOT EXISTS (SELECT 1 FROM cur_payments x WHERE x.policy_id = p.policy_id)"""
 
+# ------------------------------------------------------------------ totals, marts and reports
+
+CHAIN_FULL = (CUSTOMERS, POLICIES, CLAIMS, PAYMENTS, ENDORSEMENTS)
+
+
+def ratio(num: str, den: str) -> str:
+    """Exact half-up rounding of num / den to 8 places, null for a zero divisor (integer cents)."""
+    n = f"CAST(round(({num}) * 100) AS HUGEINT)"
+    d = f"CAST(round(({den}) * 100) AS HUGEINT)"
+    return (
+        f"CASE WHEN {d} = 0 THEN NULL ELSE CAST(CAST(sign({n}) * sign({d}) * "
+        f"((2 * abs({n}) * 100000000 + abs({d})) // (2 * abs({d}))) AS DECIMAL(28,0)) * 0.00000001 AS DECIMAL(20,8)) END"
+    )
+
+
+def _m(expr: str, name: str) -> str:
+    return f"CAST(coalesce({expr}, 0) AS DECIMAL(18,2)) AS {name}"
+
+
+LEDGER = """ledger AS (
+    SELECT policy_id, payment_date AS d, payment_amount AS pay, NULL AS endo, 0 AS closed, 0 AS opened, 0 AS pending, 0 AS allc
+    FROM cur_payments
+    UNION ALL
+    SELECT policy_id, endorsement_date, 0, endorsement_amount, 0, 0, 0, 0 FROM cur_endorsements
+    UNION ALL
+    SELECT policy_id, claim_date, 0, 0, CASE WHEN claim_status = 'CLOSED' THEN claim_amount ELSE 0 END,
+        CASE WHEN claim_status = 'OPEN' THEN claim_amount ELSE 0 END,
+        CASE WHEN claim_status = 'PENDING' THEN claim_amount ELSE 0 END, claim_amount FROM cur_claims)"""
+
+
+def _totals(where: str = "") -> str:
+    return f"""totals AS (
+    SELECT p.policy_id, p.premium, p.customer_id, p.policy_type,
+        {_m('s.pay', 'total_payments')}, {_m('s.endo', 'total_endorsements')},
+        {_m('s.closed', 'closed_claims')}, {_m('s.opened', 'open_claims')}, {_m('s.pending', 'pending_claims')},
+        {_m('s.allc', 'total_claims')}
+    FROM cur_policies p LEFT JOIN (
+        SELECT policy_id, sum(pay) AS pay, sum(endo) AS endo, sum(closed) AS closed, sum(opened) AS opened,
+               sum(pending) AS pending, sum(allc) AS allc
+        FROM ledger {where} GROUP BY policy_id) s ON p.policy_id = s.policy_id)"""
+
+
+_TOTALS_SELECT = """SELECT policy_id, premium, total_payments, total_endorsements,
+    CAST(total_payments + total_endorsements AS DECIMAL(18,2)) AS total_pe, closed_claims, open_claims, pending_claims,
+    total_claims, CAST(total_payments + total_endorsements - total_claims AS DECIMAL(18,2)) AS net_income FROM totals"""
+
+POLICY_TOTALS_ALL = f"{_chain(*CHAIN_FULL)},\n{LEDGER},\n{_totals()}\n{_TOTALS_SELECT}"
+_IN_2025 = "WHERE d BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
+POLICY_TOTALS_RANGE = f"{_chain(*CHAIN_FULL)},\n{LEDGER},\n{_totals(_IN_2025)}\n{_TOTALS_SELECT}"
+
+
+def _type_row(keys: str, src: str) -> str:
+    pe = "type_total_payments + type_total_endorsements"
+    return f"""SELECT {keys}, type_total_payments, type_total_endorsements, CAST({pe} AS DECIMAL(18,2)) AS type_payments_endorsements,
+    closed_claims, open_claims, pending_claims, type_claims, CAST({pe} - type_claims AS DECIMAL(18,2)) AS net_income,
+    {ratio('closed_claims + open_claims + pending_claims', pe)} AS loss_ratio FROM {src}"""
+
+
+_M1 = f"""{_chain(*CHAIN_FULL)},
+{LEDGER},
+{_totals()},
+m1_sums AS (
+    SELECT policy_type, {_m('sum(total_payments)', 'type_total_payments')}, {_m('sum(total_endorsements)', 'type_total_endorsements')},
+        {_m('sum(closed_claims)', 'closed_claims')}, {_m('sum(open_claims)', 'open_claims')},
+        {_m('sum(pending_claims)', 'pending_claims')}, {_m('sum(total_claims)', 'type_claims')}
+    FROM totals GROUP BY policy_type),
+m1 AS ({_type_row('policy_type', 'm1_sums')})"""
+
+LOSS_RATIO_BY_POLICY_TYPE = f"{_M1} SELECT * FROM m1"
+RANK_POLICY_TYPES = f"{_M1} SELECT policy_type, loss_ratio FROM m1 ORDER BY loss_ratio DESC NULLS LAST, policy_type ASC NULLS LAST"
+
+_M2 = f"""{_chain(*CHAIN_FULL)},
+{LEDGER},
+cal AS (SELECT CAST(unnest(generate_series(date_trunc('month', {_FIRST_PAYMENT}), date_trunc('month', {_AS_OF}), INTERVAL 1 MONTH)) AS DATE) AS m),
+types AS (SELECT DISTINCT policy_type FROM cur_policies),
+msums AS (
+    SELECT CAST(date_trunc('month', l.d) AS DATE) AS m, p.policy_type, sum(pay) AS pay, sum(endo) AS endo, sum(closed) AS closed,
+        sum(opened) AS opened, sum(pending) AS pending, sum(allc) AS allc
+    FROM ledger l JOIN cur_policies p ON l.policy_id = p.policy_id GROUP BY ALL),
+m2_sums AS (
+    SELECT CAST(year(cal.m) * 100 + month(cal.m) AS INTEGER) AS yearmonth, t.policy_type,
+        {_m('x.pay', 'type_total_payments')}, {_m('x.endo', 'type_total_endorsements')}, {_m('x.closed', 'closed_claims')},
+        {_m('x.opened', 'open_claims')}, {_m('x.pending', 'pending_claims')}, {_m('x.allc', 'type_claims')}
+    FROM cal CROSS JOIN types t LEFT JOIN msums x ON x.m = cal.m AND x.policy_type IS NOT DISTINCT FROM t.policy_type),
+m2 AS ({_type_row('yearmonth, policy_type', 'm2_sums')})"""
+
+LOSS_RATIO_BY_POLICY_TYPE_MONTH = f"{_M2} SELECT * FROM m2"
+MONTHLY_LOSS_RATIO_FOR_YEAR = f"{_M2} SELECT yearmonth, policy_type, loss_ratio FROM m2 WHERE yearmonth BETWEEN 202501 AND 202512"
+BREAK_EVEN_FLAGS = f"{_M2} SELECT yearmonth, policy_type, loss_ratio, loss_ratio > 1 AS above_break_even FROM m2"
+
+_M4 = f"""{_chain(*CHAIN_FULL)},
+{LEDGER},
+{_totals()},
+m4_sums AS (
+    SELECT c.customer_id, c.customer_name, c.state, c.industry, t.policy_type,
+        {_m('sum(t.total_payments)', 'total_payments')}, {_m('sum(t.total_endorsements)', 'total_endorsements')},
+        {_m('sum(t.closed_claims)', 'closed_claims')}, {_m('sum(t.open_claims)', 'open_claims')},
+        {_m('sum(t.pending_claims)', 'pending_claims')}, {_m('sum(t.total_claims)', 'claims')}
+    FROM totals t JOIN cur_customers c ON t.customer_id = c.customer_id GROUP BY ALL),
+m4 AS (
+    SELECT customer_id, customer_name, state, industry, policy_type, total_payments, total_endorsements,
+        CAST(total_payments + total_endorsements AS DECIMAL(18,2)) AS payments_endorsements, closed_claims, open_claims,
+        pending_claims, claims, CAST(total_payments + total_endorsements - claims AS DECIMAL(18,2)) AS net_income
+    FROM m4_sums)"""
+
+CUSTOMER_RISK = f"{_M4} SELECT * FROM m4"
+
+
+def _risk(key_expr: str, key: str, tail: str = "") -> str:
+    pe = "t_payments + t_endorsements"
+    return f"""{_M4},
+r AS (
+    SELECT {key_expr} AS {key}, {_m('sum(total_payments)', 't_payments')}, {_m('sum(total_endorsements)', 't_endorsements')},
+        {_m('sum(closed_claims)', 't_closed_claims')}, {_m('sum(open_claims)', 't_open_claims')},
+        {_m('sum(pending_claims)', 't_pending_claims')}
+    FROM m4 GROUP BY ALL)
+SELECT *, {ratio('t_closed_claims + t_open_claims + t_pending_claims', pe)} AS loss_ratio FROM r {tail}"""
+
+
+RISK_BY_STATE = _risk("state", "state")
+RISK_BY_INDUSTRY = _risk("industry", "industry")
+TOP_RISK_STATE_INDUSTRY = _risk(
+    "state || ' - ' || industry", "state_industry", "ORDER BY loss_ratio DESC NULLS LAST, state_industry ASC NULLS LAST LIMIT 10"
+)
+TOP_RISK_STATE_POLICY_TYPE = _risk(
+    "state || ' - ' || policy_type", "state_policy_type",
+    "ORDER BY loss_ratio DESC NULLS LAST, state_policy_type ASC NULLS LAST LIMIT 10",
+)
+
+MART_RECONCILIATION = f"""{_M1},
+m4t AS (
+    SELECT c.customer_id, t.policy_type, t.total_payments + t.total_endorsements AS pe, t.total_claims
+    FROM totals t JOIN cur_customers c ON t.customer_id = c.customer_id),
+m4s AS (SELECT policy_type, sum(pe) AS pe, sum(total_claims) AS claims FROM m4t GROUP BY policy_type)
+SELECT m1.policy_type, m1.type_payments_endorsements AS m1_pe, {_m('s.pe', 'm4_pe')},
+    m1.type_claims AS m1_claims, {_m('s.claims', 'm4_claims')},
+    m1.type_payments_endorsements = CAST(coalesce(s.pe, 0) AS DECIMAL(18,2)) AND m1.type_claims = CAST(coalesce(s.claims, 0) AS DECIMAL(18,2)) AS matches
+FROM m1 LEFT JOIN m4s s ON s.policy_type IS NOT DISTINCT FROM m1.policy_type"""
+
+_M5 = f"""{_chain(*CHAIN_FULL)},
+{LEDGER},
+calq AS (SELECT CAST(unnest(generate_series(date_trunc('quarter', {_FIRST_PAYMENT}), date_trunc('quarter', {_AS_OF}), INTERVAL 3 MONTH)) AS DATE) AS q),
+inforce AS (
+    SELECT p.policy_id, c.customer_id, c.customer_name, calq.q
+    FROM cur_policies p JOIN cur_customers c ON p.customer_id = c.customer_id
+    JOIN calq ON p.effective_date <= CAST(calq.q + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AND p.expiration_date >= calq.q),
+qsums AS (
+    SELECT policy_id, CAST(date_trunc('quarter', d) AS DATE) AS q, sum(pay) AS pay, sum(endo) AS endo, sum(closed) AS closed,
+        sum(opened) AS opened, sum(pending) AS pending, sum(allc) AS allc
+    FROM ledger GROUP BY ALL),
+m5_sums AS (
+    SELECT i.policy_id, CAST(i.customer_id AS VARCHAR) AS customer_id, i.customer_name,
+        CAST(year(i.q) AS VARCHAR) || 'Q' || CAST(quarter(i.q) AS VARCHAR) AS yearquarter,
+        {_m('x.pay', 'total_payments')}, {_m('x.endo', 'total_endorsements')}, {_m('x.closed', 'closed_claims')},
+        {_m('x.opened', 'open_claims')}, {_m('x.pending', 'pending_claims')}, {_m('x.allc', 'claims')}
+    FROM inforce i LEFT JOIN qsums x ON x.policy_id = i.policy_id AND x.q = i.q),
+m5 AS (
+    SELECT policy_id, customer_id, customer_name, yearquarter, total_payments, total_endorsements,
+        CAST(total_payments + total_endorsements AS DECIMAL(18,2)) AS payments_endorsements, closed_claims, open_claims,
+        pending_claims, claims, CAST(total_payments + total_endorsements - claims AS DECIMAL(18,2)) AS net_income,
+        {ratio('closed_claims + open_claims + pending_claims', 'total_payments + total_endorsements')} AS loss_ratio
+    FROM m5_sums)"""
+
+QUARTERLY_POLICY_DATA = f"{_M5} SELECT * FROM m5"
+QUARTERLY_EXPOSURE = f"""{_M5}
+SELECT yearquarter, {_m('sum(net_income)', 'net_income')}, {_m('sum(claims)', 'claims')},
+    {_m('sum(payments_endorsements)', 'payments_endorsements')} FROM m5 GROUP BY yearquarter"""
+QUARTERLY_EXPOSURE_BY_CUSTOMER = f"""{_M5}
+SELECT customer_name, yearquarter, {_m('sum(net_income)', 'net_income')}, {_m('sum(claims)', 'claims')},
+    {_m('sum(payments_endorsements)', 'payments_endorsements')} FROM m5 GROUP BY customer_name, yearquarter"""
+
+_AUDIT = f"""{_chain(*CHAIN_FULL)},
+findings AS (
+    SELECT 'trn_policies' AS table_name, policy_id AS table_id, 'expiration_date before effective_date' AS reason,
+        'transform data and alert' AS action_taken FROM hist_policies WHERE expiration_date < effective_date
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'negative or zero value', 'remove from transform and alert' FROM hist_payments
+    WHERE payment_amount <= 0
+    UNION ALL
+    SELECT 'trn_policies', policy_id, 'missing parent in trn_customers ' || CAST(customer_id AS VARCHAR), 'record not transformed'
+    FROM hist_policies h WHERE customer_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM cur_customers c WHERE c.customer_id = h.customer_id)
+    UNION ALL
+    SELECT 'trn_claims', claim_id, 'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR), 'record not transformed'
+    FROM hist_claims h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies p WHERE p.policy_id = h.policy_id)
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR), 'record not transformed'
+    FROM hist_payments h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies p WHERE p.policy_id = h.policy_id)
+    UNION ALL
+    SELECT 'trn_endorsements', endorsement_id, CAST(NULL AS VARCHAR), 'record not transformed'
+    FROM hist_endorsements h WHERE policy_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM hist_policies p WHERE p.policy_id = h.policy_id)),
+log AS (SELECT DISTINCT * FROM findings)"""
+
+AUDIT_LOG = f"{_AUDIT} SELECT * FROM log"
+AUDIT_SUMMARY = f"""{_AUDIT}
+SELECT table_name, regexp_replace(reason, ' -?[0-9]+$', '') AS reason_kind, action_taken, count(*) AS findings,
+    count(DISTINCT table_id) AS ids FROM log GROUP BY ALL"""
+
+ORPHAN_ENDORSEMENTS_STRICT = f"""{_chain(*CHAIN_FULL)}
+SELECT DISTINCT 'trn_endorsements' AS table_name, endorsement_id AS table_id,
+    'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR) AS reason, 'record not transformed' AS action_taken
+FROM hist_endorsements h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies p WHERE p.policy_id = h.policy_id)"""
+
+ENDORSEMENT_SIGN_ANOMALIES = f"""{_chain(*CHAIN_FULL)}
+SELECT endorsement_id, policy_id, endorsement_type, endorsement_amount FROM cur_endorsements
+WHERE (endorsement_type = 'Coverage Increase' AND endorsement_amount < 0)
+   OR (endorsement_type IN ('Coverage Decrease', 'Cancellation') AND endorsement_amount > 0)"""
+
+TRANSFORM_ENDORSEMENTS = f"{_chain(*CHAIN_FULL)} SELECT * FROM cur_endorsements"
+COLLECT_ENDORSEMENTS = f"WITH {ENDORSEMENTS_TYPED},\n{_history_cte(ENDORSEMENTS)} SELECT * FROM hist_endorsements"
+
 REFERENCE_SQL = {
+    "collect_endorsements": COLLECT_ENDORSEMENTS,
+    "transform_endorsements": TRANSFORM_ENDORSEMENTS,
+    "policy_totals_all": POLICY_TOTALS_ALL,
+    "policy_totals_range": POLICY_TOTALS_RANGE,
+    "loss_ratio_by_policy_type": LOSS_RATIO_BY_POLICY_TYPE,
+    "rank_policy_types": RANK_POLICY_TYPES,
+    "loss_ratio_by_policy_type_month": LOSS_RATIO_BY_POLICY_TYPE_MONTH,
+    "monthly_loss_ratio_for_year": MONTHLY_LOSS_RATIO_FOR_YEAR,
+    "break_even_flags": BREAK_EVEN_FLAGS,
+    "customer_risk": CUSTOMER_RISK,
+    "risk_by_state": RISK_BY_STATE,
+    "risk_by_industry": RISK_BY_INDUSTRY,
+    "top_risk_state_industry": TOP_RISK_STATE_INDUSTRY,
+    "top_risk_state_policy_type": TOP_RISK_STATE_POLICY_TYPE,
+    "mart_reconciliation": MART_RECONCILIATION,
+    "quarterly_policy_data": QUARTERLY_POLICY_DATA,
+    "quarterly_exposure": QUARTERLY_EXPOSURE,
+    "quarterly_exposure_by_customer": QUARTERLY_EXPOSURE_BY_CUSTOMER,
+    "audit_log": AUDIT_LOG,
+    "audit_summary": AUDIT_SUMMARY,
+    "orphan_endorsements_strict": ORPHAN_ENDORSEMENTS_STRICT,
+    "endorsement_sign_anomalies": ENDORSEMENT_SIGN_ANOMALIES,
     "collect_customers": COLLECT_CUSTOMERS,
     "collect_policies": COLLECT_POLICIES,
     "collect_claims": COLLECT_CLAIMS,
