@@ -459,3 +459,132 @@ REFERENCE_SQL = {
     "out_of_term_claims": OUT_OF_TERM_CLAIMS,
     "policies_without_payments": POLICIES_WITHOUT_PAYMENTS,
 }
+
+# ------------------------------------------------------------------ landing files
+
+# One CSV field, as in the Spark reader; here every field is matched with its leading comma.
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+_CSV_LINE = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*"
+_LANDING_PREFIX = {"customers": "customers_", "policies": "policies_", "claims": "claims_", "payments": "payments_"}
+
+
+def _typed_sql(t: str, dtype) -> str:
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.LongType):
+        return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+    if isinstance(dtype, T.DateType):
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END"
+        )
+    if isinstance(dtype, T.DecimalType):
+        return (
+            rf"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(round(TRY_CAST("
+            rf"regexp_extract({t}, '^(-?[0-9]+(\.[0-9]{{0,3}})?)', 1) AS DECIMAL(20,3)), 2) AS DECIMAL({dtype.precision},{dtype.scale})) END"
+        )
+    return t
+
+
+def _csv_parse(e: Entity) -> str:
+    """CTE ``parsed_<entity>``: the entity's data lines with typed columns and ``reason``."""
+    n = len(e.fields)
+    unquote = (
+        "list_transform(raw, lambda f: CASE WHEN f LIKE '\"%' THEN nullif(replace(f[2:length(f) - 1], '\"\"', '\"'), '') "
+        "WHEN f = '' OR f = 'NULL' THEN NULL ELSE f END)"
+    )
+    texts = ", ".join(f"f[{i + 1}] AS t_{c}" for i, (c, _) in enumerate(e.fields))
+    typed = []
+    for c, t in e.fields:
+        expr = _typed_sql(f"t_{c}", t)
+        if c == "state":
+            expr = f"CASE WHEN length(t_{c}) <= 2 THEN t_{c} END"
+        typed.append(f"{expr} AS {c}")
+    checks = " ".join(f"WHEN t_{c} IS NOT NULL AND {c} IS NULL THEN 'bad {c}'" for c, _ in e.fields)
+    return f"""lines_{e.name} AS (
+    SELECT file_name, line_no, line FROM landing_files WHERE starts_with(file_name, '{_LANDING_PREFIX[e.name]}') AND line_no <> 1),
+split_{e.name} AS (
+    SELECT *, CASE WHEN regexp_full_match(line, '{_CSV_LINE}') THEN regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1) END AS raw
+    FROM lines_{e.name}),
+texts_{e.name} AS (SELECT file_name, line_no, line, raw, f, {texts} FROM (SELECT *, {unquote} AS f FROM split_{e.name})),
+typed_{e.name} AS (SELECT file_name, line_no, line, raw, f, {", ".join(f"t_{c}" for c in e.columns)}, {", ".join(typed)} FROM texts_{e.name}),
+parsed_{e.name} AS (
+    SELECT *, CASE WHEN raw IS NULL THEN 'malformed quoting'
+        WHEN len(f) <> {n} THEN 'expected {n} fields, found ' || CAST(len(f) AS VARCHAR) {checks} END AS reason
+    FROM typed_{e.name})"""
+
+
+_JSON_PARSE = r"""lines_endorsements AS (
+    SELECT file_name, line_no, line, regexp_replace(line, ',$', '') AS doc FROM landing_files
+    WHERE starts_with(file_name, 'endorsements_') AND line NOT IN ('[', ']')),
+jtext AS (
+    SELECT *, json_valid(doc) AS ok,
+        CASE WHEN json_valid(doc) THEN json_type(doc) END AS k_doc,
+        CASE WHEN json_valid(doc) THEN nullif(nullif(json_extract_string(doc, '$.endorsement_id'), ''), 'NULL') END AS t_id,
+        CASE WHEN json_valid(doc) THEN nullif(nullif(json_extract_string(doc, '$.policy_id'), ''), 'NULL') END AS t_pol,
+        CASE WHEN json_valid(doc) THEN nullif(nullif(json_extract_string(doc, '$.endorsement_type'), ''), 'NULL') END AS t_type,
+        CASE WHEN json_valid(doc) THEN json_type(doc, '$.endorsement_type') END AS k_type,
+        CASE WHEN json_valid(doc) THEN nullif(nullif(json_extract_string(doc, '$.endorsement_date'), ''), 'NULL') END AS t_date,
+        CASE WHEN json_valid(doc) THEN json_type(doc, '$.endorsement_date') END AS k_date,
+        CASE WHEN json_valid(doc) THEN nullif(nullif(json_extract_string(doc, '$.endorsement_amount'), ''), 'NULL') END AS t_amt
+    FROM lines_endorsements),
+jtyped AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(t_id, '-?[0-9]+') THEN TRY_CAST(t_id AS BIGINT) END AS endorsement_id,
+        CASE WHEN regexp_full_match(t_pol, '-?[0-9]+') THEN TRY_CAST(t_pol AS BIGINT) END AS policy_id,
+        CASE WHEN k_type = 'VARCHAR' THEN t_type END AS endorsement_type,
+        CASE WHEN k_date = 'VARCHAR' AND regexp_full_match(t_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(t_date, '%Y-%m-%d') AS DATE) END AS endorsement_date,
+        CASE WHEN regexp_full_match(t_amt, '-?[0-9]+(\.[0-9]*)?')
+             THEN TRY_CAST(round(TRY_CAST(regexp_extract(t_amt, '^(-?[0-9]+(\.[0-9]{0,3})?)', 1) AS DECIMAL(20,3)), 2) AS DECIMAL(8,2))
+        END AS endorsement_amount
+    FROM jtext),
+parsed_endorsements AS (
+    SELECT *, CASE WHEN NOT ok THEN 'bad JSON' WHEN k_doc <> 'OBJECT' THEN 'not a JSON object'
+        WHEN (k_type IS NOT NULL AND k_type NOT IN ('VARCHAR', 'NULL')) OR (k_date IS NOT NULL AND k_date NOT IN ('VARCHAR', 'NULL'))
+            THEN 'field of the wrong JSON type'
+        WHEN t_id IS NOT NULL AND endorsement_id IS NULL THEN 'bad endorsement_id'
+        WHEN t_pol IS NOT NULL AND policy_id IS NULL THEN 'bad policy_id'
+        WHEN t_date IS NOT NULL AND endorsement_date IS NULL THEN 'bad endorsement_date'
+        WHEN t_amt IS NOT NULL AND endorsement_amount IS NULL THEN 'bad endorsement_amount' END AS reason
+    FROM jtyped)"""
+
+_CSV_ENTITIES = (CUSTOMERS, POLICIES, CLAIMS, PAYMENTS)
+_ALL_PARSED = "WITH " + ",\n".join([_csv_parse(e) for e in _CSV_ENTITIES] + [_JSON_PARSE])
+
+
+def _load(e: Entity) -> str:
+    head = f"WITH {_JSON_PARSE}" if e is ENDORSEMENTS else f"WITH {_csv_parse(e)}"
+    return f"{head}\nSELECT {', '.join(e.columns)} FROM parsed_{e.name} WHERE reason IS NULL"
+
+
+LOAD_CUSTOMER_FILE = _load(CUSTOMERS)
+LOAD_POLICY_FILE = _load(POLICIES)
+LOAD_CLAIM_FILE = _load(CLAIMS)
+LOAD_PAYMENT_FILE = _load(PAYMENTS)
+LOAD_ENDORSEMENT_FILE = _load(ENDORSEMENTS)
+
+_ALL_LINES = " UNION ALL ".join(
+    f"SELECT file_name, line_no, line, reason FROM parsed_{e.name}" for e in (*_CSV_ENTITIES, ENDORSEMENTS)
+)
+
+LOAD_REJECTS_REPORT = f"{_ALL_PARSED},\nall_lines AS ({_ALL_LINES})\nSELECT * FROM all_lines WHERE reason IS NOT NULL"
+
+LANDING_FILE_SUMMARY = f"""{_ALL_PARSED},
+all_lines AS ({_ALL_LINES}),
+counted AS (SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS loaded_rows FROM all_lines GROUP BY file_name)
+SELECT f.file_name, coalesce(c.data_lines, 0) AS data_lines, coalesce(c.loaded_rows, 0) AS loaded_rows,
+    coalesce(c.data_lines, 0) - coalesce(c.loaded_rows, 0) AS rejected_lines
+FROM (SELECT DISTINCT file_name FROM landing_files) f LEFT JOIN counted c ON c.file_name = f.file_name"""
+
+REFERENCE_SQL.update(
+    {
+        "load_customer_file": LOAD_CUSTOMER_FILE,
+        "load_policy_file": LOAD_POLICY_FILE,
+        "load_claim_file": LOAD_CLAIM_FILE,
+        "load_payment_file": LOAD_PAYMENT_FILE,
+        "load_endorsement_file": LOAD_ENDORSEMENT_FILE,
+        "load_rejects_report": LOAD_REJECTS_REPORT,
+        "landing_file_summary": LANDING_FILE_SUMMARY,
+    }
+)
