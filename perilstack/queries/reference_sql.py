@@ -588,3 +588,260 @@ REFERENCE_SQL.update(
         "landing_file_summary": LANDING_FILE_SUMMARY,
     }
 )
+
+# ------------------------------------------------------------------ lineage, quality and streaming results
+
+import re as _re  # noqa: E402
+
+_BASE_TABLES = ("customer_snapshots", "policy_snapshots", "claim_snapshots", "payment_snapshots", "endorsement_docs")
+_CTE_WORDS = r"\b(nights|edocs|etext|etyped|endorsements_typed|(?:hist|cand|avail|cur)_[a-z]+)\b"
+# The night before the last one, over all snapshot tables.
+_PREVIOUS_NIGHT = "(SELECT max(night) FROM nights WHERE night < (SELECT max(night) FROM nights))"
+
+
+def _earlier(*entities: Entity) -> str:
+    """CTEs of the chain as it stood after the previous night; every name ends in ``_e``."""
+    body = _chain(*entities)[len("WITH "):]
+    body = _re.sub(_CTE_WORDS, lambda m: m.group(1) + "_e", body)
+    for t in _BASE_TABLES:
+        body = _re.sub(rf"\b{t}\b", f"{t}_e", body)
+    cuts = ",\n".join(
+        f"{t}_e AS (SELECT * FROM {t} WHERE CAST(snapshot_at AS DATE) <= {_PREVIOUS_NIGHT})" for t in _BASE_TABLES
+    )
+    return f"{cuts},\n{body}"
+
+
+CURATED_CUSTOMERS_AS_OF = f"{_chain(CUSTOMERS)},\n{_earlier(CUSTOMERS)}\nSELECT * FROM cur_customers_e"
+
+APPEND_NEW_FINDINGS = f"""{_AUDIT},
+{_earlier(*CHAIN_FULL)},
+findings_e AS (
+    SELECT 'trn_policies' AS table_name, policy_id AS table_id, 'expiration_date before effective_date' AS reason,
+        'transform data and alert' AS action_taken FROM hist_policies_e WHERE expiration_date < effective_date
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'negative or zero value', 'remove from transform and alert' FROM hist_payments_e
+    WHERE payment_amount <= 0
+    UNION ALL
+    SELECT 'trn_policies', policy_id, 'missing parent in trn_customers ' || CAST(customer_id AS VARCHAR), 'record not transformed'
+    FROM hist_policies_e h WHERE customer_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM cur_customers_e c WHERE c.customer_id = h.customer_id)
+    UNION ALL
+    SELECT 'trn_claims', claim_id, 'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR), 'record not transformed'
+    FROM hist_claims_e h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies_e p WHERE p.policy_id = h.policy_id)
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR), 'record not transformed'
+    FROM hist_payments_e h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies_e p WHERE p.policy_id = h.policy_id)
+    UNION ALL
+    SELECT 'trn_endorsements', endorsement_id, CAST(NULL AS VARCHAR), 'record not transformed'
+    FROM hist_endorsements_e h WHERE policy_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM hist_policies_e p WHERE p.policy_id = h.policy_id))
+SELECT * FROM log l WHERE NOT EXISTS (
+    SELECT 1 FROM findings_e e WHERE e.table_name = l.table_name AND e.table_id = l.table_id
+        AND e.reason = l.reason AND e.action_taken = l.action_taken)"""
+
+FINDING_FIRST_SEEN = f"""{_chain(*CHAIN_FULL)},
+seen AS (
+    SELECT 'trn_policies' AS table_name, policy_id AS table_id, 'expiration_date before effective_date' AS reason,
+        'transform data and alert' AS action_taken, loaded_at FROM hist_policies WHERE expiration_date < effective_date
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'negative or zero value', 'remove from transform and alert', loaded_at FROM hist_payments
+    WHERE payment_amount <= 0
+    UNION ALL
+    SELECT 'trn_policies', policy_id, 'missing parent in trn_customers ' || CAST(customer_id AS VARCHAR), 'record not transformed', loaded_at
+    FROM hist_policies h WHERE customer_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM cur_customers c WHERE c.customer_id = h.customer_id)
+    UNION ALL
+    SELECT 'trn_claims', claim_id, 'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR), 'record not transformed', loaded_at
+    FROM hist_claims h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies p WHERE p.policy_id = h.policy_id)
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'missing parent in trn_policies ' || CAST(policy_id AS VARCHAR), 'record not transformed', loaded_at
+    FROM hist_payments h WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cur_policies p WHERE p.policy_id = h.policy_id)
+    UNION ALL
+    SELECT 'trn_endorsements', endorsement_id, CAST(NULL AS VARCHAR), 'record not transformed', loaded_at
+    FROM hist_endorsements h WHERE policy_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM hist_policies p WHERE p.policy_id = h.policy_id))
+SELECT table_name, table_id, reason, min(loaded_at) AS first_seen FROM seen WHERE table_id IS NOT NULL
+GROUP BY table_name, table_id, reason, action_taken"""
+
+
+def _source(e: Entity) -> str:
+    return "endorsements_typed" if e is ENDORSEMENTS else e.snapshot_table
+
+
+_ALL_ENTITIES = (CUSTOMERS, POLICIES, CLAIMS, PAYMENTS, ENDORSEMENTS)
+
+
+def _changes(e: Entity) -> str:
+    n = e.name
+    return f"""ch_h_{n} AS (SELECT {e.key} AS id, CAST(loaded_at AS DATE) AS night FROM hist_{n} WHERE {e.key} IS NOT NULL),
+ch_f_{n} AS (SELECT id, min(night) AS first FROM ch_h_{n} GROUP BY id),
+ch_x_{n} AS (SELECT night, row_number() OVER (ORDER BY night) AS i FROM (SELECT DISTINCT CAST(snapshot_at AS DATE) AS night FROM {_source(e)})),
+ch_p_{n} AS (
+    SELECT DISTINCT s.{e.key} AS id, x.i FROM {_source(e)} s JOIN ch_x_{n} x ON x.night = CAST(s.snapshot_at AS DATE)
+    WHERE s.{e.key} IS NOT NULL),
+ch_v_{n} AS (
+    SELECT a.i + 1 AS i, count(*) AS vanished FROM ch_p_{n} a
+    WHERE NOT EXISTS (SELECT 1 FROM ch_p_{n} b WHERE b.id = a.id AND b.i = a.i + 1) GROUP BY a.i + 1),
+ch_c_{n} AS (
+    SELECT h.night, count(DISTINCT CASE WHEN h.night = f.first THEN h.id END) AS new_ids,
+        count(DISTINCT CASE WHEN h.night > f.first THEN h.id END) AS changed_ids
+    FROM ch_h_{n} h JOIN ch_f_{n} f ON f.id = h.id GROUP BY h.night),
+ch_{n} AS (
+    SELECT '{e.history_table}' AS table_name, x.night, coalesce(c.new_ids, 0) AS new_ids, coalesce(c.changed_ids, 0) AS changed_ids,
+        coalesce(v.vanished, 0) AS vanished_ids
+    FROM ch_x_{n} x LEFT JOIN ch_c_{n} c ON c.night = x.night LEFT JOIN ch_v_{n} v ON v.i = x.i)"""
+
+
+DAILY_CHANGE_SUMMARY = (
+    f"{_chain(*CHAIN_FULL)},\n"
+    + ",\n".join(_changes(e) for e in _ALL_ENTITIES)
+    + "\n"
+    + " UNION ALL ".join(f"SELECT * FROM ch_{e.name}" for e in _ALL_ENTITIES)
+)
+
+
+def _dups(e: Entity) -> str:
+    cols = ", ".join(e.columns)
+    return f"""SELECT '{e.snapshot_table}' AS table_name, c.snapshot_at, c.id, c.copies, v.versions FROM (
+        SELECT snapshot_at, {e.key} AS id, count(*) AS copies FROM {_source(e)} WHERE {e.key} IS NOT NULL GROUP BY ALL) c
+    JOIN (SELECT snapshot_at, {e.key} AS id, count(*) AS versions FROM (SELECT DISTINCT snapshot_at, {cols} FROM {_source(e)}
+        WHERE {e.key} IS NOT NULL) GROUP BY ALL) v ON v.snapshot_at = c.snapshot_at AND v.id = c.id
+    WHERE c.copies >= 2"""
+
+
+SNAPSHOT_DUPLICATE_KEYS = f"WITH {ENDORSEMENTS_TYPED}\n" + "\nUNION ALL\n".join(_dups(e) for e in _ALL_ENTITIES)
+
+VANISHED_RECORDS = f"{_chain(*CHAIN_FULL)}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{e.curated_table}' AS table_name, {e.key} AS id, loaded_at AS last_loaded_at FROM cur_{e.name} c
+    WHERE {e.key} IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM {_source(e)} s WHERE s.{e.key} = c.{e.key} AND CAST(s.snapshot_at AS DATE) = (SELECT max(night) FROM nights))"""
+    for e in _ALL_ENTITIES
+)
+
+
+def _first_seen(e: Entity) -> str:
+    return f"fs_{e.name} AS (SELECT {e.key} AS id, min(CAST(snapshot_at AS DATE)) AS first_seen FROM {_source(e)} WHERE {e.key} IS NOT NULL GROUP BY ALL)"
+
+
+LATE_PARENT_ADMISSIONS = (
+    f"{_chain(*CHAIN_FULL)},\n"
+    + ",\n".join(_first_seen(e) for e in _ALL_ENTITIES)
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{e.curated_table}' AS table_name, c.{e.key} AS id, c.{e.fk} AS parent_id, a.first_seen, b.first_seen AS parent_first_seen
+    FROM cur_{e.name} c JOIN fs_{e.name} a ON a.id = c.{e.key} JOIN fs_{e.parent} b ON b.id = c.{e.fk}
+    WHERE b.first_seen > a.first_seen"""
+        for e in _ALL_ENTITIES
+        if e.parent
+    )
+)
+
+
+def _integrity(e: Entity) -> str:
+    parts = [
+        f"""SELECT '{e.curated_table}' AS table_name, 'duplicate id' AS check_name,
+        CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM cur_{e.name} WHERE {e.key} IS NOT NULL GROUP BY {e.key}) WHERE n > 1), 0) AS BIGINT) AS violations""",
+        f"SELECT '{e.curated_table}', 'null id', (SELECT count(*) FROM cur_{e.name} WHERE {e.key} IS NULL)",
+    ]
+    if e.parent:
+        p = next(x for x in _ALL_ENTITIES if x.name == e.parent)
+        parts.append(
+            f"""SELECT '{e.curated_table}', 'missing parent', (SELECT count(*) FROM cur_{e.name} c
+            WHERE NOT EXISTS (SELECT 1 FROM cur_{p.name} x WHERE x.{p.key} = c.{e.fk}))"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CURATED_INTEGRITY_CHECK = f"{_chain(*CHAIN_FULL)}\n" + "\nUNION ALL\n".join(_integrity(e) for e in _ALL_ENTITIES)
+
+_PAIRS = f"""{_SEGMENT_MART},
+pairs AS (SELECT policy_type, state, CAST(sum(total_payments) - sum(claims) AS DECIMAL(18,2)) AS net_diff FROM m3 GROUP BY ALL),
+best AS (SELECT 'best' AS side, policy_type, state, net_diff FROM pairs
+    ORDER BY net_diff DESC NULLS LAST, policy_type ASC NULLS LAST, state ASC NULLS LAST LIMIT 5),
+worst AS (SELECT 'worst' AS side, policy_type, state, net_diff FROM pairs
+    ORDER BY net_diff ASC NULLS LAST, policy_type ASC NULLS LAST, state ASC NULLS LAST LIMIT 5),
+bw AS (SELECT * FROM best UNION ALL SELECT * FROM worst)"""
+
+BEST_WORST_SEGMENTS = f"{_PAIRS} SELECT * FROM bw"
+BEST_WORST_SEGMENT_TREND = f"""{_PAIRS}
+SELECT m3.yearmonth, m3.policy_type, m3.state, m3.policy_type || ' - ' || m3.state AS label,
+    CAST(sum(m3.total_payments) AS DECIMAL(18,2)) AS t_payments, CAST(sum(m3.claims) AS DECIMAL(18,2)) AS t_claims
+FROM m3 JOIN bw ON bw.policy_type = m3.policy_type AND bw.state = m3.state GROUP BY ALL"""
+
+TOP_RISK_CUSTOMERS = f"""{_M4},
+r AS (
+    SELECT customer_id, customer_name, {_m('sum(total_payments)', 't_payments')}, {_m('sum(total_endorsements)', 't_endorsements')},
+        {_m('sum(closed_claims)', 't_closed_claims')}, {_m('sum(open_claims)', 't_open_claims')},
+        {_m('sum(pending_claims)', 't_pending_claims')}
+    FROM m4 GROUP BY ALL),
+rr AS (SELECT *, {ratio('t_closed_claims + t_open_claims + t_pending_claims', 't_payments + t_endorsements')} AS loss_ratio FROM r)
+SELECT * FROM rr WHERE loss_ratio > 1
+ORDER BY loss_ratio DESC NULLS LAST, customer_id ASC NULLS LAST, customer_name ASC NULLS LAST LIMIT 10"""
+
+LARGEST_CLAIM_EXPOSURES = f"""{_chain(*CHAIN_FULL)},
+{LEDGER},
+{_totals()}
+SELECT policy_id, customer_id, policy_type, total_claims, CAST(total_payments + total_endorsements AS DECIMAL(18,2)) AS total_pe,
+    {ratio('closed_claims + open_claims + pending_claims', 'total_payments + total_endorsements')} AS loss_ratio
+FROM totals ORDER BY total_claims DESC NULLS LAST, policy_id ASC NULLS LAST LIMIT 10"""
+
+STREAM_COLLECT_PAYMENTS = COLLECT_PAYMENTS
+STREAM_CURATED_CLAIMS = TRANSFORM_CLAIMS
+
+STREAM_LANDING_INGEST = f"""WITH summary AS ({LANDING_FILE_SUMMARY})
+SELECT file_name, loaded_rows, rejected_lines FROM summary"""
+
+STREAM_AUDIT_FINDINGS = """SELECT table_name, table_id, reason, action_taken, min(snapshot_at) AS first_seen FROM (
+    SELECT 'trn_policies' AS table_name, policy_id AS table_id, 'expiration_date before effective_date' AS reason,
+        'transform data and alert' AS action_taken, snapshot_at FROM policy_snapshots WHERE expiration_date < effective_date
+    UNION ALL
+    SELECT 'trn_payments', payment_id, 'negative or zero value', 'remove from transform and alert', snapshot_at
+    FROM payment_snapshots WHERE payment_amount <= 0)
+GROUP BY ALL"""
+
+STREAM_MONTHLY_PAYMENT_TOTALS = """WITH surv AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id, snapshot_at
+        ORDER BY policy_id DESC NULLS LAST, payment_date DESC NULLS LAST, payment_amount DESC NULLS LAST) AS rn
+        FROM payment_snapshots) WHERE rn = 1),
+newest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY snapshot_at DESC) AS k
+        FROM surv WHERE payment_amount > 0) WHERE k = 1)
+SELECT CAST(year(payment_date) * 100 + month(payment_date) AS INTEGER) AS yearmonth,
+    CAST(sum(payment_amount) AS DECIMAL(18,2)) AS total_payments, count(*) AS payments
+FROM newest WHERE payment_date IS NOT NULL GROUP BY ALL"""
+
+STREAM_LATE_ARRIVALS = """WITH rows AS (
+    SELECT 'claims' AS table_name, claim_id AS id, CAST(snapshot_at AS DATE) AS night, claim_date AS business_date
+    FROM claim_snapshots WHERE claim_id IS NOT NULL
+    UNION ALL
+    SELECT 'payments', payment_id, CAST(snapshot_at AS DATE), payment_date FROM payment_snapshots WHERE payment_id IS NOT NULL),
+firsts AS (SELECT table_name, id, min(night) AS first_seen FROM rows GROUP BY ALL),
+starts AS (SELECT table_name, min(night) AS stream_start FROM rows GROUP BY ALL)
+SELECT r.table_name, r.id, f.first_seen, min(r.business_date) AS business_date
+FROM rows r JOIN firsts f ON f.table_name = r.table_name AND f.id = r.id AND r.night = f.first_seen
+JOIN starts s ON s.table_name = r.table_name
+WHERE f.first_seen > s.stream_start AND r.business_date < r.night - INTERVAL 90 DAY
+GROUP BY r.table_name, r.id, f.first_seen"""
+
+REFERENCE_SQL.update(
+    {
+        "curated_customers_as_of": CURATED_CUSTOMERS_AS_OF,
+        "append_new_findings": APPEND_NEW_FINDINGS,
+        "finding_first_seen": FINDING_FIRST_SEEN,
+        "daily_change_summary": DAILY_CHANGE_SUMMARY,
+        "snapshot_duplicate_keys": SNAPSHOT_DUPLICATE_KEYS,
+        "vanished_records": VANISHED_RECORDS,
+        "late_parent_admissions": LATE_PARENT_ADMISSIONS,
+        "curated_integrity_check": CURATED_INTEGRITY_CHECK,
+        "best_worst_segments": BEST_WORST_SEGMENTS,
+        "best_worst_segment_trend": BEST_WORST_SEGMENT_TREND,
+        "top_risk_customers": TOP_RISK_CUSTOMERS,
+        "largest_claim_exposures": LARGEST_CLAIM_EXPOSURES,
+        "stream_collect_payments": STREAM_COLLECT_PAYMENTS,
+        "stream_curated_claims": STREAM_CURATED_CLAIMS,
+        "stream_landing_ingest": STREAM_LANDING_INGEST,
+        "stream_audit_findings": STREAM_AUDIT_FINDINGS,
+        "stream_monthly_payment_totals": STREAM_MONTHLY_PAYMENT_TOTALS,
+        "stream_late_arrivals": STREAM_LATE_ARRIVALS,
+    }
+)
