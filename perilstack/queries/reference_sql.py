@@ -845,3 +845,58 @@ REFERENCE_SQL.update(
         "stream_late_arrivals": STREAM_LATE_ARRIVALS,
     }
 )
+
+# ------------------------------------------------------------------ nightly runs (table sizes)
+
+# Load time of the landing night: its date from the chunk file names, at the 01:00 start.
+_LANDING_TS = (
+    "(SELECT CAST(max(strptime(regexp_extract(file_name, '_([0-9]{8})_', 1), '%Y%m%d')) + INTERVAL 1 HOUR AS TIMESTAMP) "
+    "FROM landing_files WHERE regexp_extract(file_name, '_([0-9]{8})_', 1) <> '')"
+)
+
+
+def _landed(sql: str, with_snapshots: bool) -> str:
+    """``sql`` (a WITH query over the snapshot tables) with the landing files added as one more night."""
+    body = sql[len("WITH "):]
+    for t in _BASE_TABLES:
+        body = _re.sub(rf"\b{t}\b", f"{t}_n", body)
+    defs = []
+    for e in _CSV_ENTITIES:
+        cols = ", ".join(e.columns)
+        old = f"SELECT {cols}, snapshot_at FROM {e.snapshot_table} UNION ALL " if with_snapshots else ""
+        defs.append(f"{e.snapshot_table}_n AS ({old}SELECT {cols}, {_LANDING_TS} AS snapshot_at FROM parsed_{e.name} WHERE reason IS NULL)")
+    old = "SELECT doc, snapshot_at FROM endorsement_docs UNION ALL " if with_snapshots else ""
+    defs.append(f"endorsement_docs_n AS ({old}SELECT doc, {_LANDING_TS} AS snapshot_at FROM lines_endorsements)")
+    return _ALL_PARSED + ",\n" + ",\n".join(defs) + ",\n" + body
+
+
+def _run_sizes(with_snapshots: bool) -> str:
+    parts = []
+    for e in _ALL_ENTITIES:
+        parts.append((e.raw_table, _load(e)))
+    for e in _ALL_ENTITIES:
+        parts.append((e.history_table, _landed(f"{_chain(*CHAIN_FULL)} SELECT * FROM hist_{e.name}", with_snapshots)))
+        parts.append((e.curated_table, _landed(f"{_chain(*CHAIN_FULL)} SELECT * FROM cur_{e.name}", with_snapshots)))
+    parts.append(("cleaned_data", _landed(AUDIT_LOG, with_snapshots)))
+    for name, sql in (
+        ("loss_ratio_by_policy_type", LOSS_RATIO_BY_POLICY_TYPE),
+        ("loss_ratio_by_policy_type_month", LOSS_RATIO_BY_POLICY_TYPE_MONTH),
+        ("claims_payments_by_segment_month", CLAIMS_PAYMENTS_BY_SEGMENT_MONTH),
+        ("customer_risk", CUSTOMER_RISK),
+        ("quarterly_policy_data", QUARTERLY_POLICY_DATA),
+    ):
+        parts.append((name, _landed(sql, with_snapshots)))
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in parts)
+
+
+NIGHTLY_INCREMENTAL_RUN = _run_sizes(with_snapshots=True)
+RESUME_AFTER_FAILURE = NIGHTLY_INCREMENTAL_RUN
+FULL_REFRESH = _run_sizes(with_snapshots=False)
+
+REFERENCE_SQL.update(
+    {
+        "nightly_incremental_run": NIGHTLY_INCREMENTAL_RUN,
+        "resume_after_failure": RESUME_AFTER_FAILURE,
+        "full_refresh": FULL_REFRESH,
+    }
+)
