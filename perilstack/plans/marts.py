@@ -55,16 +55,8 @@ def ledger(curated: Curated, with_endorsements: bool = True) -> DataFrame:
     return out
 
 
-def _sums(prefix: dict[str, str] | None = None) -> list[Column]:
-    prefix = prefix or {}
-    return [money_sum(m).alias(prefix.get(m, m)) for m in MEASURES]
-
-
-def _derived(pe: str, claims: str, net: str, pay: str, end: str) -> list[Column]:
-    return [
-        (F.col(pay) + F.col(end)).cast(MONEY).alias(pe),
-        (F.col(pay) + F.col(end) - F.col(claims)).cast(MONEY).alias(net),
-    ]
+def _sums() -> list[Column]:
+    return [money_sum(m).alias(m) for m in MEASURES]
 
 
 def policy_activity(curated: Curated, start=None, end=None) -> DataFrame:

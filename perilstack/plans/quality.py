@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import audit as au
-from ..schemas import AUDIT_SCHEMA, BY_NAME, CLAIMS, CUSTOMERS, ENDORSEMENTS, ENTITIES, MONEY, PAYMENTS, POLICIES
+from ..schemas import BY_NAME, CLAIMS, CUSTOMERS, ENDORSEMENTS, ENTITIES, MONEY, PAYMENTS, POLICIES
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -249,7 +249,3 @@ def audit_summary(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("findings"),
         F.countDistinct("table_id").cast("bigint").alias("ids"),
     )
-
-
-def empty_audit(spark) -> DataFrame:
-    return spark.createDataFrame([], AUDIT_SCHEMA)

@@ -83,8 +83,16 @@ class Store:
 
     # ------------------------------------------------------------ run markers
     def mark(self, run: str, step: str) -> None:
-        out = self._fs.create(self._Path(f"{self.root}/_runs/{run}/{step}"), True)
-        out.close()
+        path = self._Path(f"{self.root}/_runs/{run}/{step}")
+        if not self._fs.exists(path):
+            self._fs.create(path, False).close()
+
+    def marks(self, run: str) -> list[str]:
+        """Names of the steps marked done for ``run``, sorted."""
+        p = self._Path(f"{self.root}/_runs/{run}")
+        if not self._fs.exists(p):
+            return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(p) if st.isFile())
 
     def marked(self, run: str, step: str) -> bool:
         return bool(self._fs.exists(self._Path(f"{self.root}/_runs/{run}/{step}")))

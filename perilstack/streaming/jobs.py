@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import yearmonth
 from ..operators.audit import INVERTED_ACTION, INVERTED_DATES, NON_POSITIVE, NON_POSITIVE_ACTION
-from ..operators.history import new_versions, prepare_snapshot
+from ..operators.history import new_versions
 from ..plans.nightly import NightlyJob
 from ..plans.store import Store
 from ..schemas import BY_NAME, CLAIMS, CUSTOMERS, PAYMENTS, POLICIES, Entity
@@ -70,8 +70,13 @@ class StreamingHistory:
 
     def finish_nights(self, include_last: bool) -> None:
         """Append the versions of every complete night not yet in history, oldest first."""
-        done = set(self.store.batches("history", self.entity.history_table))
+        finished = self.store.batches("history", self.entity.history_table)
+        done = set(finished)
         pending = self._pending()
+        if finished:
+            # nights arrive in order, so rows of finished nights never need reading again
+            last = dt.datetime.strptime(finished[-1], "%Y%m%d%H%M%S")
+            pending = pending.where(F.col("snapshot_at") > F.lit(last))
         # one row per night, so this list is bounded by the number of nights
         nights = sorted(r["snapshot_at"] for r in pending.select("snapshot_at").distinct().collect())
         open_night = nights[-1] if nights and not include_last else None
@@ -250,6 +255,11 @@ def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
     def finish(include_last: bool) -> None:
         pending = store.read_all("stream", "pending", schema)
+        finished = store.marks("stream_nights")
+        if finished:
+            # nights arrive in order, so rows of finished nights never need reading again
+            last = dt.datetime.strptime(finished[-1], "%Y%m%d").date()
+            pending = pending.where(F.to_date("snapshot_at") > F.lit(last))
         # one row per entity and night: bounded by the number of nights
         seen = pending.groupBy("entity").agg(F.max(F.to_date("snapshot_at")).alias("m")).collect()
         nights = sorted({r["n"] for r in pending.select(F.to_date("snapshot_at").alias("n")).distinct().collect()})
@@ -279,13 +289,3 @@ def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
     finish(include_last=True)
     return job.curated_table(CLAIMS)
 
-
-__all__ = [
-    "StreamingHistory",
-    "monthly_payment_totals",
-    "audit_findings",
-    "late_arrivals",
-    "landing_ingest",
-    "curated_claims",
-    "prepare_snapshot",
-]
