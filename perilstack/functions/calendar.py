@@ -22,6 +22,15 @@ def as_date(value) -> Column:
     return F.lit(value).cast("date")
 
 
+def as_ntz(value) -> Column:
+    """A wall-clock timestamp literal, independent of the session time zone."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def period_start(d: Column, unit: str) -> Column:
     return F.trunc(d, "quarter" if unit == "quarter" else "month")
 

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.calendar import as_ntz
 from ..schemas import CLAIMS, Entity
 
 
@@ -68,7 +69,7 @@ def new_versions(history: DataFrame, snapshot: DataFrame, entity: Entity, loaded
 
     The anti join compares every business column with ``=``, so null never matches.
     """
-    snap = prepare_snapshot(snapshot, entity).withColumn("snapshot_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    snap = prepare_snapshot(snapshot, entity).withColumn("snapshot_at", as_ntz(loaded_at))
     survivors = dedupe_survivors(snap, entity)
     fresh = survivors.join(history.select(*entity.columns), entity.columns, "left_anti")
     return fresh.select(

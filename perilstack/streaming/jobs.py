@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import yearmonth
+from ..functions.calendar import as_ntz, yearmonth
 from ..operators.audit import INVERTED_ACTION, INVERTED_DATES, NON_POSITIVE, NON_POSITIVE_ACTION
 from ..operators.history import new_versions
 from ..plans.nightly import NightlyJob
@@ -76,7 +76,7 @@ class StreamingHistory:
         if finished:
             # nights arrive in order, so rows of finished nights never need reading again
             last = dt.datetime.strptime(finished[-1], "%Y%m%d%H%M%S")
-            pending = pending.where(F.col("snapshot_at") > F.lit(last))
+            pending = pending.where(F.col("snapshot_at") > as_ntz(last))
         # one row per night, so this list is bounded by the number of nights
         nights = sorted(r["snapshot_at"] for r in pending.select("snapshot_at").distinct().collect())
         open_night = nights[-1] if nights and not include_last else None
@@ -84,7 +84,7 @@ class StreamingHistory:
             tok = _night_token(night)
             if tok in done or night == open_night:
                 continue
-            rows = pending.where(F.col("snapshot_at") == F.lit(night))
+            rows = pending.where(F.col("snapshot_at") == as_ntz(night))
             fresh = new_versions(self._history(before=tok), rows, self.entity, night)
             self.store.write("history", self.entity.history_table, tok, fresh)
 
