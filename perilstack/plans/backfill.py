@@ -13,6 +13,7 @@ version within an application.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import cached_property
 
@@ -25,18 +26,24 @@ from ..operators.history import backfill_history
 from ..schemas import BY_NAME, ENTITIES, PAYMENTS
 from ..session import new_state_dir
 from ..sources.snapshots import read_snapshots, read_table
+from .concurrent import levels, together
 
 
 class LazyTables:
-    """A read-only mapping whose tables are built on first access."""
+    """A read-only mapping whose tables are built on first access, once, even under threads."""
 
     def __init__(self, build: Callable[[str], DataFrame]):
         self._build = build
         self._done: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._done:
-            self._done[name] = self._build(name)
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._done:
+                self._done[name] = self._build(name)
         return self._done[name]
 
     def __contains__(self, name: str) -> bool:
@@ -90,6 +97,8 @@ class SnapshotState:
         self.snapshots = LazyTables(self._snapshot)
         self.histories = LazyTables(self._history)
         self._curation: dict[str, tuple[DataFrame, DataFrame]] = {}
+        self._curation_locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, entities: list[str] | None = None, upto=None) -> "SnapshotState":
@@ -104,8 +113,9 @@ class SnapshotState:
         """Write an intermediate table once to the shared folder and read it back."""
         if not self.materialize:
             return df
-        if self._dir is None:
-            self._dir = new_state_dir(self.spark, "snapshots")
+        with self._guard:
+            if self._dir is None:
+                self._dir = new_state_dir(self.spark, "snapshots")
         path = f"{self._dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
@@ -120,7 +130,20 @@ class SnapshotState:
     def _history(self, name: str) -> DataFrame:
         return self.stage(backfill_history(self.snapshots[name], BY_NAME[name]), f"history_{name}")
 
+    def prepare(self) -> None:
+        """Stage every history, then every curated table level by level, as concurrent jobs."""
+        self.run_nights  # resolve the night list once, before the threads start
+        together([lambda e=e: self.histories[e.name] for e in ENTITIES])
+        for level in levels(list(ENTITIES)):
+            together([lambda e=e: self._curate(e.name) for e in level])
+
     def _curate(self, name: str) -> tuple[DataFrame, DataFrame]:
+        with self._guard:
+            lock = self._curation_locks.setdefault(name, threading.Lock())
+        with lock:
+            return self._curate_locked(name)
+
+    def _curate_locked(self, name: str) -> tuple[DataFrame, DataFrame]:
         if name not in self._curation:
             e = BY_NAME[name]
             parent_from = self._curate(e.parent)[1] if e.parent else None
@@ -158,6 +181,8 @@ class SnapshotState:
 
     @cached_property
     def curated(self) -> Curated:
+        """All curated tables; the first request stages every entity, siblings side by side."""
+        self.prepare()
         return Curated(LazyTables(lambda name: self._curate(name)[0]))
 
     @cached_property

@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.audit import audit_log, audit_slice
-from ..operators.curate import Curated, backfill_all, nightly_winners, upsert
+from ..operators.audit import audit_slice
+from ..operators.curate import Curated, nightly_winners, upsert
 from ..operators.history import new_versions
 from ..schemas import AUDIT_SCHEMA, ENTITIES, PAYMENTS, POLICIES, Entity
 from . import marts
+from .concurrent import levels, one_by_one, together
 from .quality import assert_integrity, curated_integrity
 from .store import LAYERS, Store
 
@@ -72,6 +73,32 @@ class NightlyJob:
         return out
 
     # --------------------------------------------------------------- run
+    def _write_raw(self, e: Entity, batch: str, rows: DataFrame) -> None:
+        if not self.store.has_batch("raw", e.raw_table, batch):
+            self.store.write("raw", e.raw_table, batch, rows.select(*[F.col(c).cast(t) for c, t in e.fields]))
+
+    def _collect(self, e: Entity, batch: str, loaded_at: dt.datetime) -> None:
+        st = self.store
+        if not st.has_batch("history", e.history_table, batch):
+            tonight = st.read_latest("raw", e.raw_table, e.raw_schema(), before=_upto(batch))
+            pinned = self.history(e, before=batch)
+            st.write("history", e.history_table, batch, new_versions(pinned, tonight, e, loaded_at))
+
+    def _curate(self, e: Entity, batch: str) -> None:
+        st = self.store
+        hist = self.history(e, upto=batch)
+        parent = next((p for p in ENTITIES if p.name == e.parent), None)
+        if not st.has_batch("curated", e.curated_table, batch):
+            parent_ids = None
+            if parent:
+                parent_ids = self.curated_table(parent, upto=batch).select(parent.key).where(F.col(parent.key).isNotNull())
+            current = self.curated_table(e, before=batch)
+            st.write("curated", e.curated_table, batch, upsert(current, nightly_winners(hist, e, parent_ids), e.key))
+        if e in AUDITED and not st.has_batch("audit", e.curated_table, batch):
+            parent_cur = self.curated_table(parent, upto=batch) if parent else None
+            findings = audit_slice(e, hist, curated_parent=parent_cur, policy_history=self.history(POLICIES, upto=batch))
+            st.write("audit", e.curated_table, batch, findings)
+
     def run(
         self,
         raw: dict[str, DataFrame],
@@ -84,53 +111,50 @@ class NightlyJob:
     ) -> str:
         """Apply one night's raw rows; returns the night's batch id.
 
-        ``entities`` limits the run to those entities (parents must be included); the
-        marts are then skipped.
+        Steps that do not depend on each other (the five raw tables, the five history
+        appends, sibling fact tables, the marts) run as concurrent Spark jobs; parents are
+        always curated before their children. ``entities`` limits the run to those
+        entities (parents must be included) and skips the marts. ``stop_after`` (like
+        ``"collect:policies"``) raises :class:`RunInterrupted` after that step, running
+        the steps one by one so the stop point is exact.
         """
         st = self.store
         batch = batch_of(night)
         stamps = loaded_at if isinstance(loaded_at, dict) else {e.name: loaded_at for e in ENTITIES}
         todo = [e for e in ENTITIES if entities is None or e.name in entities]
-
-        for e in todo:
-            if not st.has_batch("raw", e.raw_table, batch):
-                st.write("raw", e.raw_table, batch, raw[e.name].select(*[F.col(c).cast(t) for c, t in e.fields]))
-
-        for e in todo:
-            if not st.has_batch("history", e.history_table, batch):
-                tonight = st.read_latest("raw", e.raw_table, e.raw_schema(), before=_upto(batch))
-                pinned = self.history(e, before=batch)
-                st.write("history", e.history_table, batch, new_versions(pinned, tonight, e, stamps[e.name]))
-            if stop_after == f"collect:{e.name}":
-                raise RunInterrupted(f"stopped after collecting {e.name}")
-
-        for e in todo:
-            hist = self.history(e, upto=batch)
-            if not st.has_batch("curated", e.curated_table, batch):
-                parent_ids = None
-                if e.parent:
-                    parent = next(p for p in ENTITIES if p.name == e.parent)
-                    parent_ids = self.curated_table(parent, upto=batch).select(parent.key).where(F.col(parent.key).isNotNull())
-                current = self.curated_table(e, before=batch)
-                st.write("curated", e.curated_table, batch, upsert(current, nightly_winners(hist, e, parent_ids), e.key))
-            if e in AUDITED and not st.has_batch("audit", e.curated_table, batch):
-                parent_cur = None
-                if e.parent:
-                    parent = next(p for p in ENTITIES if p.name == e.parent)
-                    parent_cur = self.curated_table(parent, upto=batch)
-                findings = audit_slice(e, hist, curated_parent=parent_cur, policy_history=self.history(POLICIES, upto=batch))
-                st.write("audit", e.curated_table, batch, findings)
-            if stop_after == f"curate:{e.name}":
-                raise RunInterrupted(f"stopped after curating {e.name}")
+        step = one_by_one if stop_after else together
+
+        step([lambda e=e: self._write_raw(e, batch, raw[e.name]) for e in todo])
+
+        if stop_after:
+            for e in todo:
+                self._collect(e, batch, stamps[e.name])
+                if stop_after == f"collect:{e.name}":
+                    raise RunInterrupted(f"stopped after collecting {e.name}")
+        else:
+            step([lambda e=e: self._collect(e, batch, stamps[e.name]) for e in todo])
+
+        for level in levels(todo):
+            if stop_after:
+                for e in level:
+                    self._curate(e, batch)
+                    if stop_after == f"curate:{e.name}":
+                        raise RunInterrupted(f"stopped after curating {e.name}")
+            else:
+                step([lambda e=e: self._curate(e, batch) for e in level])
 
         if entities is not None:
             return batch
         cur = self.curated(upto=batch)
         if check_integrity:
             assert_integrity(curated_integrity(cur))
-        for name, build in MART_BUILDERS.items():
-            if not st.has_batch("marts", name, batch):
-                st.write("marts", name, batch, build(cur, as_of))
+        step(
+            [
+                lambda name=name, build=build: st.write("marts", name, batch, build(cur, as_of))
+                for name, build in MART_BUILDERS.items()
+                if not st.has_batch("marts", name, batch)
+            ]
+        )
         st.mark(batch, "done")
         return batch
 
@@ -138,25 +162,28 @@ class NightlyJob:
     def seed(self, state, night: dt.date) -> str:
         """Store a state computed in one pass from stored snapshot nights as one batch.
 
-        History is written first; curated tables, the audit log and the marts are then
-        derived from the stored history, so no step recomputes the snapshots.
+        ``state`` is a :class:`perilstack.plans.backfill.SnapshotState`, whose history and
+        curated tables are already staged, so seeding copies them side by side.
         """
         st = self.store
         batch = batch_of(night)
+        state.prepare()
+        tasks = []
         for e in ENTITIES:
-            last = state.snapshots[e.name].where(F.to_date("snapshot_at") == F.lit(night))
-            st.write("raw", e.raw_table, batch, last.select(*e.columns))
-            st.write("history", e.history_table, batch, state.histories[e.name].select(*e.history_schema().names))
-        hist = {e.name: self.history(e, upto=batch) for e in ENTITIES}
-        curated = backfill_all(hist, state.run_nights)
-        for e in ENTITIES:
-            st.write("curated", e.curated_table, batch, curated[e.name].select(*e.curated_schema().names))
-        stored = self.curated(upto=batch)
-        log = audit_log(hist, stored)
+            last = state.snapshots[e.name].where(F.to_date("snapshot_at") == F.lit(night)).select(*e.columns)
+            hist = state.histories[e.name].select(*e.history_schema().names)
+            cur = state.curated[e.name].select(*e.curated_schema().names)
+            tasks += [
+                lambda e=e, df=last: st.write("raw", e.raw_table, batch, df),
+                lambda e=e, df=hist: st.write("history", e.history_table, batch, df),
+                lambda e=e, df=cur: st.write("curated", e.curated_table, batch, df),
+            ]
+        log = state.audit
         for e in AUDITED:
-            st.write("audit", e.curated_table, batch, log.where(F.col("table_name") == e.curated_table))
+            tasks.append(lambda e=e: st.write("audit", e.curated_table, batch, log.where(F.col("table_name") == e.curated_table)))
         for name, build in MART_BUILDERS.items():
-            st.write("marts", name, batch, build(stored, night))
+            tasks.append(lambda name=name, build=build: st.write("marts", name, batch, build(state.curated, night)))
+        together(tasks)
         st.mark(batch, "done")
         return batch
 
