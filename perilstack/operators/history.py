@@ -64,14 +64,22 @@ def backfill_history(snapshots: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def new_versions(history: DataFrame, snapshot: DataFrame, entity: Entity, loaded_at) -> DataFrame:
+def new_versions(history: DataFrame, snapshot: DataFrame, entity: Entity, loaded_at, null_safe: bool = False) -> DataFrame:
     """Versions one night's snapshot appends to ``history`` (insert-only merge).
 
-    The anti join compares every business column with ``=``, so null never matches.
+    The anti join compares every business column with ``=``, so null never matches and a
+    row with a null is appended every night. With ``null_safe`` nulls match nulls, so an
+    unchanged row with a null is stored once.
     """
     snap = prepare_snapshot(snapshot, entity).withColumn("snapshot_at", as_ntz(loaded_at))
     survivors = dedupe_survivors(snap, entity)
-    fresh = survivors.join(history.select(*entity.columns), entity.columns, "left_anti")
+    stored = history.select(*entity.columns)
+    if null_safe:
+        stored = stored.select(*[F.col(c).alias(f"_h_{c}") for c in entity.columns])
+        cond = [survivors[c].eqNullSafe(stored[f"_h_{c}"]) for c in entity.columns]
+        fresh = survivors.join(stored, cond, "left_anti")
+    else:
+        fresh = survivors.join(stored, entity.columns, "left_anti")
     return fresh.select(
         *entity.columns,
         F.col("snapshot_at").alias("loaded_at"),

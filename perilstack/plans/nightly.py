@@ -65,6 +65,14 @@ class NightlyJob:
     def curated(self, upto: str | None = None) -> Curated:
         return Curated({e.name: self.curated_table(e, upto) for e in ENTITIES})
 
+    def mart(self, name: str, upto: str | None = None) -> DataFrame:
+        """A mart as last written (on or before batch ``upto``), read back in full."""
+        bound = _upto(upto) if upto else None
+        done = {b: p for b, p in self.store._committed("marts", name).items() if bound is None or b < bound}
+        if not done:
+            raise KeyError(f"no committed batch of mart {name}")
+        return self.spark.read.parquet(done[max(done)])
+
     def audit_log(self, upto: str | None = None) -> DataFrame:
         bound = _upto(upto) if upto else None
         out = self.spark.createDataFrame([], AUDIT_SCHEMA)

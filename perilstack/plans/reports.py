@@ -30,10 +30,13 @@ def monthly_loss_ratio_for_year(m2: DataFrame, year: int) -> DataFrame:
     )
 
 
+def flag_break_even(df: DataFrame, threshold=BREAK_EVEN) -> DataFrame:
+    """Add ``above_break_even``: the loss ratio exceeds ``threshold`` (null when the ratio is)."""
+    return df.withColumn("above_break_even", F.col("loss_ratio") > F.lit(threshold))
+
+
 def break_even_flags(m2: DataFrame, threshold=BREAK_EVEN) -> DataFrame:
-    return m2.select(
-        "yearmonth", "policy_type", "loss_ratio", (F.col("loss_ratio") > F.lit(threshold)).alias("above_break_even")
-    )
+    return flag_break_even(m2.select("yearmonth", "policy_type", "loss_ratio"), threshold)
 
 
 def trend_by_policy_type(m3: DataFrame) -> DataFrame:
@@ -71,12 +74,14 @@ def best_worst_segments(m3: DataFrame, k: int = 5) -> DataFrame:
     return best.unionByName(worst).select("side", "policy_type", "state", "net_diff")
 
 
-def best_worst_segment_trend(m3: DataFrame, k: int = 5) -> DataFrame:
+def best_worst_segment_trend(m3: DataFrame, k: int = 5, distinct_segments: bool = False) -> DataFrame:
     """Monthly payments and claims of the best and worst pairs; a pair on both sides counts twice.
 
-    The pair list is at most ``2k`` rows, so broadcasting it is bounded by ``k``.
+    With ``distinct_segments`` a pair listed on both sides counts once. The pair list is
+    at most ``2k`` rows, so broadcasting it is bounded by ``k``.
     """
-    pairs = F.broadcast(best_worst_segments(m3, k).select("policy_type", "state"))
+    listed = best_worst_segments(m3, k).select("policy_type", "state")
+    pairs = F.broadcast(listed.distinct() if distinct_segments else listed)
     joined = m3.join(pairs, ["policy_type", "state"])
     sums = joined.groupBy("yearmonth", "policy_type", "state").agg(
         money_sum("total_payments").alias("t_payments"),

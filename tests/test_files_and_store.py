@@ -38,3 +38,15 @@ def test_store_sees_only_committed_latest_attempts(spark):
     store.mark("run", "done")
     store.mark("run", "done")
     assert store.marks("run") == ["done"]
+
+
+def test_null_safe_change_detection(spark):
+    from perilstack.operators.history import new_versions
+
+    hist_schema = CUSTOMERS.history_schema()
+    snap = spark.createDataFrame([(1, "Acme", None, "Retail"), (2, "Birch", "TX", "Energy")], CUSTOMERS.raw_schema())
+    first = new_versions(spark.createDataFrame([], hist_schema), snap, CUSTOMERS, "2099-01-01 01:00:00")
+    first = spark.createDataFrame(first.collect(), hist_schema)
+    again = new_versions(first, snap, CUSTOMERS, "2099-01-02 01:00:00")
+    assert sorted(r["customer_id"] for r in again.collect()) == [1]  # a null equals nothing
+    assert new_versions(first, snap, CUSTOMERS, "2099-01-02 01:00:00", null_safe=True).count() == 0

@@ -102,3 +102,16 @@ def test_dense_marts_and_quarters(state):
 def test_top_risk_customers(state):
     top = reports.top_risk_customers(marts.customer_risk(state.curated)).collect()
     assert [(r["customer_id"], r["loss_ratio"]) for r in top] == [(2, D("1.50000000"))]
+
+
+def test_break_even_and_distinct_segments(state):
+    from perilstack.plans.reports import best_worst_segment_trend, flag_break_even
+
+    m1 = flag_break_even(marts.loss_ratio_by_policy_type(state.curated))
+    flags = {r["policy_type"]: r["above_break_even"] for r in m1.collect()}
+    assert flags == {"Auto": False, "Property": True, "Marine": None}
+    m3 = marts.claims_payments_by_segment_month(state.curated, AS_OF)
+    doubled = {(r["yearmonth"], r["policy_type"], r["state"]): r["t_payments"] for r in best_worst_segment_trend(m3).collect()}
+    once = {(r["yearmonth"], r["policy_type"], r["state"]): r["t_payments"] for r in best_worst_segment_trend(m3, distinct_segments=True).collect()}
+    # fewer than 10 pairs, so every listed pair sits on both sides
+    assert set(doubled) == set(once) and all(doubled[k] == 2 * once[k] for k in once)
