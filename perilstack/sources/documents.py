@@ -35,6 +35,8 @@ def parse_doc(doc: Column) -> Column:
 
 # Fields that must be JSON strings (ids and amounts may also be numbers).
 STRING_ONLY = ("endorsement_type", "endorsement_date")
+# Ids and amounts read as the text of the JSON value.
+AS_WRITTEN = "endorsement_id string, policy_id string, endorsement_amount string"
 
 
 def add_typed_doc(df: DataFrame, doc: str, prefix: str = "", reason: str = "_reason", when: Column | None = None) -> DataFrame:
@@ -43,13 +45,20 @@ def add_typed_doc(df: DataFrame, doc: str, prefix: str = "", reason: str = "_rea
     The text is parsed once into a variant column; fields are read by exact key.
     ``when`` limits parsing to the rows it holds for (other rows get nulls).
     """
-    v = f"_v_{prefix}"
+    v, j = f"_v_{prefix}", f"_j_{prefix}"
     text = F.col(doc) if when is None else F.when(when, F.col(doc))
-    staged = df.select("*", parse_doc(text).alias(v))
+    # ids and amounts as written (a fractional number is no id); the variant gives JSON kinds
+    written = F.from_json(text, AS_WRITTEN)
+    staged = df.select("*", parse_doc(text).alias(v), written.alias(j))
     kinds = {n: f"_k_{prefix}{n}" for n in STRING_ONLY}
     staged = staged.select("*", *[_kind(F.col(v), n).alias(k) for n, k in kinds.items()])
+
+    def raw(n: str) -> Column:
+        t = F.col(f"{j}.{n}")
+        return F.when(~t.isin(*NULL_TOKENS), t)
+
     texts = {
-        n: (F.when(F.col(kinds[n]) == "STRING", _text(F.col(v), n)) if n in kinds else _text(F.col(v), n))
+        n: (F.when(F.col(kinds[n]) == "STRING", _text(F.col(v), n)) if n in kinds else raw(n))
         for n, _ in ENDORSEMENTS.fields
     }
     typed = add_typed(staged, texts, ENDORSEMENTS.fields, prefix=prefix, reason=f"_r_{prefix}")
@@ -65,4 +74,4 @@ def add_typed_doc(df: DataFrame, doc: str, prefix: str = "", reason: str = "_rea
     )
     if when is not None:
         first = F.when(when, first)
-    return typed.select("*", first.alias(reason)).drop(v, f"_r_{prefix}", *kinds.values())
+    return typed.select("*", first.alias(reason)).drop(v, j, f"_r_{prefix}", *kinds.values())
