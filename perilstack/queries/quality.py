@@ -81,8 +81,14 @@ def endorsement_sign_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicate ids, null ids and missing parents per curated table."""
-    return quality.curated_integrity(SnapshotState.of(spark, folder).curated)
+    """Duplicate ids, null ids and missing parents per curated table.
+
+    Raises when a curated table has a duplicate id or a row without a curated parent;
+    null ids are counted but allowed, since every nightly run adds one null-id row.
+    """
+    checks = quality.curated_integrity(SnapshotState.of(spark, folder).curated)
+    quality.assert_integrity(checks)
+    return checks
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

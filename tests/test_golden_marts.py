@@ -115,3 +115,14 @@ def test_break_even_and_distinct_segments(state):
     once = {(r["yearmonth"], r["policy_type"], r["state"]): r["t_payments"] for r in best_worst_segment_trend(m3, distinct_segments=True).collect()}
     # fewer than 10 pairs, so every listed pair sits on both sides
     assert set(doubled) == set(once) and all(doubled[k] == 2 * once[k] for k in once)
+
+
+def test_integrity_check_fails_on_duplicates(spark, state):
+    from perilstack.operators.curate import Curated
+    from perilstack.plans.quality import assert_integrity, curated_integrity
+
+    tables = {n: state.curated[n] for n in ["customers", "policies", "claims", "payments", "endorsements"]}
+    assert_integrity(curated_integrity(Curated(tables)))
+    tables["payments"] = tables["payments"].unionByName(tables["payments"].limit(1))
+    with pytest.raises(ValueError):
+        assert_integrity(curated_integrity(Curated(tables)))
