@@ -50,3 +50,21 @@ def test_null_safe_change_detection(spark):
     again = new_versions(first, snap, CUSTOMERS, "2099-01-02 01:00:00")
     assert sorted(r["customer_id"] for r in again.collect()) == [1]  # a null equals nothing
     assert new_versions(first, snap, CUSTOMERS, "2099-01-02 01:00:00", null_safe=True).count() == 0
+
+
+def test_nightly_run_checks_integrity_and_reads_marts_back(spark, small_dir):
+    import datetime as dt
+
+    from perilstack.plans.nightly import NightlyJob
+    from perilstack.schemas import ENTITIES
+    from perilstack.sources.landing import load_entity
+    from perilstack.sources.snapshots import read_landing
+
+    lines = read_landing(spark, small_dir)
+    job = NightlyJob(spark, Store(spark, tempfile.mkdtemp(prefix="nightly-")))
+    night = dt.date(2099, 1, 1)
+    raw = {e.name: load_entity(lines, e) for e in ENTITIES}
+    job.run(raw, night, dt.datetime(2099, 1, 1, 1), night, check_integrity=True)
+    sizes = {r["table_name"]: r["rows"] for r in job.table_sizes().collect()}
+    assert sizes["raw_customers"] == load_entity(lines, ENTITIES[0]).count()
+    assert job.mart("loss_ratio_by_policy_type").count() == sizes["loss_ratio_by_policy_type"] > 0
