@@ -48,7 +48,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_hash", "signature", "buckets"])
 
 
-def _join_parts(similar, size: int) -> list[tuple[int, int]]:
+def join_parts(similar, size: int) -> list[tuple[int, int]]:
     """Links that join separate parts of a tile; ``similar(i)`` marks what row i links with."""
     part = np.arange(size)
     links = []
@@ -76,7 +76,7 @@ def _likely_links(percent: int):
                 fits = 100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])
                 return fits & ((signatures == signatures[i]).sum(axis=1) >= enough)
 
-            links = _join_parts(similar, len(ids))
+            links = join_parts(similar, len(ids))
             if links:
                 a, b = np.array(links).T
                 yield pd.DataFrame({"a": ids[a], "b": ids[b]})
@@ -110,7 +110,7 @@ def _exact_links(percent: int):
                 marked[own] = False
                 return 100 * shared >= percent * (n + n[i] - shared)
 
-            links = _join_parts(similar, len(ids))
+            links = join_parts(similar, len(ids))
             if links:
                 a, b = np.array(links).T
                 yield pd.DataFrame({"a": ids[a], "b": ids[b]})

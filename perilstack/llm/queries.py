@@ -2,11 +2,55 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from perilstack.llm import embedding_dedup, hidden_markov, minhash_dedup, packing, token_counts, toxicity
 
-from perilstack.llm import minhash_dedup
+
+def tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and which one to keep."""
     return minhash_dedup.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens, with a checksum per piece."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    pieces = packing.pack_sequences(docs, tokenizer("word_bpe_49k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it is over a context of 4,096 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return token_counts.count_tokens(docs, tokenizer("piece_bpe_32k.model"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the ids is held out of training."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-equal vectors within each label."""
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document; a seventh of the ids is held out of training."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return hidden_markov.score_documents(docs.select("doc_id", "text", held_out.alias("held_out")), "held_out")

@@ -27,18 +27,20 @@ def tiles(members: DataFrame, group: str, member: str, rows: int) -> DataFrame:
 
     A group of up to ``rows`` members is one tile. A larger one is cut into blocks by the
     member's hash, and each pair of blocks is a tile, so a tile never holds much more than
-    twice ``rows`` however large the group is. Adds ``tile``.
+    twice ``rows`` however large the group is. Adds ``tile``, the member's ``block`` and
+    ``across``, which says that the tile is there for pairs of two different blocks.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("in_group")).where("in_group > 1")
     blocks = F.ceil(F.col("in_group") / rows)
     dealt = (
         members.join(sizes, group)
         .withColumn("blocks", blocks)
-        .withColumn("own", F.pmod(F.xxhash64(member), F.col("blocks")))
+        .withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     )
-    tile = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.withColumn("tile", tile).drop("in_group", "blocks", "own", "other")
+    tile = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    across = F.col("block") != F.col("other")
+    return dealt.withColumn("tile", tile).withColumn("across", across).drop("in_group", "blocks", "other")
 
 
 def by_tile(df: DataFrame) -> DataFrame:
