@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilstack.llm import embedding_dedup, hidden_markov, minhash_dedup, packing, token_counts, toxicity
+from perilstack.llm import (
+    embedding_dedup, fingerprints, hidden_markov, license_scan, minhash_dedup, mixing, packing, token_counts, toxicity,
+    web_archive,
+)
 
 
 def tokenizer(name: str) -> str:
@@ -54,3 +57,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return hidden_markov.score_documents(docs.select("doc_id", "text", held_out.alias("held_out")), "held_out")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how close an edited form and the next document come."""
+    return fingerprints.fingerprint_with_edits(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in all documents."""
+    return license_scan.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take from each document for the training mix; documents labelled good are drawn first."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("good"))
+    weight = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5).otherwise(1.0)
+    return mixing.mix_sources(docs.join(labels, "doc_id", "left"), weight)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every page, as read back from its WARC archive."""
+    chunks = web_archive.archive_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+    number = lambda urn: F.substring_index(urn, ":", -1).cast("long")
+    return chunks.where("is_last").select(
+        number("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"),
+    )
