@@ -7,12 +7,12 @@ taken in the order of their keys, and a running sum of words stops at the budget
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilstack.llm.staging import stage
 
-DRAWS_IN_BUCKET = 20_000  # documents that one task sorts together, about
+DRAWS_IN_BUCKET = 2_000  # documents that one task sorts together, about
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -42,25 +42,26 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
 
 
 def mix_sources(
-    docs: DataFrame, quality: Column | None = None, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+    docs: DataFrame, quality: DataFrame | None = None, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
     most: float = 2.0, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source",
 ) -> DataFrame:
     """Words to take from every document so that each source comes to its target.
 
     Returns ``doc_id, size, source_size, target, taken``, one row per input row. Sources in
-    order of their names, null last, get ``weights`` in turn. ``quality`` is a positive weight
-    for the draw (none: all equal); null or not positive counts as 1. The document at the edge of
+    order of their names, null last, get ``weights`` in turn. ``quality`` has a ``doc_id`` and
+    a positive ``weight`` for the draw; documents without one, or with one not above 0, count as 1. The document at the edge of
     a budget gives only the words still missing. Null and empty texts have size 0. The draw
     depends on ids and ``seed`` alone, so reruns agree.
     """
     size = F.regexp_count(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    chance = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
-    sized = stage(
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"),
-                    (1 - F.pow(chance, 1 / weight)).alias("key")),
-        "sized",
-    )
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"))
+    if quality is None:
+        sized = sized.withColumn("weight", F.lit(1.0))
+    else:  # joined to counted documents, so that no text is shuffled
+        sized = stage(sized, "counted").join(quality.groupBy("doc_id").agg(F.max("weight").alias("weight")), "doc_id", "left")
+    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0)
+    sized = stage(sized.select("doc_id", "source", "size", (1 - F.pow(chance, 1 / weight)).alias("key")), "sized")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = source_targets(totals.select("source", "source_size"), weights, share, most)
     plan = stage(

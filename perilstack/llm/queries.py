@@ -71,10 +71,9 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take from each document for the training mix; documents labelled good are drawn first."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    weight = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5).otherwise(1.0)
-    return mixing.mix_sources(docs.join(labels, "doc_id", "left"), weight)
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
+    quality = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", weight.alias("weight"))
+    return mixing.mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), quality)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
