@@ -7,6 +7,7 @@ lengths picks the multiset that fills the next window closest to its capacity.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -50,23 +51,24 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
 
 
 class WordIds(dict):
-    """Stretch between spaces -> its token ids as little-endian 32-bit integers."""
+    """Stretch between spaces -> its token ids as 32-bit integers."""
 
     remembered = 300_000
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.remembered:
-            self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, dtype="<u4").tobytes()
-        return packed
-
     def of(self, text: str | None) -> bytes:
         # Tokens never reach over a space or line break in a vocabulary that drops white space.
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        words = (text or "").replace("\n", " ").split(" ")
+        new = [word for word in set(words) if word not in self]
+        if new:
+            if len(self) >= self.remembered:
+                self.clear()
+                new = list(set(words))
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
+        return b"".join(map(self.__getitem__, words))
 
 
 class Packer:
