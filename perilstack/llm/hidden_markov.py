@@ -34,6 +34,15 @@ def groups_of(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - GROUP_BITS)).astype(np.uint16)
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """32-bit numbers by place of their bytes: the high bytes are mostly 0 and compress away."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_codes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each text as numbers in its block's list of words, then one row with that list."""
     hasher = WordHasher()
@@ -41,11 +50,15 @@ def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def close() -> pd.DataFrame:
         sizes = np.array([len(x[2]) for x in held])
-        words, codes = np.unique(np.concatenate([x[2] for x in held]), return_inverse=True)
+        words, codes, uses = np.unique(np.concatenate([x[2] for x in held]), return_inverse=True, return_counts=True)
+        order = np.argsort(-uses, kind="stable")  # frequent words get small numbers
+        place = np.empty(len(order), dtype=np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        words, codes = words[order], place[codes]
         learned = np.repeat([not x[1] for x in held], sizes)
         counts = np.bincount(codes[learned], minlength=len(words))
         rows = [
-            (block, doc_id, out, code.astype("<i4").tobytes(), groups_of(own).tobytes(), None, None)
+            (block, doc_id, out, pack_codes(code), groups_of(own).tobytes(), None, None)
             for (doc_id, out, own), code in zip(held, np.split(codes, np.cumsum(sizes)[:-1]))
         ]
         rows.append((block, None, None, None, None, words.tobytes(), counts.astype(np.int64).tobytes()))
@@ -235,7 +248,7 @@ def score_documents(
         group = groups_of(word)
         base = np.log10((n + 1) / (total + distinct + 1))
         inside = np.log10((n + 1) / (in_group[group] + kinds[group] + 1))
-        codes = [np.frombuffer(c, dtype="<i4") for c in own["codes"]]
+        codes = [unpack_codes(c) for c in own["codes"]]
         return pd.DataFrame({
             "doc_id": own["doc_id"], "held_out": own["held_out"].astype(bool), "n_tokens": [len(c) for c in codes],
             "n_known": [int((n[c] > 0).sum()) for c in codes], "train_tokens": total,
