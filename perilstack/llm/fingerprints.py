@@ -15,7 +15,7 @@ from perilstack.llm.staging import stage
 
 CLAUSE_ENDS = r"[.,;:!?\n]+"
 HALF = 0xFFFFFFFF
-IDS_IN_RANGE = 50_000
+IDS_IN_RANGE = 2_000
 
 
 def _vector(clause: Column) -> list[Column]:
