@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from perilstack.llm.components import connected_components
 from perilstack.llm.minhash_dedup import join_parts
 from perilstack.llm.shingles import mix64
-from perilstack.llm.staging import by_tile, stage, tiles, whole_tiles
+from perilstack.llm.staging import by_tile, gathered, stage, tiles, whole_tiles
 
 TABLES = 8
 TILE_ROWS = 1024
@@ -79,8 +79,8 @@ def _hash(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows.values(), columns=["vec_id", "vector_hash", "unit", "buckets"])
 
 
-def _units(tile: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(tile["unit"]), dtype=np.float64).reshape(len(tile), -1)
+def _units(tile: dict[str, np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join(tile["unit"]), dtype=np.float64).reshape(len(tile["unit"]), -1)
 
 
 def near_duplicate_vectors(
@@ -94,24 +94,24 @@ def near_duplicate_vectors(
     or non-finite components, link with nothing. Only vectors of equal length are compared.
     """
 
-    def links_between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def links_between(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_tiles(batches):
-            ids, units = tile["vec_id"].to_numpy(), _units(tile)
+            ids, units = tile["vec_id"], _units(tile)
             links = join_parts(lambda i: units @ units[i] >= cosine, len(ids))
             if links:
                 a, b = np.array(links).T
-                yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+                yield ids[a], ids[b]
 
-    def count_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_links(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_tiles(batches):
-            units, copies = _units(tile), tile["copies"].to_numpy(dtype=np.int64)
+            units, copies = _units(tile), tile["copies"]
             linked = units @ units.T >= cosine
-            if tile["across"].iloc[0]:
-                blocks = tile["block"].to_numpy()
+            if tile["across"][0]:
+                blocks = tile["block"]
                 linked &= blocks[:, None] != blocks
             else:
                 np.fill_diagonal(linked, False)
-            yield pd.DataFrame({"vec_id": tile["vec_id"].to_numpy(), "links": linked @ copies})
+            yield tile["vec_id"], linked @ copies
 
     rows = vectors.select(
         F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"),
@@ -127,12 +127,14 @@ def near_duplicate_vectors(
     )
     dealt = tiles(firsts.select("vec_id", F.explode("buckets").alias("bucket")), "bucket", "vec_id", TILE_ROWS)
     met = by_tile(dealt.select("tile", "vec_id").join(firsts.select("vec_id", "unit"), "vec_id"))
-    parts = connected_components(met.mapInPandas(links_between, "a long, b long")).toDF("vec_id", "component")
+    parts = connected_components(met.mapInPandas(lambda batches: gathered(links_between(batches), ("a", "b")), "a long, b long")).toDF("vec_id", "component")
     parts = stage(parts, "vector-parts")
 
     dealt = tiles(parts, "component", "vec_id", TILE_ROWS).select("tile", "vec_id", "block", "across")
     compared = by_tile(dealt.join(firsts.select("vec_id", "unit", "copies"), "vec_id"))
-    counted = compared.mapInPandas(count_links, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    counted = compared.mapInPandas(
+        lambda batches: gathered(count_links(batches), ("vec_id", "links")), "vec_id long, links long"
+    ).groupBy("vec_id").agg(F.sum("links").alias("links"))
 
     found = parts.join(counted, "vec_id", "left").withColumnRenamed("vec_id", "first_id")
     groups = classes.join(found, "first_id", "left").select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from perilstack.llm.components import connected_components
 from perilstack.llm.shingles import WordHasher, circulant_minhash, mix64
-from perilstack.llm.staging import by_tile, stage, tiles, whole_tiles
+from perilstack.llm.staging import by_tile, gathered, stage, tiles, whole_tiles
 
 BANDS, BAND_ROWS = 32, 4  # a pair at 0.75 misses all bands with a chance of 5 in a million
 LIKELY = 0.15  # a pair goes on if its signature says at least the threshold less this
@@ -66,9 +66,9 @@ def join_parts(similar, size: int) -> list[tuple[int, int]]:
 
 
 def _likely_links(percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_tiles(batches):
-            ids, n = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
+            ids, n = tile["doc_id"], tile["n_shingles"]
             signatures = np.frombuffer(b"".join(tile["signature"]), dtype=np.uint8).reshape(len(ids), -1)
             enough = (percent / 100 - LIKELY) * signatures.shape[1]
 
@@ -79,9 +79,9 @@ def _likely_links(percent: int):
             links = join_parts(similar, len(ids))
             if links:
                 a, b = np.array(links).T
-                yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+                yield ids[a], ids[b]
 
-    return run
+    return lambda batches: gathered(found(batches), ("a", "b"))
 
 
 def _shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,9 +94,9 @@ def _shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _exact_links(percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_tiles(batches):
-            ids = tile["doc_id"].to_numpy()
+            ids = tile["doc_id"]
             n = np.array([len(x) // 8 for x in tile["shingles"]])
             flat = np.frombuffer(b"".join(tile["shingles"]), dtype=np.uint64)
             kinds, place = np.unique(flat, return_inverse=True)
@@ -113,9 +113,9 @@ def _exact_links(percent: int):
             links = join_parts(similar, len(ids))
             if links:
                 a, b = np.array(links).T
-                yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+                yield ids[a], ids[b]
 
-    return run
+    return lambda batches: gathered(found(batches), ("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:

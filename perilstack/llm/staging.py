@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     share one computation.
     """
     path = new_state_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -48,15 +49,32 @@ def by_tile(df: DataFrame) -> DataFrame:
     return df.repartition("tile").sortWithinPartitions("tile")
 
 
-def whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of one tile at a time from batches sorted by tile."""
+def whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    """Columns of one tile at a time from batches sorted by tile."""
     rest = None
     for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        at = batch["tile"].to_numpy()
-        cuts = [0, *((at[1:] != at[:-1]).nonzero()[0] + 1)]
+        if not len(batch):
+            continue
+        columns = {name: batch[name].to_numpy() for name in batch}
+        if rest is not None:
+            columns = {name: np.concatenate((rest[name], values)) for name, values in columns.items()}
+        at = columns["tile"]
+        cuts = [0, *((at[1:] != at[:-1]).nonzero()[0] + 1).tolist()]
         for start, end in zip(cuts, cuts[1:]):
-            yield batch.iloc[start:end]
-        rest = batch.iloc[cuts[-1] :] if len(batch) else None
-    if rest is not None and len(rest):
+            yield {name: values[start:end] for name, values in columns.items()}
+        rest = {name: values[cuts[-1] :] for name, values in columns.items()}
+    if rest is not None:
         yield rest
+
+
+def gathered(found: Iterator[tuple[np.ndarray, np.ndarray]], names: tuple[str, str]) -> Iterator[pd.DataFrame]:
+    """Pairs of short columns as batches worth sending."""
+    held, rows = [], 0
+    for pair in found:
+        held.append(pair)
+        rows += len(pair[0])
+        if rows >= 10_000:
+            yield pd.DataFrame({name: np.concatenate(values) for name, values in zip(names, zip(*held))})
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame({name: np.concatenate(values) for name, values in zip(names, zip(*held))})
