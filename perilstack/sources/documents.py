@@ -45,6 +45,8 @@ def add_typed_doc(df: DataFrame, doc: str, prefix: str = "", reason: str = "_rea
     The text is parsed once into a variant column; fields are read by exact key.
     ``when`` limits parsing to the rows it holds for (other rows get nulls).
     """
+    # a repeated key is no fault of an object; the last value counts
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v, j = f"_v_{prefix}", f"_j_{prefix}"
     text = F.col(doc) if when is None else F.when(when, F.col(doc))
     # ids and amounts as written (a fractional number is no id); the variant gives JSON kinds

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Whole numbers: optional minus, digits only (no spaces, signs or exponents).
-ID_PATTERN = r"^-?[0-9]+$"
+ID_PATTERN = r"^-?[0-9]+\z"
 # Plain decimals: optional minus, digits, optional point and fraction digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
 # Calendar dates written as YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def typed_id(text: Column) -> tuple[Column, Column]:

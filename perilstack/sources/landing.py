@@ -20,14 +20,17 @@ from .documents import add_typed_doc
 from .fields import add_typed, rows_where
 
 # One CSV field: quoted (inner quotes doubled), unquoted (not starting with a quote), or empty.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repeats never go back, so a field of any length needs no deep recursion.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 # A whole well-formed CSV line.
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
+LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # Each field in turn, anchored at the line start or just after a separating comma.
-SPLIT_PATTERN = rf"(?<=^|,)({_FIELD})(?=,|$)"
+SPLIT_PATTERN = rf"(?<=^|,)({_FIELD})(?=,|\z)"
 
-# File name prefix of each entity's chunks.
-FILE_PREFIX = {e.name: f"{e.name}_" for e in ENTITIES}
+
+def is_file_of(file_name: Column, entity: Entity) -> Column:
+    """Whether a file brings an entity's rows: ``customers.csv`` or a chunk such as ``customers_20261104_000.csv``."""
+    return file_name.rlike(rf"(^|/){entity.name}(_[^/]*)?\.(csv|json)\z")
 
 
 def split_csv(line: Column) -> Column:
@@ -46,7 +49,7 @@ def split_csv(line: Column) -> Column:
 def entity_of(file_name: Column) -> Column:
     expr = None
     for e in ENTITIES:
-        cond = file_name.startswith(FILE_PREFIX[e.name])
+        cond = is_file_of(file_name, e)
         expr = F.when(cond, F.lit(e.name)) if expr is None else expr.when(cond, F.lit(e.name))
     return expr
 
@@ -87,7 +90,7 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     ``lines`` has ``file_name``, ``line_no`` and ``line``. Rows whose ``reject_reason`` is
     null load; the rest are the quarantined lines.
     """
-    mine = lines.where(lines.file_name.startswith(FILE_PREFIX[entity.name]))
+    mine = lines.where(is_file_of(lines.file_name, entity))
     mine = mine.where(is_data_line(entity, F.col("line_no"), F.col("line"))).select("file_name", "line_no", "line")
     parsed = _add_entity(mine, entity, reason="reject_reason")
     return parsed.select("file_name", "line_no", "line", *entity.columns, "reject_reason")

@@ -46,7 +46,7 @@ def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of CSV or JSON-array files on disk, shaped like the landing table.
 
     ``line_no`` is only used to spot a CSV header, which is the line equal to the header
-    text of the entity; each file name must start with its entity prefix.
+    text of the entity; files are named after their entity.
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     headers = [",".join(e.columns) for e in ENTITIES if e is not ENDORSEMENTS]
@@ -57,6 +57,14 @@ def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def read_json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The objects of JSON files that hold one array each, in any layout, shaped like the landing table."""
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    objects = files.select("file_name", F.posexplode(F.from_json("value", "array<string>")).alias("place", "line"))
+    return objects.select("file_name", (F.col("place") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def read_files(spark: SparkSession, paths: list[str], entity: Entity) -> DataFrame:
     """Typed raw rows of one entity from its CSV or JSON files, skipping lines that fail to load."""
-    return load_entity(read_text_files(spark, paths), entity)
+    read = read_json_arrays if entity is ENDORSEMENTS else read_text_files
+    return load_entity(read(spark, paths), entity)

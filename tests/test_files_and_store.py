@@ -7,7 +7,8 @@ import os
 import tempfile
 
 from perilstack.plans.store import Store
-from perilstack.schemas import CUSTOMERS, ENDORSEMENTS
+from perilstack.schemas import CUSTOMERS, ENDORSEMENTS, PAYMENTS
+from perilstack.sources.landing import load_entity
 from perilstack.sources.snapshots import read_files
 
 
@@ -23,6 +24,30 @@ def test_read_csv_and_json_files(spark):
     assert [(r["endorsement_id"], str(r["endorsement_amount"])) for r in ends] == [(7, "12.35")]
 
 
+def test_files_as_delivered_with_long_and_odd_fields(spark):
+    folder = tempfile.mkdtemp(prefix="files-")
+    long_name = "x, " * 40_000
+    customers = os.path.join(folder, "customers.csv")
+    with open(customers, "w") as f:
+        f.write(f'customer_id,customer_name,state,industry\n1,"{long_name}",IL,Retail\n2,Plain,TX,Energy\n')
+    rows = read_files(spark, [customers], CUSTOMERS).collect()
+    assert {r["customer_id"]: len(r["customer_name"]) for r in rows} == {1: len(long_name), 2: 5}
+
+    objects = '{"endorsement_id": 7, "note": "a", "note": "b"}', '{"endorsement_id": 8, "agent": {"n": 1, "n": 2}}'
+    for k, text in enumerate((f"[{objects[0]},{objects[1]}]", f"[{objects[0]},\n{objects[1]}]", "[\n" + ",\n".join(objects).replace(", ", ",\n") + "\n]\n")):
+        os.mkdir(os.path.join(folder, str(k)))
+        path = os.path.join(folder, str(k), "endorsements.json")
+        with open(path, "w") as f:
+            f.write(text)
+        assert sorted(r["endorsement_id"] for r in read_files(spark, [path], ENDORSEMENTS).collect()) == [7, 8]
+
+
+def test_values_with_a_line_break_at_the_end_are_rejected(spark):
+    lines = [("payments.csv", 2, "1,5,2025-01-02,12.00\r"), ("payments.csv", 3, "2,5,2025-01-02,12.00"), ("payments.csv", 4, '"3\n",5,2025-01-02,1')]
+    loaded = load_entity(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"), PAYMENTS)
+    assert [r["payment_id"] for r in loaded.collect()] == [2]
+
+
 def test_store_sees_only_committed_latest_attempts(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store = Store(spark, root)
