@@ -249,3 +249,52 @@ def audit_summary(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("findings"),
         F.countDistinct("table_id").cast("bigint").alias("ids"),
     )
+
+
+def claim_lag_by_type(claims: DataFrame, policies: DataFrame, claim_snapshots: DataFrame) -> DataFrame:
+    """Days from a claim's date to the first night it appears, per policy type.
+
+    Claims of the feed's first night may have been reported long before, so they stand apart.
+    """
+    seen = claim_snapshots.groupBy("claim_id").agg(F.min("snapshot_at").alias("seen_at"))
+    start = claim_snapshots.agg(F.to_date(F.min("snapshot_at"))).first()[0]
+    dated = claims.where("claim_id is not null and claim_date is not null").select("claim_id", "policy_id", "claim_date")
+    lags = (
+        dated.join(seen, "claim_id").join(policies.select("policy_id", "policy_type"), "policy_id", "left")
+        .select("policy_type", (F.to_date("seen_at") == F.lit(start)).alias("on_first_night"),
+                F.datediff("seen_at", "claim_date").alias("lag"))
+    )
+    least = lambda share: F.expr(f"cast(percentile_disc({share}) within group (order by lag) as int)")
+    return lags.groupBy("policy_type", "on_first_night").agg(
+        F.count("*").alias("claims"), least(0.5).alias("median_lag_days"), least(0.9).alias("p90_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
+def orphaned_data(histories: dict[str, DataFrame], curated: dict[str, DataFrame]) -> DataFrame:
+    """Each customer or policy that stored versions refer to but that isn't curated, and what waits for it."""
+    kinds = {"policies": "policy_id", "claims": "claim_id", "payments": "payment_id", "endorsements": "endorsement_id"}
+    tables = {"policies": ("customers", "customer_id")}
+    found = None
+    for kind, key in kinds.items():
+        parent, parent_key = tables.get(kind, ("policies", "policy_id"))
+        waiting = (
+            histories[kind].where(F.col(parent_key).isNotNull())
+            .groupBy(F.col(parent_key).alias("parent_id"), F.col(key).alias("id")).agg(F.min("loaded_at").alias("first_seen"))
+            .groupBy("parent_id").agg(F.count("id").alias("n"), F.min("first_seen").alias("first_seen"))
+            .join(curated[parent].select(F.col(parent_key).alias("parent_id")), "parent_id", "left_anti")
+            .select(F.lit(f"trn_{parent}").alias("parent_table"), "parent_id", "first_seen",
+                    *(F.when(F.lit(k == kind), F.col("n")).otherwise(0).cast("bigint").alias(k) for k in kinds))
+        )
+        found = waiting if found is None else found.unionByName(waiting)
+    delivered = [
+        histories[parent].where(F.col(key).isNotNull()).select(F.lit(f"trn_{parent}").alias("parent_table"), F.col(key).alias("parent_id")).distinct()
+        for parent, key in (("customers", "customer_id"), ("policies", "policy_id"))
+    ]
+    delivered = delivered[0].union(delivered[1]).withColumn("delivered", F.lit(True))
+    summed = found.groupBy("parent_table", "parent_id").agg(
+        *(F.sum(k).alias(k) for k in kinds), F.min("first_seen").alias("first_seen")
+    )
+    return summed.join(delivered, ["parent_table", "parent_id"], "left").select(
+        "parent_table", "parent_id", *kinds, "first_seen", F.coalesce("delivered", F.lit(False)).alias("parent_delivered")
+    )

@@ -8,6 +8,7 @@ from ..operators.audit import append_new, audit_slice
 from ..plans import marts, quality
 from ..plans.backfill import SnapshotState
 from ..schemas import ENDORSEMENTS
+from ..session import new_state_dir
 
 
 def customer_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +101,18 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Findings and distinct ids per table, kind of finding and action."""
     return quality.audit_summary(SnapshotState.of(spark, folder).audit)
+
+
+def claim_lag_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """How long claims take to be reported, per policy type."""
+    st = SnapshotState.of(spark, folder)
+    return quality.claim_lag_by_type(st.curated["claims"], st.curated["policies"], st.snapshots["claims"])
+
+
+def orphaned_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing customers and policies with the records that wait for them, stored as a table for alerts."""
+    st = SnapshotState.of(spark, folder)
+    found = quality.orphaned_data(st.histories, st.curated)
+    path = new_state_dir(spark, "orphaned_data")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
