@@ -7,6 +7,7 @@ lengths picks the multiset that fills the next window closest to its capacity.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -53,9 +54,10 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
 class WordIds(dict):
     """Stretch between spaces -> its token ids as 32-bit integers."""
 
-    remembered = 300_000
+    remembered = 1_000_000
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def of(self, text: str | None) -> bytes:
