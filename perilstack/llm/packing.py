@@ -8,9 +8,11 @@ lengths picks the multiset that fills the next window closest to its capacity.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -52,25 +54,37 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
 
 
 class WordIds(dict):
-    """Stretch between spaces -> its token ids as 32-bit integers."""
+    """Stretch between spaces -> its token ids as 32-bit integers, encoded when it first appears."""
 
     remembered = 1_000_000
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word if "<|" in word else word.rstrip(string.punctuation)  # "<|" may open a special token
+        if letters != word and letters[-1:].lower().isalpha():
+            ids = self[letters] + self[word[len(letters) :]]  # letters and punctuation never share a token
+        elif word.isascii() and word.isalpha():
+            ids = array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= self.remembered:
+            self.clear()
+        self[word] = ids
+        return ids
 
     def of(self, text: str | None) -> bytes:
         # Tokens never reach over a space or line break in a vocabulary that drops white space.
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self]
-        if new:
-            if len(self) >= self.remembered:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The words that this Python process has met, shared by the tasks that it runs one after another."""
+    return WordIds(tokenizer_file)
 
 
 class Packer:
@@ -162,12 +176,12 @@ def pack_sequences(
     unsigned 32-bit). Each document is its tokens and ``end_id``, so null and empty texts are one
     token. Only the last window of a task can fall short; it is cut at powers of two, for which
     no padding is needed. Rows are packed one by one, so repeated rows stay repeated.
-    ``tokenizer_file`` must be readable on every executor and drop white space.
+    ``tokenizer_file`` must be readable on every executor, ignore case and drop white space.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
 
         def ready() -> pd.DataFrame:
