@@ -54,9 +54,8 @@ def backfill_history(snapshots: DataFrame, entity: Entity) -> DataFrame:
     never again; a survivor with a null is appended on every night it survives.
     """
     survivors = dedupe_survivors(prepare_snapshot(snapshots, entity), entity)
-    complete = survivors.where(~any_null(entity)).groupBy(*entity.columns).agg(F.min("snapshot_at").alias("snapshot_at"))
-    partial = survivors.where(any_null(entity))
-    versions = complete.unionByName(partial)
+    every_night = F.when(any_null(entity), F.col("snapshot_at"))
+    versions = survivors.groupBy(*entity.columns, every_night.alias("_night")).agg(F.min("snapshot_at").alias("snapshot_at"))
     return versions.select(
         *entity.columns,
         F.col("snapshot_at").alias("loaded_at"),

@@ -5,6 +5,7 @@ when its batch is already committed, and every read is pinned to the batches bef
 tonight, so restarting an interrupted night finishes with the same state as one
 uninterrupted run: no history version is appended twice, no curated row is lost or
 doubled, and no half-written table is ever visible (see :mod:`perilstack.plans.store`).
+On request a finished night is run again from corrected files.
 """
 
 from __future__ import annotations
@@ -81,28 +82,28 @@ class NightlyJob:
         return out
 
     # --------------------------------------------------------------- run
-    def _write_raw(self, e: Entity, batch: str, rows: DataFrame) -> None:
-        if not self.store.has_batch("raw", e.raw_table, batch):
+    def _write_raw(self, e: Entity, batch: str, rows: DataFrame, replace: bool) -> None:
+        if replace or not self.store.has_batch("raw", e.raw_table, batch):
             self.store.write("raw", e.raw_table, batch, rows.select(*[F.col(c).cast(t) for c, t in e.fields]))
 
-    def _collect(self, e: Entity, batch: str, loaded_at: dt.datetime) -> None:
+    def _collect(self, e: Entity, batch: str, loaded_at: dt.datetime, replace: bool) -> None:
         st = self.store
-        if not st.has_batch("history", e.history_table, batch):
+        if replace or not st.has_batch("history", e.history_table, batch):
             tonight = st.read_latest("raw", e.raw_table, e.raw_schema(), before=_upto(batch))
             pinned = self.history(e, before=batch)
             st.write("history", e.history_table, batch, new_versions(pinned, tonight, e, loaded_at))
 
-    def _curate(self, e: Entity, batch: str) -> None:
+    def _curate(self, e: Entity, batch: str, replace: bool) -> None:
         st = self.store
         hist = self.history(e, upto=batch)
         parent = next((p for p in ENTITIES if p.name == e.parent), None)
-        if not st.has_batch("curated", e.curated_table, batch):
+        if replace or not st.has_batch("curated", e.curated_table, batch):
             parent_ids = None
             if parent:
                 parent_ids = self.curated_table(parent, upto=batch).select(parent.key).where(F.col(parent.key).isNotNull())
             current = self.curated_table(e, before=batch)
             st.write("curated", e.curated_table, batch, upsert(current, nightly_winners(hist, e, parent_ids), e.key))
-        if e in AUDITED and not st.has_batch("audit", e.curated_table, batch):
+        if e in AUDITED and (replace or not st.has_batch("audit", e.curated_table, batch)):
             parent_cur = self.curated_table(parent, upto=batch) if parent else None
             findings = audit_slice(e, hist, curated_parent=parent_cur, policy_history=self.history(POLICIES, upto=batch))
             st.write("audit", e.curated_table, batch, findings)
@@ -116,6 +117,7 @@ class NightlyJob:
         stop_after: str | None = None,
         check_integrity: bool = False,
         entities: list[str] | None = None,
+        replace: bool = False,
     ) -> str:
         """Apply one night's raw rows; returns the night's batch id.
 
@@ -124,7 +126,9 @@ class NightlyJob:
         always curated before their children. ``entities`` limits the run to those
         entities (parents must be included) and skips the marts. ``stop_after`` (like
         ``"collect:policies"``) raises :class:`RunInterrupted` after that step, running
-        the steps one by one so the stop point is exact.
+        the steps one by one so the stop point is exact. With ``replace`` every step runs
+        again although its batch is committed, for a night whose files were corrected;
+        nights after it build on it and have to be run again too.
         """
         st = self.store
         batch = batch_of(night)
@@ -132,24 +136,24 @@ class NightlyJob:
         todo = [e for e in ENTITIES if entities is None or e.name in entities]
         step = one_by_one if stop_after else together
 
-        step([lambda e=e: self._write_raw(e, batch, raw[e.name]) for e in todo])
+        step([lambda e=e: self._write_raw(e, batch, raw[e.name], replace) for e in todo])
 
         if stop_after:
             for e in todo:
-                self._collect(e, batch, stamps[e.name])
+                self._collect(e, batch, stamps[e.name], replace)
                 if stop_after == f"collect:{e.name}":
                     raise RunInterrupted(f"stopped after collecting {e.name}")
         else:
-            step([lambda e=e: self._collect(e, batch, stamps[e.name]) for e in todo])
+            step([lambda e=e: self._collect(e, batch, stamps[e.name], replace) for e in todo])
 
         for level in levels(todo):
             if stop_after:
                 for e in level:
-                    self._curate(e, batch)
+                    self._curate(e, batch, replace)
                     if stop_after == f"curate:{e.name}":
                         raise RunInterrupted(f"stopped after curating {e.name}")
             else:
-                step([lambda e=e: self._curate(e, batch) for e in level])
+                step([lambda e=e: self._curate(e, batch, replace) for e in level])
 
         if entities is not None:
             return batch
@@ -160,7 +164,7 @@ class NightlyJob:
             [
                 lambda name=name, build=build: st.write("marts", name, batch, build(cur, as_of))
                 for name, build in MART_BUILDERS.items()
-                if not st.has_batch("marts", name, batch)
+                if replace or not st.has_batch("marts", name, batch)
             ]
         )
         st.mark(batch, "done")

@@ -68,21 +68,25 @@ class StreamingHistory:
     def _pending(self) -> DataFrame:
         return self.store.read_all("stream", f"pending_{self.entity.name}", self.pending_schema)
 
-    def finish_nights(self, include_last: bool) -> None:
-        """Append the versions of every complete night not yet in history, oldest first."""
+    def finish_nights(self, include_last: bool, since: dt.datetime | None = None) -> None:
+        """Append the versions of every complete night not yet in history, oldest first.
+
+        Rows may still arrive for a night that an earlier run closed. Finished nights from
+        ``since`` on are therefore worked out again, from all their rows.
+        """
         finished = self.store.batches("history", self.entity.history_table)
         done = set(finished)
         pending = self._pending()
         if finished:
-            # nights arrive in order, so rows of finished nights never need reading again
             last = dt.datetime.strptime(finished[-1], "%Y%m%d%H%M%S")
-            pending = pending.where(F.col("snapshot_at") > as_ntz(last))
+            unfinished = F.col("snapshot_at") > as_ntz(last)
+            pending = pending.where(unfinished if since is None else unfinished | (F.col("snapshot_at") >= as_ntz(since)))
         # one row per night, so this list is bounded by the number of nights
         nights = sorted(r["snapshot_at"] for r in pending.select("snapshot_at").distinct().collect())
         open_night = nights[-1] if nights and not include_last else None
         for night in nights:
             tok = _night_token(night)
-            if tok in done or night == open_night:
+            if night == open_night and tok not in done:
                 continue
             rows = pending.where(F.col("snapshot_at") == as_ntz(night))
             fresh = new_versions(self._history(before=tok), rows, self.entity, night)
@@ -96,7 +100,7 @@ class StreamingHistory:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.store.write("stream", f"pending_{e.name}", _token(batch_id), batch)
-            self.finish_nights(include_last=False)
+            self.finish_nights(include_last=False, since=batch.agg(F.min("snapshot_at")).first()[0])
 
         run_until_caught_up(rows, f"{self.root}/_checkpoints/{e.name}", handle, mode="append")
         self.finish_nights(include_last=True)
@@ -241,7 +245,8 @@ def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
     Each trigger stages its rows; every night that all three feeds have moved past runs
     the nightly job for customers, policies and claims, so a claim waits in history
-    until its policy is curated and is admitted on that night.
+    until its policy is curated and is admitted on that night. When rows arrive for a
+    night that an earlier run closed, that night and those after it are run again.
     """
     store = Store(spark, root)
     job = NightlyJob(spark, Store(spark, f"{root}/state"))
@@ -253,13 +258,13 @@ def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
     src = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
     schema = "entity string, snapshot_at timestamp_ntz, row string"
 
-    def finish(include_last: bool) -> None:
+    def finish(include_last: bool, since: dt.date | None = None) -> None:
         pending = store.read_all("stream", "pending", schema)
         finished = store.marks("stream_nights")
         if finished:
-            # nights arrive in order, so rows of finished nights never need reading again
             last = dt.datetime.strptime(finished[-1], "%Y%m%d").date()
-            pending = pending.where(F.to_date("snapshot_at") > F.lit(last))
+            unfinished = F.to_date("snapshot_at") > F.lit(last)
+            pending = pending.where(unfinished if since is None else unfinished | (F.to_date("snapshot_at") >= F.lit(since)))
         # one row per entity and night: bounded by the number of nights
         seen = pending.groupBy("entity").agg(F.max(F.to_date("snapshot_at")).alias("m")).collect()
         nights = sorted({r["n"] for r in pending.select(F.to_date("snapshot_at").alias("n")).distinct().collect()})
@@ -267,9 +272,8 @@ def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
             return
         ready = min(r["m"] for r in seen) if len(seen) == len(CLAIM_CHAIN) else None
         for night in nights:
-            if store.marked("stream_nights", f"{night:%Y%m%d}"):
-                continue
-            if not include_last and (ready is None or night >= ready):
+            closed = f"{night:%Y%m%d}" in finished
+            if not closed and not include_last and (ready is None or night >= ready):
                 break
             tonight = pending.where(F.to_date("snapshot_at") == F.lit(night))
             raw, stamps = {}, {}
@@ -278,12 +282,12 @@ def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
                 raw[e.name] = part.select(F.from_json("row", e.raw_schema()).alias("r")).select("r.*")
                 ts = part.agg(F.max("snapshot_at")).first()[0]
                 stamps[e.name] = ts or dt.datetime.combine(night, dt.time(1, 0))
-            job.run(raw, night, stamps, night, entities=[e.name for e in CLAIM_CHAIN])
+            job.run(raw, night, stamps, night, entities=[e.name for e in CLAIM_CHAIN], replace=True)
             store.mark("stream_nights", f"{night:%Y%m%d}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write("stream", "pending", _token(batch_id), batch)
-        finish(include_last=False)
+        finish(include_last=False, since=batch.agg(F.min(F.to_date("snapshot_at"))).first()[0])
 
     run_until_caught_up(src, f"{root}/_checkpoints/claims", handle, mode="append")
     finish(include_last=True)

@@ -1,6 +1,7 @@
 """Streaming jobs fed a night at a time in several files equal the batch results."""
 
 import os
+import shutil
 import tempfile
 import time
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ import pytest
 from perilstack.plans.backfill import SnapshotState
 from perilstack.queries import streams
 from perilstack.schemas import CLAIMS, PAYMENTS
+from perilstack.streaming import jobs
 
 
 def split_feed(src_file, out_dir, id_col, parts=2):
@@ -59,6 +61,28 @@ def test_stream_curated_claims_equals_batch(spark, feed, small_dir):
     assert got == want
 
 
+def test_restarted_streams_take_the_rest_of_a_closed_night(spark, feed, small_dir):
+    part, history_root, claims_root = (tempfile.mkdtemp(prefix="restart-") for _ in range(3))
+    last_half = {}
+    for table in os.listdir(feed):
+        os.mkdir(f"{part}/{table}")
+        *early, last_half[table] = sorted(os.listdir(f"{feed}/{table}"))
+        for name in early:
+            shutil.copy2(f"{feed}/{table}/{name}", f"{part}/{table}/{name}")
+
+    def run():
+        history = jobs.StreamingHistory(spark, history_root, PAYMENTS).run(part)
+        return bag(history, PAYMENTS.history_schema().names), bag(jobs.curated_claims(spark, part, claims_root), CLAIMS.curated_schema().names)
+
+    state = SnapshotState(spark, small_dir)
+    want = bag(state.histories["payments"], PAYMENTS.history_schema().names), bag(state.curated["claims"], CLAIMS.curated_schema().names)
+    before = run()
+    assert before[0] != want[0] and before[1] != want[1]
+    for table, name in last_half.items():
+        shutil.copy2(f"{feed}/{table}/{name}", f"{part}/{table}/{name}")
+    assert run() == want
+
+
 def test_stream_monthly_totals(spark, feed, small_dir):
     rows = [r.asDict() for r in spark.read.parquet(f"{small_dir}/payment_snapshots.parquet").collect()]
     # brute force: per id and night the max of (policy_id, date, amount) with None smallest
