@@ -23,7 +23,7 @@ from perilstack.llm.staging import by_tile, gathered, stage, tiles, whole_tiles
 
 TABLES = 8
 TILE_ROWS = 1024
-HASHED = "vec_id long, vector_hash string, unit binary, buckets array<long>"
+HASHED = "vec_id long, vector_hash string, vector binary, buckets array<long>"
 
 
 def rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -58,29 +58,30 @@ def polytope_buckets(units: np.ndarray, salt: int) -> np.ndarray:
     return np.column_stack(found).view(np.int64)
 
 
-def _hash(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in double precision."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _hash(batches: Iterator[pd.DataFrame], stored: type) -> Iterator[pd.DataFrame]:
     for batch in batches:
         usable: dict[tuple, list] = {}
         rows = {i: (key, None, None, None) for i, key in enumerate(batch["vec_id"])}
         for i, (label, values) in enumerate(zip(batch["label"], batch["embedding"])):
             if label is None or values is None:
                 continue
-            vector = np.array(values, dtype=np.float64)  # a null component becomes NaN
-            scale = np.abs(vector).max(initial=0.0)
-            if np.isfinite(vector).all() and scale > 0:
-                vector /= scale
-                usable.setdefault((label, len(vector)), []).append((i, vector / np.linalg.norm(vector)))
+            vector = np.array(values, dtype=stored)  # a null component becomes NaN
+            if np.isfinite(vector).all() and vector.any():
+                usable.setdefault((label, len(vector)), []).append((i, vector))
         for (label, size), found in usable.items():
-            units = np.array([unit for _, unit in found])
             salt = xxhash.xxh3_64_intdigest(f"{size} {label}")
-            for (i, unit), buckets in zip(found, polytope_buckets(units, salt)):
-                raw = unit.tobytes()
+            units = _units(np.array([vector for _, vector in found]))
+            for (i, vector), buckets in zip(found, polytope_buckets(units, salt)):
+                raw = vector.tobytes()
                 rows[i] = (rows[i][0], xxhash.xxh3_128_hexdigest(raw, salt), raw, np.unique(buckets))
-        yield pd.DataFrame(rows.values(), columns=["vec_id", "vector_hash", "unit", "buckets"])
-
-
-def _units(tile: dict[str, np.ndarray]) -> np.ndarray:
-    return np.frombuffer(b"".join(tile["unit"]), dtype=np.float64).reshape(len(tile["unit"]), -1)
+        yield pd.DataFrame(rows.values(), columns=["vec_id", "vector_hash", "vector", "buckets"])
 
 
 def near_duplicate_vectors(
@@ -94,9 +95,16 @@ def near_duplicate_vectors(
     or non-finite components, link with nothing. Only vectors of equal length are compared.
     """
 
+    # Single-precision input travels as it is, at half the size; cosines are in double precision.
+    single = vectors.schema[embedding].dataType.simpleString() == "array<float>"
+    stored = np.float32 if single else np.float64
+
+    def units_of(tile: dict[str, np.ndarray]) -> np.ndarray:
+        return _units(np.frombuffer(b"".join(tile["vector"]), dtype=stored).reshape(len(tile["vector"]), -1))
+
     def links_between(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_tiles(batches):
-            ids, units = tile["vec_id"], _units(tile)
+            ids, units = tile["vec_id"], units_of(tile)
             links = join_parts(lambda i: units @ units[i] >= cosine, len(ids))
             if links:
                 a, b = np.array(links).T
@@ -104,7 +112,7 @@ def near_duplicate_vectors(
 
     def count_links(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_tiles(batches):
-            units, copies = _units(tile), tile["copies"]
+            units, copies = units_of(tile), tile["copies"]
             linked = units @ units.T >= cosine
             if tile["across"][0]:
                 blocks = tile["block"]
@@ -114,24 +122,24 @@ def near_duplicate_vectors(
             yield tile["vec_id"], linked @ copies
 
     rows = vectors.select(
-        F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"),
+        F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<float>" if single else "array<double>").alias("embedding"),
         F.col(label).cast("string").alias("label"),
     )
-    hashed = stage(rows.mapInPandas(_hash, HASHED), "hashed")
+    hashed = stage(rows.mapInPandas(lambda batches: _hash(batches, stored), HASHED), "hashed")
     classes = stage(
         hashed.where("vector_hash is not null").groupBy("vector_hash")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vector-classes",
     )
     firsts = hashed.join(classes, (hashed.vector_hash == classes.vector_hash) & (hashed.vec_id == classes.first_id)).select(
-        "vec_id", "unit", "buckets", "copies"
+        "vec_id", "vector", "buckets", "copies"
     )
     dealt = tiles(firsts.select("vec_id", F.explode("buckets").alias("bucket")), "bucket", "vec_id", TILE_ROWS)
-    met = by_tile(dealt.select("tile", "vec_id").join(firsts.select("vec_id", "unit"), "vec_id"))
+    met = by_tile(dealt.select("tile", "vec_id").join(firsts.select("vec_id", "vector"), "vec_id"))
     parts = connected_components(met.mapInPandas(lambda batches: gathered(links_between(batches), ("a", "b")), "a long, b long")).toDF("vec_id", "component")
     parts = stage(parts, "vector-parts")
 
     dealt = tiles(parts, "component", "vec_id", TILE_ROWS).select("tile", "vec_id", "block", "across")
-    compared = by_tile(dealt.join(firsts.select("vec_id", "unit", "copies"), "vec_id"))
+    compared = by_tile(dealt.join(firsts.select("vec_id", "vector", "copies"), "vec_id"))
     counted = compared.mapInPandas(
         lambda batches: gathered(count_links(batches), ("vec_id", "links")), "vec_id long, links long"
     ).groupBy("vec_id").agg(F.sum("links").alias("links"))

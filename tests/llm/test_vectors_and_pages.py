@@ -4,18 +4,20 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from perilstack.llm import embedding_dedup, web_archive
 
 
-def test_vector_links_match_brute_force(spark):
+@pytest.mark.parametrize("number", ["double", "float"])
+def test_vector_links_match_brute_force(spark, number):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 20))
     rows = [(i, (centres[i % 6] + rng.normal(size=20) * 0.15).tolist(), i % 2) for i in range(120)]
     rows += [(200, rows[0][1], 0), (201, rows[0][1], 1), (202, rows[0][1], None), (203, None, 0), (204, [0.0] * 20, 0)]
     rows += [(205, [None, *rows[0][1][1:]], 0), (206, [float("nan"), *rows[0][1][1:]], 0), (207, [], 0), (208, rows[0][1][:8], 0)]
     found = {r["vec_id"]: r for r in embedding_dedup.near_duplicate_vectors(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+        spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>, label int")).collect()}
     usable = [(i, np.array(v), k) for i, v, k in rows if k is not None and i not in (203, 204, 205, 206, 207)]
     links = {i: {j for j, w, m in usable if i != j and k == m and len(v) == len(w)
                  and v @ w / np.linalg.norm(v) / np.linalg.norm(w) >= 0.93} for i, v, k in usable}
