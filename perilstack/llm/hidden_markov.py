@@ -26,12 +26,17 @@ END = np.array([0x5851F42D4C957F2D], dtype=np.uint64)  # the token after a text'
 BLOCK_TOKENS = 3_000_000
 WINDOW = 64  # tokens that one training sequence has at most
 
-CODED = "block long, doc_id long, held_out boolean, codes binary, groups binary, words binary, counts binary"
-LISTED = "block long, code int, word long, n long"
+CODED = "block long, doc_id long, held_out boolean, codes binary, words binary, counts binary"
+LISTED = "block long, place int, word long, n long"
 
 
 def groups_of(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - GROUP_BITS)).astype(np.uint16)
+    return (words >> np.uint64(64 - GROUP_BITS)).astype(np.int32)
+
+
+def places_in_group(groups: np.ndarray) -> np.ndarray:
+    """How many earlier entries of a sorted list have the same group."""
+    return (np.arange(len(groups)) - np.searchsorted(groups, groups)).astype(np.int32)
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
@@ -44,25 +49,26 @@ def unpack_codes(packed: bytes) -> np.ndarray:
 
 
 def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text as numbers in its block's list of words, then one row with that list."""
+    """Each text as codes, then one row with its block's sorted list of words.
+
+    A code is a word's group and, in the bits above, its place in that group in the block's list.
+    """
     hasher = WordHasher()
     block, held = TaskContext.get().partitionId() << 32, []
 
     def close() -> pd.DataFrame:
         sizes = np.array([len(x[2]) for x in held])
-        words, codes, uses = np.unique(np.concatenate([x[2] for x in held]), return_inverse=True, return_counts=True)
-        order = np.argsort(-uses, kind="stable")  # frequent words get small numbers
-        place = np.empty(len(order), dtype=np.int32)
-        place[order] = np.arange(len(order), dtype=np.int32)
-        words, codes = words[order], place[codes]
+        words, at = np.unique(np.concatenate([x[2] for x in held]), return_inverse=True)
         learned = np.repeat([not x[1] for x in held], sizes)
-        counts = np.bincount(codes[learned], minlength=len(words))
+        counts = np.bincount(at[learned], minlength=len(words))
+        groups = groups_of(words)
+        codes = (places_in_group(groups) << GROUP_BITS | groups)[at]
         rows = [
-            (block, doc_id, out, pack_codes(code), groups_of(own).tobytes(), None, None)
-            for (doc_id, out, own), code in zip(held, np.split(codes, np.cumsum(sizes)[:-1]))
+            (block, doc_id, out, pack_codes(code), None, None)
+            for (doc_id, out, _), code in zip(held, np.split(codes, np.cumsum(sizes)[:-1]))
         ]
-        rows.append((block, None, None, None, None, words.tobytes(), counts.astype(np.int64).tobytes()))
-        return pd.DataFrame(rows, columns=["block", "doc_id", "held_out", "codes", "groups", "words", "counts"]).astype({"doc_id": "Int64"})
+        rows.append((block, None, None, None, words.tobytes(), counts.astype(np.int64).tobytes()))
+        return pd.DataFrame(rows, columns=["block", "doc_id", "held_out", "codes", "words", "counts"]).astype({"doc_id": "Int64"})
 
     tokens = 0
     for batch in batches:
@@ -80,8 +86,11 @@ def _code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for block, words, counts in zip(batch["block"], batch["words"], batch["counts"]):
-            word = np.frombuffer(words, dtype=np.int64)
-            yield pd.DataFrame({"block": block, "code": np.arange(len(word), dtype=np.int32), "word": word, "n": np.frombuffer(counts, dtype=np.int64)})
+            word = np.frombuffer(words, dtype=np.uint64)
+            yield pd.DataFrame({
+                "block": block, "place": places_in_group(groups_of(word)), "word": word.view(np.int64),
+                "n": np.frombuffer(counts, dtype=np.int64),
+            })
 
 
 @dataclass
@@ -171,8 +180,9 @@ def expected_counts(sequences: list[np.ndarray], p: Parameters) -> tuple[np.ndar
     return first, moves, emits
 
 
-def windows(groups: bytes) -> list[np.ndarray]:
-    whole = np.frombuffer(groups, dtype=np.uint16)
+def windows(codes: bytes) -> list[np.ndarray]:
+    """The word groups of a coded text, cut into training sequences."""
+    whole = unpack_codes(codes) & GROUPS - 1
     return [whole[at : at + WINDOW] for at in range(0, len(whole), WINDOW)]
 
 
@@ -184,7 +194,7 @@ def _baum_welch_step(coded: DataFrame, p: Parameters, shares: np.ndarray) -> Par
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((GROUPS, states))
         for batch in batches:
-            sequences = [w for groups in batch["groups"] for w in windows(groups)]
+            sequences = [w for codes in batch["codes"] for w in windows(codes)]
             for total, more in zip((first, moves, emits), expected_counts(sequences, p)):
                 total += more
         everything = np.vstack((emits, moves, first))
@@ -192,7 +202,7 @@ def _baum_welch_step(coded: DataFrame, p: Parameters, shares: np.ndarray) -> Par
         yield pd.DataFrame(everything[used], columns=names).assign(place=used)
 
     summed = (
-        coded.select("groups").mapInPandas(run, ", ".join(f"{n} double" for n in names) + ", place long")
+        coded.select("codes").mapInPandas(run, ", ".join(f"{n} double" for n in names) + ", place long")
         .groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).toPandas()  # one row per group and state
     )
     table = np.zeros((GROUPS + states + 1, states))
@@ -231,10 +241,10 @@ def score_documents(
     total, distinct = int(in_group.sum()), int(kinds.sum())
     shares = (in_group + 0.01) / (in_group + 0.01).sum()
 
-    learned = texts.where("not held_out").select("doc_id", "groups")
+    learned = texts.where("not held_out").select("doc_id", "codes")
     p = Parameters.start(states, shares)
-    sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_fit).toPandas()["groups"]
-    short = [w for groups in sample for w in windows(groups)[:32]]
+    sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_fit).toPandas()["codes"]
+    short = [w for codes in sample for w in windows(codes)[:32]]
     if short:
         for _ in range(12):
             p = Parameters.from_counts(*expected_counts(short, p), shares)
@@ -242,13 +252,13 @@ def score_documents(
             p = _baum_welch_step(learned, p, shares)
 
     def score(own: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        n, word = np.zeros(len(words)), np.zeros(len(words), dtype=np.uint64)
-        n[words["code"]] = words["n"]
-        word[words["code"]] = words["word"].to_numpy().view(np.uint64)
-        group = groups_of(word)
+        code = words["code"].to_numpy()
+        order = np.lexsort((code >> GROUP_BITS, code & GROUPS - 1))  # as in the block's list
+        group, n = code[order] & GROUPS - 1, words["n"].to_numpy()[order]
+        starts = np.searchsorted(group, np.arange(GROUPS))
         base = np.log10((n + 1) / (total + distinct + 1))
         inside = np.log10((n + 1) / (in_group[group] + kinds[group] + 1))
-        codes = [unpack_codes(c) for c in own["codes"]]
+        codes = [starts[c & GROUPS - 1] + (c >> GROUP_BITS) for c in map(unpack_codes, own["codes"])]
         return pd.DataFrame({
             "doc_id": own["doc_id"], "held_out": own["held_out"].astype(bool), "n_tokens": [len(c) for c in codes],
             "n_known": [int((n[c] > 0).sum()) for c in codes], "train_tokens": total,
@@ -256,7 +266,8 @@ def score_documents(
             "score": log10_likelihoods([group[c] for c in codes], p) + [inside[c].sum() for c in codes],
         })
 
-    counts = listed.select("block", "code", "word").join(vocabulary, "word")
+    code = F.shiftleft("place", GROUP_BITS).bitwiseOR(group.cast("int"))
+    counts = listed.select("block", "place", "word").join(vocabulary, "word").select("block", code.alias("code"), "n")
     return texts.select("block", "doc_id", "held_out", "codes").groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
