@@ -186,6 +186,12 @@ def windows(codes: bytes) -> list[np.ndarray]:
     return [whole[at : at + WINDOW] for at in range(0, len(whole), WINDOW)]
 
 
+def _openings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first windows of each text, so that what goes to the driver is bounded."""
+    for batch in batches:
+        yield pd.DataFrame({"codes": [pack_codes(unpack_codes(codes)[: 32 * WINDOW]) for codes in batch["codes"]]})
+
+
 def _baum_welch_step(coded: DataFrame, p: Parameters, shares: np.ndarray) -> Parameters:
     """One round over all training texts: counts of each task are summed by Spark."""
     states = len(p.first)
@@ -216,8 +222,8 @@ def score_documents(
 ) -> DataFrame:
     """Train on all texts where the boolean column ``held_out`` is false; score every text.
 
-    ``first_fit`` training texts, chosen by a hash of their id, give the states a start; then
-    ``rounds`` Baum-Welch rounds run over all training texts. Returns ``doc_id, held_out,
+    The openings of about ``first_fit`` training texts, drawn by a hash of their id, give the
+    states a start; then ``rounds`` Baum-Welch rounds run over all training texts, whole. Returns ``doc_id, held_out,
     n_tokens, n_known`` (tokens seen in training), ``train_tokens, base_score`` (log10
     likelihood by add-one word counts alone) and ``score`` (log10 likelihood by the model),
     one row per input row. A null or empty text is a single end token. Without training texts
@@ -241,10 +247,12 @@ def score_documents(
     total, distinct = int(in_group.sum()), int(kinds.sum())
     shares = (in_group + 0.01) / (in_group + 0.01).sum()
 
-    learned = texts.where("not held_out").select("doc_id", "codes")
+    learned = texts.where("not held_out").select("doc_id", "block", "codes")
     p = Parameters.start(states, shares)
-    sample = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_fit).toPandas()["codes"]
-    short = [w for codes in sample for w in windows(codes)[:32]]
+    share = first_fit / max(1, learned.count())
+    drawn = F.pmod(F.xxhash64("doc_id", "block"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
+    openings = learned.where(drawn).select("codes").mapInPandas(_openings, "codes binary").toPandas()["codes"]
+    short = [w for codes in openings for w in windows(codes)]
     if short:
         for _ in range(12):
             p = Parameters.from_counts(*expected_counts(short, p), shares)
