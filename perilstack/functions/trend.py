@@ -11,6 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_trend_lines(series: DataFrame, keys: list[str], order: str, targets: list[str]) -> DataFrame:
+    """Add ``<target>_fit``, the fitted value of each period, to every row of the series."""
+    fits = linear_trends(series, keys, order, {name: F.col(name) for name in targets})
+    fits = fits.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in fits.columns if c not in (*keys, "points")])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    x = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
+    return series.withColumn("_x", x).join(fits, same).select(
+        *series.columns, *[(F.col(f"{n}_slope") * F.col("_x") + F.col(f"{n}_intercept")).alias(f"{n}_fit") for n in targets]
+    )
+
+
 def linear_trends(series: DataFrame, keys: list[str], order: str, targets: dict[str, Column]) -> DataFrame:
     """Per series (``keys``, nulls one series each): points, and slope and intercept per target."""
     w = Window.partitionBy(*keys).orderBy(order)

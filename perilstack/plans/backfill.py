@@ -160,14 +160,15 @@ class SnapshotState:
     def night_list(self) -> list:
         """The run nights as Python dates, oldest first: every night a snapshot table has rows."""
         nights = None
-        for e in ENTITIES:
+        stored = {table for table, files in _fingerprint(self.spark, self.folder, [e.snapshot_table for e in ENTITIES]) if files}
+        for e in (e for e in ENTITIES if e.snapshot_table in stored):
             df = read_table(self.spark, self.folder, e.snapshot_table)
             if self.upto is not None:
                 df = df.where(F.to_date("snapshot_at") <= F.lit(self.upto).cast("date"))
             n = df.select(F.to_date("snapshot_at").alias("night")).distinct()
             nights = n if nights is None else nights.unionByName(n)
         # one small row per night, so collecting it is bounded by the number of nights
-        return sorted({r["night"] for r in nights.distinct().collect()})
+        return sorted({r["night"] for r in nights.distinct().collect()}) if stored else []
 
     @cached_property
     def run_nights(self) -> DataFrame:
@@ -179,6 +180,10 @@ class SnapshotState:
         last = self.night_list[-1] if self.night_list else None
         return F.lit(last).cast("date")
 
+    def curated_alone(self, name: str) -> DataFrame:
+        """One curated table; only that entity and its parents are staged."""
+        return self._curate(name)[0]
+
     @cached_property
     def curated(self) -> Curated:
         """All curated tables; the first request stages every entity, siblings side by side."""

@@ -7,11 +7,13 @@ per-partition top-k followed by a merge of k rows per partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import loss_ratio, money_sum
-from ..functions.trend import linear_trends
+from ..functions.trend import linear_trends, with_trend_lines
 from ..schemas import MONEY
 
 BREAK_EVEN = 1
@@ -179,3 +181,23 @@ def linear_trend_best_worst_segments(trend: DataFrame) -> DataFrame:
     return linear_trends(
         trend, ["policy_type", "state"], "yearmonth", {"claims": F.col("t_claims"), "payments": F.col("t_payments")}
     )
+
+
+def segment_trend_lines(m3: DataFrame, k: int = 5) -> DataFrame:
+    """Monthly claims and payments with their fitted lines, for all four kinds of segment."""
+    by_type = F.col("t_closed_claims") + F.col("t_open_claims") + F.col("t_pending_claims")
+    kinds = [
+        ("policy_type", ["policy_type"], trend_by_policy_type(m3), by_type),
+        ("state", ["state"], trend_by_state(m3), F.col("t_claims")),
+        ("industry", ["industry"], trend_by_industry(m3), F.col("t_claims")),
+        ("best_worst_segment", ["policy_type", "state"], best_worst_segment_trend(m3, k), F.col("t_claims")),
+    ]
+    parts = []
+    for dimension, keys, trend, claims in kinds:
+        names = [F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in ("policy_type", "state", "industry")]
+        series = trend.select(
+            F.lit(dimension).alias("dimension"), *names, "yearmonth",
+            claims.cast("decimal(18,2)").alias("claims"), F.col("t_payments").cast("decimal(18,2)").alias("payments"),
+        )
+        parts.append(with_trend_lines(series, keys, "yearmonth", ["claims", "payments"]))
+    return reduce(DataFrame.unionByName, parts)

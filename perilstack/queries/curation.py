@@ -46,7 +46,7 @@ def collect_endorsements(spark: SparkSession, folder: str) -> DataFrame:
 def _curated(spark: SparkSession, folder: str, name: str) -> DataFrame:
     e = BY_NAME[name]
     st = SnapshotState.of(spark, folder, [name])
-    return st.curated[name].select(*e.curated_schema().names)
+    return st.curated_alone(name).select(*e.curated_schema().names)
 
 
 def transform_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,4 +85,4 @@ def curated_customers_as_of(spark: SparkSession, folder: str, night=None) -> Dat
         nights = SnapshotState.of(spark, folder, ["customers"]).night_dates()
         night = nights[-2] if len(nights) > 1 else (nights[-1] if nights else None)
     st = SnapshotState.of(spark, folder, ["customers"], upto=night)
-    return st.curated["customers"].select(*BY_NAME["customers"].curated_schema().names)
+    return st.curated_alone("customers").select(*BY_NAME["customers"].curated_schema().names)

@@ -130,3 +130,8 @@ def linear_trend_by_industry(spark: SparkSession, folder: str) -> DataFrame:
 def linear_trend_best_worst_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Least-squares trend of monthly claims and payments per best or worst pair."""
     return reports.linear_trend_best_worst_segments(reports.best_worst_segment_trend(_m3(spark, folder), k))
+
+
+def segment_trend_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly claims and payments of every segment with their fitted lines, ready to chart."""
+    return reports.segment_trend_lines(_m3(spark, folder))

@@ -59,9 +59,36 @@ def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The objects of JSON files that hold one array each, in any layout, shaped like the landing table."""
-    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    objects = files.select("file_name", F.posexplode(F.from_json("value", "array<string>")).alias("place", "line"))
-    return objects.select("file_name", (F.col("place") + 1).cast("bigint").alias("line_no"), "line")
+    return split_arrays(spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value"))
+
+
+def split_arrays(files: DataFrame) -> DataFrame:
+    """The objects of each file's JSON array; ``value`` is the file's whole text.
+
+    Elements that are no objects are left out, and so are files that are not one valid array.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. With a 0 behind it, text that follows the array is noticed.
+    parsed = F.call_function("try_parse_json", F.concat(F.lit("["), "value", F.lit(",0]")))
+    pair = files.select("file_name", "value", F.call_function("try_variant_get", parsed, F.lit("$"), F.lit("array<variant>")).alias("pair"))
+    elements = pair.where(F.size("pair") == 2).select(
+        "file_name", F.from_json("value", "array<string>").alias("line"),
+        F.call_function("try_variant_get", F.col("pair")[0], F.lit("$"), F.lit("array<variant>")).alias("parsed"),
+    )
+    objects = elements.select("file_name", F.posexplode(F.arrays_zip("line", "parsed")).alias("place", "element"))
+    return objects.where(F.call_function("schema_of_variant", F.col("element.parsed")).startswith("OBJECT")).select(
+        "file_name", (F.col("place") + 1).cast("bigint").alias("line_no"), F.col("element.line").alias("line")
+    )
+
+
+def read_delivered_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """The objects of the delivered endorsement files, whose lines are stored one per row.
+
+    The source splits a night into files of a few thousand objects, so a file's text fits one row.
+    """
+    lines = read_table(spark, folder, "delivered_files").where(F.col("file_name").endswith("/endorsements.json"))
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return split_arrays(lines.groupBy("file_name").agg(F.array_join(ordered["line"], "\n").alias("value")))
 
 
 def read_files(spark: SparkSession, paths: list[str], entity: Entity) -> DataFrame:

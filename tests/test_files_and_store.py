@@ -93,3 +93,33 @@ def test_nightly_run_checks_integrity_and_reads_marts_back(spark, small_dir):
     sizes = {r["table_name"]: r["rows"] for r in job.table_sizes().collect()}
     assert sizes["raw_customers"] == load_entity(lines, ENTITIES[0]).count()
     assert job.mart("loss_ratio_by_policy_type").count() == sizes["loss_ratio_by_policy_type"] > 0
+
+
+def test_endorsement_arrays_load_in_any_layout(spark):
+    from perilstack.sources.landing import load_entity
+    from perilstack.sources.snapshots import split_arrays
+    from perilstack.schemas import BY_NAME
+
+    # Made-up files, some of them broken on purpose.
+    files = {
+        "a/endorsements.json": '[{"endorsement_id":1,"note":"x","note":"y"},{"endorsement_id":100.0},7,"{}",{"endorsement_id":2}]',
+        "b/endorsements.json": '[\n{\n"endorsement_id": "3",\n"agent": {"id": 1, "id": 2}\n},\n{"endorsement_id":4,"endorsement_id":5}\n]\n',
+        "c/endorsements.json": '[{"endorsement_id":6}',
+        "d/endorsements.json": '[{"endorsement_id":7}] [{"endorsement_id":8}]',
+        "e/endorsements.json": "[]",
+        "f/endorsements.json": '{"endorsement_id":9}',
+    }
+    objects = split_arrays(spark.createDataFrame(list(files.items()), "file_name string, value string"))
+    got = load_entity(objects, BY_NAME["endorsements"])
+    assert sorted(r["endorsement_id"] for r in got.collect()) == [1, 2, 3, 5]
+
+
+def test_customers_are_curated_from_their_snapshots_alone(spark, small_dir):
+    from perilstack.queries import curation
+
+    alone = tempfile.mkdtemp(prefix="customers-")
+    spark.read.parquet(f"{small_dir}/customer_snapshots.parquet").write.parquet(f"{alone}/customer_snapshots.parquet")
+    want = curation.transform_customers(spark, small_dir)
+    got = curation.transform_customers(spark, alone)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0

@@ -108,3 +108,19 @@ def test_claimants_and_frequent_policies(spark, odd_dir):
     heavy = {r["policy_id"]: r["claims"] for r in approx.approx_frequent_claim_policies(spark, odd_dir).collect()}
     assert {p for p, c in claims_n.items() if c >= 0.001 * total} <= set(heavy)
     assert all(claims_n[p] >= 0.0009 * total and abs(c - claims_n[p]) <= 0.0001 * total for p, c in heavy.items())
+
+
+def test_trend_lines_lie_on_the_least_squares_fit(m3):
+    series = defaultdict(list)
+    for r in reports.segment_trend_lines(m3).collect():
+        series[r["dimension"], r["policy_type"], r["state"], r["industry"]].append(r)
+    assert {key[0] for key in series} == {"policy_type", "state", "industry", "best_worst_segment"}
+    for months in series.values():
+        months.sort(key=lambda r: r["yearmonth"])
+        for name in ("claims", "payments"):
+            ys = np.array([float(r[name]) for r in months])
+            if len(ys) < 2:
+                assert months[0][f"{name}_fit"] is None
+                continue
+            slope, intercept = np.polyfit(np.arange(len(ys), dtype=float), ys, 1)
+            assert np.allclose([r[f"{name}_fit"] for r in months], slope * np.arange(len(ys)) + intercept, atol=1e-4)
