@@ -1,10 +1,11 @@
 """Find licence notices in documents: exact phrases and an exact set-similarity join.
 
-Each line of a text is a block, compared as a set of words with known notices. A line matches a
-notice if it holds at least ``share`` of the notice's words. Words are ordered by how rare they
-are in the corpus. A match must hold one of a notice's rarest words (prefix filter), have enough
-words (length filter), and have enough left after the first shared word (positional filter); the
-few lines that pass are compared in full.
+Notices wrap over lines in many layouts, so a text is compared as one run of words. A passage
+matches a notice if it holds at least ``share`` of the notice's words; it may have ``SPARE`` words
+more than the notice, such as comment marks, names and years. Words are ordered by how rare they
+are in the corpus. A match must hold one of a notice's rarest words (prefix filter), so only the
+surroundings of those words are looked at. If they hold enough of the notice's words, every
+passage in them is compared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ NOTICES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
 }
+SPARE = 20  # words that a passage may have besides a notice's own
 PLACES = "array<struct<at:long,label:string>>"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -49,36 +51,45 @@ def _places_of(phrase: str, label: str, spaced: Column) -> Column:
     return F.when(F.contains(spaced, F.lit(f" {phrase} ")), places).otherwise(F.array().cast(PLACES))
 
 
-def similar_lines(
+def similar_passages(
     docs: DataFrame, notices: dict[str, str], share: float, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Every line that holds ``share`` of a notice's words: ``doc_id, line, label, containment``."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n")).alias("line", "words"))
-    lines = lines.withColumn("words", _words(_spaced(F.col("words"))))
+    """Passages that hold ``share`` of a notice's words: ``doc_id, at, label, containment``.
+
+    ``at`` is the place of one of the notice's rarest words, counted in words from 0. A passage
+    with several of them comes up once for each.
+    """
+    texts = docs.select(F.col(doc_id).alias("doc_id"), _words(_spaced(F.col(text))).alias("words"))
     spark = docs.sparkSession
-    sets = [(label, set(spark.range(1).select(_words(_spaced(F.lit(n)))).first()[0])) for n, label in notices.items()]
-    known = sorted(set().union(*(words for _, words in sets)))
-    counted = lines.select(F.explode("words").alias("word")).where(F.col("word").isin(known)).groupBy("word").count()
+    whole = [(label, spark.range(1).select(_words(_spaced(F.lit(n)))).first()[0]) for n, label in notices.items()]
+    known = sorted(set().union(*(words for _, words in whole)))
+    counted = texts.select(F.explode("words").alias("word")).where(F.col("word").isin(known)).groupBy("word").count()
     counts = {word: n for word, n in counted.collect()}  # at most the notices' own words
-    rank = {word: i for i, word in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
 
     index = []
-    for label, words in sets:
-        ordered = sorted(words, key=rank.__getitem__)
+    for label, words in whole:
+        ordered = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
         need = math.ceil(share * len(ordered) - 1e-9)
-        index += [(word, at, need, ordered, label) for at, word in enumerate(ordered[: len(ordered) - need + 1])]
-    table = spark.createDataFrame(index, "word string, at int, need int, notice array<string>, label string")
-    rare = F.array(*(F.lit(w) for w in sorted({row[0] for row in index})))
-    by_rank = F.array(*(F.lit(w) for w in sorted(rank, key=rank.__getitem__)))
-
-    # Only lines with a rare word go on; their known words are put in the common order.
-    likely = lines.where(F.arrays_overlap("words", rare)).select("doc_id", "line", F.array_intersect(by_rank, "words").alias("words"))
-    met = likely.select("doc_id", "line", "words", F.posexplode("words").alias("place", "word")).join(F.broadcast(table), "word")
-    left = F.least(F.size("words") - F.col("place"), F.size("notice") - F.col("at"))
-    return (
-        met.where((F.size("words") >= F.col("need")) & (left >= F.col("need")))
-        .withColumn("shared", F.size(F.array_intersect("words", "notice"))).where("shared >= need")
-        .select("doc_id", "line", "label", (F.col("shared") / F.size("notice")).alias("containment")).distinct()
+        index += [(word, need, len(words) + SPARE, ordered, label) for word in ordered[: len(ordered) - need + 1]]
+    table = spark.createDataFrame(index, "word string, need int, width int, notice array<string>, label string")
+    rare, reach = sorted({row[0] for row in index}), max((row[2] for row in index), default=1) - 1
+
+    # Only texts with a rare word go on, and of those only what stands around such words.
+    likely = texts.where(F.arrays_overlap("words", F.array(*map(F.lit, rare))))
+    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
+    around = F.transform("places", lambda i: F.struct(
+        i.alias("at"), F.least(i, F.lit(reach)).alias("before"),
+        F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach + 1).alias("near"),
+    ))
+    met = likely.withColumn("places", places).select("doc_id", F.inline(around))
+    met = met.withColumn("word", F.element_at("near", F.col("before") + 1)).join(F.broadcast(table), "word")
+    first = F.greatest(F.col("before") - F.col("width") + 1, F.lit(0))
+    own = F.slice("near", first + 1, F.col("before") - first + F.col("width"))
+    met = met.withColumn("near", own).where(F.size(F.array_intersect("near", "notice")) >= F.col("need"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("width") + 1, F.lit(1)))
+    shared = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("near", i, F.col("width")), "notice"))))
+    return met.withColumn("shared", shared).where("shared >= need").select(
+        "doc_id", "at", "label", (F.col("shared") / F.size("notice")).alias("containment")
     )
 
 
@@ -99,7 +110,7 @@ def scan_licenses(
         "doc_id", (F.length("spaced") - F.length(F.replace("spaced", F.lit(" "), F.lit(""))) - 1).cast("long").alias("n_words"),
         places.alias("places"),
     )
-    similar = similar_lines(docs, notices, share, doc_id, text).groupBy(F.col("doc_id").alias("found_id")).agg(
+    similar = similar_passages(docs, notices, share, doc_id, text).groupBy(F.col("doc_id").alias("found_id")).agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("best")
     )  # a set of at most as many labels as there are notices
     own = F.array_distinct(F.col("places.label"))

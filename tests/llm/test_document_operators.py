@@ -106,6 +106,22 @@ def test_license_phrases_and_notices(docs):
     assert found[14]["labels"] == "" and found[14]["first_word"] is None
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    # Notices in their usual layout, in files made up for the test.
+    texts = {
+        "mit": "Copyright (c) 2020 A. Body\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n"
+               "# it under the terms of the GNU General Public License as published by\n",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n"
+               " * modification, are permitted provided that the following conditions\n",
+        "": "This program is free software.\n" + "You can play it under water. " * 12 + "\nThe GNU is a general name of public terms.",
+    }
+    rows = [(k + 10 * long, f"{STORY}\n" * 40 * long + t) for k, t in enumerate(texts.values()) for long in (0, 1)]
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k + 10 * long: label for k, label in enumerate(texts) for long in (0, 1)}
+
+
 def test_fingerprints_answer_to_edits(docs, spark):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_with_edits(docs).collect()}
     assert len(rows) == len(TEXTS)
