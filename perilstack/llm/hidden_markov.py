@@ -24,7 +24,7 @@ GROUP_BITS = 15
 GROUPS = 1 << GROUP_BITS
 END = np.array([0x5851F42D4C957F2D], dtype=np.uint64)  # the token after a text's last word
 BLOCK_TOKENS = 3_000_000
-WINDOW = 64  # tokens that one training sequence has at most
+PART_TOKENS = 2_000_000  # tokens that one task trains on at a time, unless one text is longer
 
 CODED = "block long, doc_id long, held_out boolean, codes binary, words binary, counts binary"
 LISTED = "block long, place int, word long, n long"
@@ -142,65 +142,82 @@ def log10_likelihoods(sequences: list[np.ndarray], p: Parameters) -> np.ndarray:
 
 
 def expected_counts(sequences: list[np.ndarray], p: Parameters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of first states, moves and emitted groups over short sequences."""
-    states = len(p.first)
-    first, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((GROUPS, states))
-    for at in range(0, len(sequences), 8192):
-        part = sorted(sequences[at : at + 8192], key=len, reverse=True)
-        sizes = np.array([len(s) for s in part])
-        steps = int(sizes[0])
-        seen = np.zeros((steps, len(part)), dtype=np.int64)
-        for i, s in enumerate(part):
-            seen[: len(s), i] = s
-        live = np.searchsorted(-sizes, -np.arange(steps), side="left")
-        ahead, scales, shown = [], [], []
-        now = np.tile(p.first, (len(part), 1))
-        for t, n in enumerate(live):
-            shown.append(p.emits[seen[t, :n]])
-            now = now[:n] * shown[t]
-            scales.append(now.sum(axis=1, keepdims=True))
-            now /= scales[t]
-            ahead.append(now)
-            now = now @ p.moves
-        back = np.ones((live[-1], states))
-        posterior = [None] * steps
-        for t in range(steps - 1, -1, -1):
-            posterior[t] = ahead[t] * back
-            if t:
-                n = live[t]
-                weighted = shown[t] * back / scales[t]
-                moves += p.moves * (ahead[t - 1][:n].T @ weighted)
-                back = np.ones((live[t - 1], states))
-                back[:n] = weighted @ p.moves.T
-        first += posterior[0].sum(axis=0)
-        groups = np.concatenate([seen[t, :n] for t, n in enumerate(live)])
-        weights = np.concatenate(posterior)
-        for k in range(states):
-            emits[:, k] += np.bincount(groups, weights=weights[:, k], minlength=GROUPS)
-    return first, moves, emits
-
+    """Baum-Welch counts of first states, moves and emitted groups over whole sequences.
 
-def windows(codes: bytes) -> list[np.ndarray]:
-    """The word groups of a coded text, cut into training sequences."""
-    whole = unpack_codes(codes) & GROUPS - 1
-    return [whole[at : at + WINDOW] for at in range(0, len(whole), WINDOW)]
+    All sequences advance together, longest first. Tokens lie in the order of their step, so those
+    of one step are next to each other. Single precision is enough for the chances of a token;
+    counts are summed in double precision.
+    """
+    states = len(p.first)
+    first, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((states, GROUPS))
+    sequences = sorted(sequences, key=len, reverse=True)
+    parts = np.cumsum([len(s) for s in sequences]) // PART_TOKENS
+    for part in np.split(np.arange(len(sequences)), np.flatnonzero(np.diff(parts)) + 1):
+        if len(part):
+            for total, more in zip((first, moves, emits), _counts_of_part([sequences[i] for i in part], p)):
+                total += more
+    return first, moves, emits.T
 
 
-def _openings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first windows of each text, so that what goes to the driver is bounded."""
-    for batch in batches:
-        yield pd.DataFrame({"codes": [pack_codes(unpack_codes(codes)[: 32 * WINDOW]) for codes in batch["codes"]]})
+def _counts_of_part(part: list[np.ndarray], p: Parameters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    states = len(p.first)
+    sizes = np.array([len(s) for s in part])
+    live = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+    ends = np.cumsum(live)
+    steps = [slice(end - n, end) for end, n in zip(ends.tolist(), live.tolist())]
+    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    seen = np.empty(len(step), dtype=np.int32)
+    seen[(ends - live)[step] + np.repeat(np.arange(len(part)), sizes)] = np.concatenate(part)
+
+    # A factor common to all states cancels out, so chances are taken relative to each group's mean.
+    relative = (p.emits / p.emits.mean(axis=1, keepdims=True)).astype(np.float32)
+    move, one = p.moves.astype(np.float32), np.ones((states, states), dtype=np.float32)  # x @ one: row sums
+    back_move = np.ascontiguousarray(move.T)
+    shown = relative[seen]
+    ahead = np.empty_like(shown)
+    now = np.tile(p.first.astype(np.float32), (len(part), 1))
+    for at, n in zip(steps, live.tolist()):
+        now = now[:n] * shown[at]
+        now /= now @ one
+        ahead[at] = now
+        now = now @ move
+    back = np.ones((len(part), states), dtype=np.float32)
+    for at, n in zip(reversed(steps), reversed(live.tolist())):
+        later = shown[at]
+        later *= back[:n]  # from here on: the chance of this token and all after it
+        later /= later @ one
+        np.matmul(later, back_move, out=back[:n])
+
+    chance = p.first * shown[steps[0]]
+    chance /= chance.sum(axis=1, keepdims=True)
+    first, moves, emits = chance.sum(axis=0), np.zeros((states, states)), np.zeros((states, GROUPS))
+    for k in range(states):
+        emits[k] += np.bincount(seen[steps[0]], weights=chance[:, k], minlength=GROUPS)
+    before = np.arange(live[0], len(seen)) - np.repeat(live[:-1], live[1:])
+    for at in range(0, len(before), 1 << 17):
+        earlier = ahead[before[at : at + (1 << 17)]]
+        own = slice(live[0] + at, live[0] + at + len(earlier))
+        chance = (earlier @ move) * shown[own]
+        total = chance @ one
+        chance /= total
+        moves += p.moves * ((earlier / total).T @ shown[own])
+        for k, weights in enumerate(np.ascontiguousarray(chance.T)):
+            emits[k] += np.bincount(seen[own], weights=weights, minlength=GROUPS)
+    return first, moves, emits
 
 
 def _baum_welch_step(coded: DataFrame, p: Parameters, shares: np.ndarray) -> Parameters:
-    """One round over all training texts: counts of each task are summed by Spark."""
+    """One round over all training texts, whole: counts of each task are summed by Spark.
+
+    A task's counts have a fixed size, so there is one task for each core, however many texts.
+    """
     states = len(p.first)
     names = [f"s{k}" for k in range(states)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((GROUPS, states))
         for batch in batches:
-            sequences = [w for codes in batch["codes"] for w in windows(codes)]
+            sequences = [unpack_codes(codes) & GROUPS - 1 for codes in batch["codes"]]
             for total, more in zip((first, moves, emits), expected_counts(sequences, p)):
                 total += more
         everything = np.vstack((emits, moves, first))
@@ -208,7 +225,7 @@ def _baum_welch_step(coded: DataFrame, p: Parameters, shares: np.ndarray) -> Par
         yield pd.DataFrame(everything[used], columns=names).assign(place=used)
 
     summed = (
-        coded.select("codes").mapInPandas(run, ", ".join(f"{n} double" for n in names) + ", place long")
+        coded.select("codes").coalesce(coded.sparkSession.sparkContext.defaultParallelism).mapInPandas(run, ", ".join(f"{n} double" for n in names) + ", place long")
         .groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).toPandas()  # one row per group and state
     )
     table = np.zeros((GROUPS + states + 1, states))
@@ -217,14 +234,11 @@ def _baum_welch_step(coded: DataFrame, p: Parameters, shares: np.ndarray) -> Par
 
 
 def score_documents(
-    docs: DataFrame, held_out: str, states: int = 8, rounds: int = 2, doc_id: str = "doc_id", text: str = "text",
-    first_fit: int = 2000,
+    docs: DataFrame, held_out: str, states: int = 8, rounds: int = 14, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """Train on all texts where the boolean column ``held_out`` is false; score every text.
 
-    The openings of about ``first_fit`` training texts, drawn by a hash of their id, give the
-    states a start; then ``rounds`` Baum-Welch rounds run over all training texts, whole. Returns ``doc_id, held_out,
-    n_tokens, n_known`` (tokens seen in training), ``train_tokens, base_score`` (log10
+    Each of the ``rounds`` Baum-Welch rounds runs over all training texts, whole. Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens, base_score`` (log10
     likelihood by add-one word counts alone) and ``score`` (log10 likelihood by the model),
     one row per input row. A null or empty text is a single end token. Without training texts
     every token is unknown.
@@ -247,17 +261,10 @@ def score_documents(
     total, distinct = int(in_group.sum()), int(kinds.sum())
     shares = (in_group + 0.01) / (in_group + 0.01).sum()
 
-    learned = texts.where("not held_out").select("doc_id", "block", "codes")
+    learned = texts.where("not held_out")
     p = Parameters.start(states, shares)
-    share = first_fit / max(1, learned.count())
-    drawn = F.pmod(F.xxhash64("doc_id", "block"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
-    openings = learned.where(drawn).select("codes").mapInPandas(_openings, "codes binary").toPandas()["codes"]
-    short = [w for codes in openings for w in windows(codes)]
-    if short:
-        for _ in range(12):
-            p = Parameters.from_counts(*expected_counts(short, p), shares)
-        for _ in range(rounds):
-            p = _baum_welch_step(learned, p, shares)
+    for _ in range(rounds if total else 0):
+        p = _baum_welch_step(learned, p, shares)
 
     def score(own: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         code = words["code"].to_numpy()

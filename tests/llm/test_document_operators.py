@@ -163,6 +163,43 @@ def test_language_model_scores(docs):
         assert rows[i]["score"] < 0 and rows[i]["train_tokens"] == total
 
 
+def test_training_follows_whole_texts(spark):
+    rng = np.random.default_rng(3)
+    emits = rng.random((hidden_markov.GROUPS, 2))
+    p = hidden_markov.Parameters(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), emits / emits.sum(axis=0))
+    texts = [rng.integers(0, 50, n) for n in (3000, 1, 70, 70)]
+    first, moves, counts = np.zeros(2), np.zeros((2, 2)), np.zeros_like(emits)
+    for text in texts:
+        ahead, back = [p.first * p.emits[text[0]]], [np.ones(2)]
+        for g in text[1:]:
+            ahead.append(ahead[-1] / ahead[-1].sum() @ p.moves * p.emits[g])
+        for g in text[:0:-1]:
+            back.append(p.moves @ (p.emits[g] * back[-1]) / (p.emits[g] * back[-1]).sum())
+        back.reverse()
+        for t, g in enumerate(text):
+            here = ahead[t] * back[t] / (ahead[t] @ back[t])
+            counts[g] += here
+            if t:
+                pair = ahead[t - 1][:, None] * p.moves * p.emits[g] * back[t]
+                moves += pair / pair.sum()
+            else:
+                first += here
+    shares = np.full(hidden_markov.GROUPS, 1 / hidden_markov.GROUPS)
+    want = hidden_markov.Parameters.from_counts(first, moves, counts, shares)
+    coded = spark.createDataFrame([(bytearray(hidden_markov.pack_codes(t)),) for t in texts], "codes binary")
+    got = hidden_markov._baum_welch_step(coded, p, shares)
+    for a, b in ((got.first, want.first), (got.moves, want.moves), (got.emits, want.emits)):
+        assert np.allclose(a, b, rtol=1e-3, atol=1e-9)
+
+
+def test_every_training_round_sees_all_texts(docs, monkeypatch):
+    seen, step = [], hidden_markov._baum_welch_step
+    monkeypatch.setattr(hidden_markov, "_baum_welch_step", lambda coded, p, shares: seen.append((coded.count(), p)) or step(coded, p, shares))
+    hidden_markov.score_documents(docs.withColumn("out", F.col("doc_id") == 7), "out", states=2, rounds=2)
+    assert [n for n, _ in seen] == [len(TEXTS) - 1] * 2
+    assert np.allclose(seen[0][1].moves, [[0.95, 0.05], [0.05, 0.95]])  # nothing was fitted before the first round
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(1)
     emits = rng.random((hidden_markov.GROUPS, 2))
