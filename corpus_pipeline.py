@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from perilstack.llm.minhash_dedup import near_duplicates
 from perilstack.llm.mixing import mix_sources
 from perilstack.llm.packing import pack_sequences
-from perilstack.llm.queries import tokenizer
+from perilstack.llm.queries import quality_weights, tokenizer
 from perilstack.llm.staging import stage
 from perilstack.llm.toxicity import fit_toxicity
 
@@ -33,8 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the source mix takes it, to the nearest whole copy."""
-    mixed = mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    """Each document as often as the source mix takes it, to the nearest whole copy.
+
+    Where a source is taken in part, documents labelled good are drawn first.
+    """
+    mixed = mix_sources(docs, quality_weights(spark, sf_dir)).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     repeated = docs.join(mixed.where("copies > 0"), "doc_id")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 

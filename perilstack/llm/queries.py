@@ -69,11 +69,15 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def quality_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, weight`` of labelled documents for the draw of the training mix: good ones tend to come first."""
+    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", weight.alias("weight"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take from each document for the training mix; documents labelled good are drawn first."""
-    weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
-    quality = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", weight.alias("weight"))
-    return mixing.mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), quality)
+    return mixing.mix_sources(spark.read.parquet(f"{folder}/documents.parquet"), quality_weights(spark, folder))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
