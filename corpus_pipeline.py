@@ -35,9 +35,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the source mix takes it, to the nearest whole copy.
 
-    Where a source is taken in part, documents labelled good are drawn first.
+    Where a source is taken in part, documents labelled good are drawn first. A document without
+    words (null, empty or blank) has nothing to give to the mix and gets no copy.
     """
-    mixed = mix_sources(docs, quality_weights(spark, sf_dir)).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    mixed = mix_sources(docs, quality_weights(spark, sf_dir)).select("doc_id", copies.alias("copies"))
     repeated = docs.join(mixed.where("copies > 0"), "doc_id")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 

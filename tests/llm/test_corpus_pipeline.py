@@ -27,3 +27,12 @@ def test_good_documents_are_drawn_first(spark, corpus):
     assert copies == Counter({r["doc_id"]: round(r["taken"] / r["size"]) for r in source_mix(spark, folder).collect()})
     good, poor = (sum(copies[i] for i in range(2, 600, 3) if i // 3 % 2 == q) for q in (1, 0))  # source c is taken in part
     assert good > 1.3 * poor > 0
+
+
+def test_texts_without_words_get_no_copy(spark, corpus, monkeypatch):
+    docs = [(0, None, "a"), (1, "", "a"), (2, " \n\t ", "b")] + [(i, f"letter {i} from the market", "ab"[i % 2]) for i in range(3, 40)]
+    folder = corpus(docs, [(i, 1, int(i % 4 == 0)) for i in range(3, 40)])
+    mixed = corpus_pipeline.mix(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r["doc_id"] for r in mixed.collect()} == set(range(3, 40))
+    monkeypatch.setattr(corpus_pipeline, "TOXIC_FROM", 1.1)  # so that every text comes to the later stages
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == set(range(3, 40))
