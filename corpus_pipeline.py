@@ -14,13 +14,11 @@ from perilstack.llm.mixing import mix_sources
 from perilstack.llm.packing import pack_sequences
 from perilstack.llm.queries import quality_weights, tokenizer
 from perilstack.llm.staging import stage
-from perilstack.llm.toxicity import fit_toxicity
-
-TOXIC_FROM = 0.5
+from perilstack.llm.toxicity import TOXIC_FROM, fit_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model fitted on the labelled ones finds less than half likely to be toxic."""
+    """Documents that a model fitted on the labelled ones doesn't count as toxic."""
     source = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = fit_toxicity(source, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return model.score(docs, into="toxic_score").where(F.col("toxic_score") < TOXIC_FROM).drop("toxic_score")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 ORDER = 5
 DISCOUNT = 0.75
+TOXIC_FROM = 0.3  # the score from which a document counts as toxic
 WORDS = re.compile(rb"[a-z\x80-\xff]+|[0-9]+").findall
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from perilstack.llm.queries import source_mix
@@ -36,3 +37,14 @@ def test_texts_without_words_get_no_copy(spark, corpus, monkeypatch):
     assert {r["doc_id"] for r in mixed.collect()} == set(range(3, 40))
     monkeypatch.setattr(corpus_pipeline, "TOXIC_FROM", 1.1)  # so that every text comes to the later stages
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == set(range(3, 40))
+
+
+def test_documents_that_count_as_toxic_are_dropped(spark, corpus, monkeypatch):
+    class Fixed:
+        def score(self, docs, into):
+            return docs.withColumn(into, F.col("doc_id") / 10)
+
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: Fixed())
+    folder = corpus([(i, "text", "a") for i in range(10)], [(0, 1, 0)])
+    kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2}
