@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilstack.llm import (
-    embedding_dedup, fingerprints, hidden_markov, license_scan, minhash_dedup, mixing, packing, token_counts, toxicity,
-    web_archive,
+    embedding_dedup, fingerprints, hidden_markov, license_scan, minhash_dedup, mixing, packing, quality, token_counts,
+    toxicity, web_archive, whitening,
 )
 
 
@@ -42,8 +42,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted")
+    return docs.select("doc_id", held_out.alias("held_out"), model.chance(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good; a fifth of the ids is held out of training."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.chance(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= quality.GOOD_FROM).cast("int")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of each vector, scaled to variance one, a row per component."""
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "own")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "own.whitened", "own.explained", "identity_error"
     )
 
 

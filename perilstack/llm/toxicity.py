@@ -1,9 +1,11 @@
 """Toxicity of whole texts by two class-conditional Kneser-Ney models over letters.
 
-One model learns toxic, one ordinary words, letter by letter with up to four letters before
-each. Expressions that are rare in a class lean on backoff counts that both share, so unseen
-words speak for neither side. A text's score is the difference of the two log-likelihoods
-per word, turned into a probability by a logistic curve fitted on documents set apart.
+One model learns the words of toxic documents, one those of ordinary ones, letter by letter with up
+to four letters before each. Expressions that are rare in a class lean on backoff counts that both
+share: the number of different letters seen before a run of letters. Likelihoods are compared word
+by word, so a text's length plays no part, and its most toxic word decides. A word with nothing of
+either class in it speaks for neither. A logistic curve fitted on documents set apart turns the
+difference of log-likelihoods into a probability.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
@@ -36,36 +38,50 @@ class WordRatios(dict):
     remembered = 300_000
 
     def __init__(self, counts: dict[bytes, tuple[int, int]]) -> None:
-        """``counts``: letter runs of 1 to ORDER letters with their ordinary and toxic counts."""
+        """``counts``: runs of letters as ``letter_runs`` gives them, with ordinary and toxic counts."""
         self.counts = counts
-        self.after: dict[bytes, list[int]] = {}  # totals and kinds of what follows: ordinary, toxic, both
-        for run, (ordinary, toxic) in counts.items():
-            now = self.after.setdefault(run[:-1], [0] * 6)
-            for k, n in enumerate((ordinary, toxic, ordinary + toxic)):
+        self.after: dict[bytes, list[int]] = {}  # totals and kinds of letters that follow: ordinary, toxic
+        for run, both in counts.items():
+            now = self.after.setdefault(run[:-1], [0] * 4)
+            for k, n in enumerate(both):
                 now[2 * k] += n
                 now[2 * k + 1] += n > 0
+        # Different letters before each shorter run, from the longest runs down.
+        self.before: dict[bytes, int] = {}
+        known, longer = set(counts), set(counts)
+        while longer:
+            shorter = set()
+            for run in longer:
+                if len(run) > 1:
+                    self.before[run[1:]] = self.before.get(run[1:], 0) + 1
+                    shorter.add(run[1:])
+            longer = shorter - known
+            known |= longer
+        self.kinds: dict[bytes, list[int]] = {}
+        for run, n in self.before.items():
+            now = self.kinds.setdefault(run[:-1], [0, 0])
+            now[0] += n
+            now[1] += 1
         self.backoff: dict[bytes, float] = {}
         self.runs: dict[bytes, float] = {}
 
     def shared(self, run: bytes) -> float:
+        """Chance of a run's last letter after the others by the counts that both classes share."""
         if not run:
             return 1 / 256
         if run not in self.backoff:
-            total, kinds = self.after.get(run[:-1], [0] * 6)[4:]
+            total, kinds = self.kinds.get(run[:-1], (0, 0))
             lower = self.shared(run[1:])
-            n = sum(self.counts.get(run, (0, 0)))
+            n = self.before.get(run, 0)
             self.backoff[run] = (max(n - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total if total else lower
         return self.backoff[run]
 
     def likelihood(self, toxic: int, run: bytes) -> float:
         """Chance of a run's last letter after the others, in one class."""
-        if not run:
-            return 1 / 256
-        total, kinds = self.after.get(run[:-1], [0] * 6)[2 * toxic : 2 * toxic + 2]
-        if not total:
-            return self.likelihood(toxic, run[1:])
+        total, kinds = self.after.get(run[:-1], [0] * 4)[2 * toxic : 2 * toxic + 2]
+        lower = self.shared(run[1:])
         n = self.counts.get(run, (0, 0))[toxic]
-        return (max(n - DISCOUNT, 0) + DISCOUNT * kinds * self.shared(run[1:])) / total
+        return (max(n - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total if total else lower
 
     def of_run(self, run: bytes) -> float:
         if run not in self.runs:
@@ -76,14 +92,16 @@ class WordRatios(dict):
         return self.runs[run]
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) >= self.remembered:
-            self.clear()
-        self[word] = total = sum(map(self.of_run, letter_runs(word)))
+        total = sum(map(self.of_run, letter_runs(word)))
+        if len(word) <= 64:  # longer ones are rare and would fill the memory
+            if len(self) >= self.remembered:
+                self.clear()
+            self[word] = total
         return total
 
     def of_text(self, text: str | None) -> float:
-        words = WORDS(text.encode("utf-8", "replace").lower()) if text else ()
-        return sum(map(self.__getitem__, words)) / len(words) if words else 0.0
+        words = set(WORDS(text.encode("utf-8", "replace").lower())) if text else ()
+        return max(map(self.__getitem__, words), default=0.0)
 
 
 def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,8 +113,7 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for toxic in (0, 1):
             for word, n in words[toxic].items():
                 for run in letter_runs(word):
-                    for at in range(len(run)):
-                        found[toxic][run[at:]] += n
+                    found[toxic][run] += n
     yield pd.DataFrame({
         "run": [run for side in found for run in side],
         "ordinary": [*found[0].values(), *[0] * len(found[1])],
@@ -115,34 +132,38 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 class ToxicityModel:
-    """Both fitted language models and the curve that turns their difference into a probability."""
+    """Both fitted language models and the curve that turns their difference into a probability.
+
+    The curve that holds until one is fitted asks for a word that is e^10 times likelier in toxic texts.
+    """
 
-    def __init__(self, counts: dict[bytes, tuple[int, int]], slope: float = 1.0, height: float = 0.0) -> None:
+    def __init__(self, counts: dict[bytes, tuple[int, int]], slope: float = 1.0, height: float = -10.0) -> None:
         self.counts, self.slope, self.height = counts, slope, height
 
-    def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
-        """Add each text's probability of being toxic; empty and null texts get the neutral value."""
+    def chance(self, text: Column) -> Column:
+        """Probability that a text is toxic; texts without words lie where neither class is likelier."""
         counts, slope, height = self.counts, self.slope, self.height
 
         @F.pandas_udf("double")
-        def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             ratios = WordRatios(counts)
             for batch in batches:
                 x = np.array([ratios.of_text(t) for t in batch], dtype=float)
                 yield pd.Series(1 / (1 + np.exp(-np.clip(slope * x + height, -500, 500))))
 
-        return docs.withColumn(into, chance(F.col(text).cast("string")))
+        return score(text.cast("string"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
     """Learn from labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_documents`` labelled rows are used, chosen by a hash of their id. Four fifths
-    train the models, the rest the curve. Rows without a label are left out.
+    train the models, the rest the curve. Rows without a label are left out, and of several labels
+    for one id the greatest counts. Unless both classes have labels, nothing counts as toxic.
     """
     chosen = (
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-        .where("toxic in (0, 1)").dropDuplicates(["doc_id"])
+        .where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
         .withColumn("apart", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) == 0)
     )
@@ -153,9 +174,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         .groupBy("run").agg(F.sum("ordinary"), F.sum("toxic"))
     )
     counts = {bytes(run): (ordinary, toxic) for run, ordinary, toxic in runs.toLocalIterator()}
+    if not all(any(both[k] for both in counts.values()) for k in (0, 1)):
+        return ToxicityModel({})
     plain = ToxicityModel(counts)
-    apart = plain.score(known.where("apart").select("text", "toxic")).select("score", "toxic").toPandas()
+    apart = known.where("apart").select(plain.chance(F.col("text")).alias("score"), "toxic").toPandas()
     if apart["toxic"].nunique() < 2:
         return plain
-    chance = apart["score"].clip(1e-12, 1 - 1e-12)
-    return ToxicityModel(counts, *_logistic(np.log(chance / (1 - chance)).to_numpy(), apart["toxic"].to_numpy()))
+    chance = apart["score"].clip(1e-300, 1 - 1e-16)
+    x = np.log(chance / (1 - chance)).to_numpy() - plain.height
+    return ToxicityModel(counts, *_logistic(x, apart["toxic"].to_numpy()))
