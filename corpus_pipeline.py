@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones doesn't count as toxic."""
     source = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = fit_toxicity(source, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return model.score(docs, into="toxic_score").where(F.col("toxic_score") < TOXIC_FROM).drop("toxic_score")
+    return docs.where(model.chance(F.col("text")) < TOXIC_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     words (null, empty or blank) has nothing to give to the mix and gets no copy.
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    mixed = mix_sources(docs, quality_weights(spark, sf_dir)).select("doc_id", copies.alias("copies"))
-    repeated = docs.join(mixed.where("copies > 0"), "doc_id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mix_sources(docs, quality_weights(spark, sf_dir)).select("doc_id", copies.alias("copies")).where("copies > 0")
+    row = F.struct(*[docs[c] for c in docs.columns])  # as a whole, whatever the columns are called
+    return docs.join(mixed, "doc_id").select(F.explode(F.array_repeat(row, mixed["copies"])).alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
