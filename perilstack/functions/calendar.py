@@ -74,3 +74,8 @@ def quarter_calendar(payments: DataFrame, as_of) -> DataFrame:
         F.date_sub(F.add_months("quarter_start", 3), 1).alias("quarter_end"),
         yearquarter(F.col("quarter_start")).alias("yearquarter"),
     )
+
+
+def batch_name(night: dt.date) -> str:
+    """Name of a night's batch in the store; names compare like dates."""
+    return f"{night:%Y%m%d}".rjust(8, "0")

@@ -20,6 +20,8 @@ INVERTED_ACTION = "transform data and alert"
 NON_POSITIVE = "negative or zero value"
 NON_POSITIVE_ACTION = "remove from transform and alert"
 ORPHAN_ACTION = "record not transformed"
+# Entities that own a slice of the log.
+AUDITED = [e for e in ENTITIES if e.parent or e is PAYMENTS]
 
 
 def missing_parent_reason(parent: Entity, fk: Column) -> Column:
@@ -72,27 +74,6 @@ def audit_slice(
     return out.distinct()
 
 
-def audit_log(histories: dict[str, DataFrame], curated) -> DataFrame:
-    """All slices of the log after a run, from every history version and the curated parents."""
-    out = None
-    for e in ENTITIES:
-        if e.parent is None and e is not POLICIES and e is not PAYMENTS:
-            continue
-        s = audit_slice(
-            e,
-            histories[e.name],
-            curated_parent=curated[e.parent] if e.parent else None,
-            policy_history=histories[POLICIES.name],
-        )
-        out = s if out is None else out.unionByName(s)
-    return out
-
-
-def replace_slice(log: DataFrame, entity: Entity, findings: DataFrame) -> DataFrame:
-    """The log with one entity's slice replaced; an empty slice leaves no old rows behind."""
-    return log.where(F.col("table_name") != entity.curated_table).unionByName(findings)
-
-
 def append_new(log: DataFrame, findings: DataFrame) -> DataFrame:
     """Append-style audit: findings the log does not already hold (a null never matches)."""
     cols = ["table_name", "table_id", "reason", "action_taken"]

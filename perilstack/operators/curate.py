@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schemas import ENTITIES, Entity
+from ..schemas import Entity
 
 
 def night_of(ts: Column) -> Column:
@@ -155,13 +155,3 @@ class Curated:
     def endorsements(self) -> DataFrame:
         return self.tables["endorsements"]
 
-
-def backfill_all(histories: dict[str, DataFrame], run_nights: DataFrame) -> Curated:
-    """Curate every entity given in ``histories``, parents before children."""
-    tables, avail = {}, {}
-    for e in ENTITIES:
-        if e.name not in histories:
-            continue
-        curated, avail[e.name] = backfill_curated(histories[e.name], e, avail.get(e.parent), run_nights)
-        tables[e.name] = curated
-    return Curated(tables)

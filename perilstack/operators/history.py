@@ -84,3 +84,16 @@ def new_versions(history: DataFrame, snapshot: DataFrame, entity: Entity, loaded
         F.col("snapshot_at").alias("loaded_at"),
         F.lit(entity.record_source).alias("record_source"),
     )
+
+
+def redelivered(gone: DataFrame, later: DataFrame, entity: Entity) -> DataFrame:
+    """Versions taken from history that a later night brings again, as of the first such night.
+
+    ``later`` holds the rows of later nights with their ``snapshot_at``. A version with a null was
+    stored every night anyway, so it isn't brought back.
+    """
+    survivors = dedupe_survivors(prepare_snapshot(later, entity), entity)
+    again = survivors.join(gone.select(*entity.columns), entity.columns, "left_semi")
+    return again.groupBy(*entity.columns).agg(F.min("snapshot_at").alias("loaded_at")).withColumn(
+        "record_source", F.lit(entity.record_source)
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import as_date, first_payment_date, period_start, period_starts, yearmonth, yearquarter
-from ..functions.money import loss_ratio, money, money_sum
+from ..functions.money import loss_ratio, money, money_sum, ratio
 from ..operators.curate import Curated
 from ..schemas import MONEY
 
@@ -222,11 +222,12 @@ def customer_risk(curated: Curated) -> DataFrame:
     )
 
 
-def quarterly_policy_data(curated: Curated, as_of) -> DataFrame:
+def quarterly_policy_data(curated: Curated, as_of, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per policy (with a curated customer) and in-force calendar quarter: sums and loss ratio.
 
     A policy is exploded only into the quarters between its effective and expiration
     quarters, clipped to the calendar, so the work is bounded by the output size.
+    ``extra`` adds columns of the policy, its customer's state and industry, or ``period``.
     """
     first = first_payment_date(curated.payments)
     lo = period_start(first, "quarter")
@@ -239,6 +240,7 @@ def quarterly_policy_data(curated: Curated, as_of) -> DataFrame:
         "policy_id",
         "customer_id",
         "customer_name",
+        *[c for c in extra if c != "period"],
         F.explode(
             F.when(lo.isNotNull() & (q_from <= q_to), F.sequence(q_from, q_to, step)).otherwise(F.array().cast("array<date>"))
         ).alias(
@@ -248,7 +250,7 @@ def quarterly_policy_data(curated: Curated, as_of) -> DataFrame:
     act = _period_activity(curated, "quarter", as_of)
     joined = in_force.join(act, ["policy_id", "period"], "left")
     sums = [F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in MEASURES]
-    filled = joined.select("policy_id", "customer_id", "customer_name", "period", *sums)
+    filled = joined.select("policy_id", "customer_id", "customer_name", "period", *[c for c in extra if c != "period"], *sums)
     return filled.select(
         "policy_id",
         F.col("customer_id").cast("string").alias("customer_id"),
@@ -263,4 +265,57 @@ def quarterly_policy_data(curated: Curated, as_of) -> DataFrame:
         F.col("total_claims").alias("claims"),
         (F.col("total_payments") + F.col("total_endorsements") - F.col("total_claims")).cast(MONEY).alias("net_income"),
         loss_ratio("closed_claims", "open_claims", "pending_claims", "total_payments", "total_endorsements").alias("loss_ratio"),
+        *extra,
     )
+
+
+def policy_premium_coverage(curated: Curated, as_of) -> DataFrame:
+    """Premium earned by days in force against payments, per policy and in-force quarter.
+
+    The first and last day of a term both count, and an inverted term has no day in force. A
+    premium is for 365 days, in leap years too. Without a premium, or with nothing earned,
+    there is no coverage.
+    """
+    quarters = quarterly_policy_data(curated, as_of, ("policy_type", "effective_date", "expiration_date", "premium", "period"))
+    first = F.greatest("effective_date", "period")
+    last = F.least("expiration_date", F.date_sub(F.add_months("period", 3), 1))
+    days = F.greatest(F.date_diff(last, first) + 1, F.lit(0))
+    earned = F.round(F.col("premium") * F.col("in_force_days") / F.lit(365), 2).cast(MONEY)
+    return quarters.withColumn("in_force_days", days).withColumn("earned_premium", earned).select(
+        "policy_id", "yearquarter", "policy_type", "in_force_days", "earned_premium", "total_payments",
+        ratio(F.col("total_payments"), F.col("earned_premium")).alias("coverage"),
+    )
+
+
+CUBE = ["yearquarter", "policy_type", "state", "industry"]
+
+
+def profit_cube(curated: Curated, as_of) -> DataFrame:
+    """Profit and loss ratio for every mix of quarter, policy type, state and industry, subtotals included.
+
+    ``grouped_by`` names the columns that a row is grouped by; the others are null in it. A
+    policy counts once per row, so counts don't add up over quarters.
+    """
+    rows = quarterly_policy_data(curated, as_of, ("policy_type", "state", "industry"))
+    sums = ["payments_endorsements", "closed_claims", "open_claims", "pending_claims", "claims", "net_income"]
+    kept = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]
+    cube = rows.cube(*CUBE).agg(
+        F.concat_ws(", ", *kept).alias("grouped_by"), F.count_distinct("policy_id").alias("policies"), F.count("*").alias("found"),
+        *[money_sum(c).alias(c) for c in sums],
+    )
+    ratio_of_sums = loss_ratio("closed_claims", "open_claims", "pending_claims", "payments_endorsements", F.lit(0))
+    return cube.where("found > 0").select(
+        "grouped_by", *CUBE, "policies", "payments_endorsements", "claims", "net_income", ratio_of_sums.alias("loss_ratio")
+    )
+
+
+# Every mart by name, as a function of the curated tables and the date of the run.
+BUILDERS = {
+    "loss_ratio_by_policy_type": lambda curated, as_of: loss_ratio_by_policy_type(curated),
+    "loss_ratio_by_policy_type_month": loss_ratio_by_policy_type_month,
+    "claims_payments_by_segment_month": claims_payments_by_segment_month,
+    "customer_risk": lambda curated, as_of: customer_risk(curated),
+    "quarterly_policy_data": quarterly_policy_data,
+}
+# Marts that no nightly run rebuilds; they are built when they are asked for.
+ON_REQUEST = {"profit_cube": profit_cube}

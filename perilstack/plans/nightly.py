@@ -5,107 +5,115 @@ when its batch is already committed, and every read is pinned to the batches bef
 tonight, so restarting an interrupted night finishes with the same state as one
 uninterrupted run: no history version is appended twice, no curated row is lost or
 doubled, and no half-written table is ever visible (see :mod:`perilstack.plans.store`).
-On request a finished night is run again from corrected files.
+On request a finished night is run again from corrected files, or taken back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..operators.audit import audit_slice
-from ..operators.curate import Curated, nightly_winners, upsert
-from ..operators.history import new_versions
-from ..schemas import AUDIT_SCHEMA, ENTITIES, PAYMENTS, POLICIES, Entity
-from . import marts
+from ..functions.calendar import as_ntz, batch_name
+from ..operators.audit import AUDITED, audit_slice
+from ..operators.curate import Curated, backfill_curated, nightly_winners, upsert
+from ..operators.history import new_versions, redelivered
+from ..schemas import AUDIT_SCHEMA, BY_NAME, ENTITIES, POLICIES, Entity
 from .concurrent import levels, one_by_one, together
+from .marts import BUILDERS
 from .quality import assert_integrity, curated_integrity
-from .store import LAYERS, Store
+from .store import Store, upto
 
 AUDIT_TABLE = "cleaned_data"
-MART_BUILDERS = {
-    "loss_ratio_by_policy_type": lambda cur, as_of: marts.loss_ratio_by_policy_type(cur),
-    "loss_ratio_by_policy_type_month": marts.loss_ratio_by_policy_type_month,
-    "claims_payments_by_segment_month": marts.claims_payments_by_segment_month,
-    "customer_risk": lambda cur, as_of: marts.customer_risk(cur),
-    "quarterly_policy_data": marts.quarterly_policy_data,
-}
-# Entities that own a slice of the audit log.
-AUDITED = [e for e in ENTITIES if e.parent or e is POLICIES or e is PAYMENTS]
+# A skipped line with where it came from.
+REJECTED = T.StructType().add("file_name", "string").add("line_no", "long").add("line", "string").add("reason", "string")
 
 
 class RunInterrupted(RuntimeError):
     """Raised by ``stop_after`` to simulate a run that died part-way."""
 
 
-def batch_of(night: dt.date) -> str:
-    return f"{night:%Y%m%d}"
-
-
-def _upto(batch: str) -> str:
-    # batches compare as strings; this bound admits ``batch`` itself
-    return batch + "~"
-
-
 class NightlyJob:
     def __init__(self, spark: SparkSession, store: Store):
         self.spark = spark
         self.store = store
 
     # --------------------------------------------------------------- readers
-    def history(self, e: Entity, upto: str | None = None, before: str | None = None) -> DataFrame:
-        bound = _upto(upto) if upto else before
-        return self.store.read_all("history", e.history_table, e.history_schema(), before=bound)
-
-    def curated_table(self, e: Entity, upto: str | None = None, before: str | None = None) -> DataFrame:
-        bound = _upto(upto) if upto else before
-        return self.store.read_latest("curated", e.curated_table, e.curated_schema(), before=bound)
-
-    def curated(self, upto: str | None = None) -> Curated:
-        return Curated({e.name: self.curated_table(e, upto) for e in ENTITIES})
-
-    def mart(self, name: str, upto: str | None = None) -> DataFrame:
-        """A mart as last written (on or before batch ``upto``), read back in full."""
-        bound = _upto(upto) if upto else None
-        done = {b: p for b, p in self.store._committed("marts", name).items() if bound is None or b < bound}
-        if not done:
-            raise KeyError(f"no committed batch of mart {name}")
-        return self.spark.read.parquet(done[max(done)])
-
-    def audit_log(self, upto: str | None = None) -> DataFrame:
-        bound = _upto(upto) if upto else None
-        out = self.spark.createDataFrame([], AUDIT_SCHEMA)
-        for e in AUDITED:
-            out = out.unionByName(self.store.read_latest("audit", e.curated_table, AUDIT_SCHEMA, before=bound))
-        return out
+    def raw(self, e: Entity, batch: str) -> DataFrame:
+        """The typed rows that one night's files brought."""
+        return self.store.read_batch("raw", e.raw_table, batch, e.raw_schema(), part="loaded=true")
+
+    def rejected(self, batch: str) -> DataFrame:
+        """The quarantine table of one night: every line that the load skipped, with the reason."""
+        parts = [self.store.read_batch("raw", e.raw_table, batch, REJECTED, part="loaded=false") for e in ENTITIES]
+        return reduce(DataFrame.unionByName, parts)
+
+    def history(self, e: Entity, last: str | None = None, before: str | None = None) -> DataFrame:
+        return self.store.read_all("history", e.history_table, e.history_schema(), before=upto(last) or before)
+
+    def curated_table(self, e: Entity, last: str | None = None, before: str | None = None) -> DataFrame:
+        return self.store.read_latest("curated", e.curated_table, e.curated_schema(), before=upto(last) or before)
+
+    def curated(self, last: str | None = None) -> Curated:
+        return Curated({e.name: self.curated_table(e, last) for e in ENTITIES})
+
+    def mart(self, name: str, last: str | None = None) -> DataFrame:
+        """A mart as last written (on or before batch ``last``), read back in full."""
+        return self.store.read_latest("marts", name, before=upto(last))
+
+    def audit_log(self, last: str | None = None) -> DataFrame:
+        slices = [self.store.read_latest("audit", e.curated_table, AUDIT_SCHEMA, before=upto(last)) for e in AUDITED]
+        return reduce(DataFrame.unionByName, slices)
+
+    def nights(self) -> list[str]:
+        """Batches of the nights that were applied and not taken back, oldest first."""
+        return [b for b in self.store.runs() if max((m for m in self.store.marks(b) if m[:1].isdigit()), default="").endswith("applied")]
+
+    def note(self, batch: str, what: str) -> None:
+        """Record that a night was ``applied`` or ``undone``; the latest note counts."""
+        self.store.mark(batch, f"{time.time_ns():020d}-{what}")
 
     # --------------------------------------------------------------- run
-    def _write_raw(self, e: Entity, batch: str, rows: DataFrame, replace: bool) -> None:
-        if replace or not self.store.has_batch("raw", e.raw_table, batch):
-            self.store.write("raw", e.raw_table, batch, rows.select(*[F.col(c).cast(t) for c, t in e.fields]))
+    def load(self, e: Entity, batch: str, rows: DataFrame, loaded_at: dt.datetime | None, replace: bool = False) -> None:
+        """Replace an entity's raw table by tonight's rows.
+
+        ``rows`` holds typed rows, or parsed lines with their ``reject_reason``. Lines that
+        were rejected go to quarantine in the same write.
+        """
+        if not replace and self.store.has_batch("raw", e.raw_table, batch):
+            return
+        if "reject_reason" not in rows.columns:
+            rows = rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in REJECTED if f.name != "reason"], F.lit(None).cast("string").alias("reject_reason"))
+        bad = F.col("reject_reason").isNotNull()
+        self.store.write("raw", e.raw_table, batch, rows.select(
+            *[F.col(c).cast(t).alias(c) for c, t in e.fields], as_ntz(loaded_at).alias("loaded_at"),
+            *[F.when(bad, F.col(c)).alias(c) for c in ("file_name", "line_no", "line")], F.col("reject_reason").alias("reason"),
+            (~bad).alias("loaded"),
+        ), split=("loaded",))
 
     def _collect(self, e: Entity, batch: str, loaded_at: dt.datetime, replace: bool) -> None:
         st = self.store
         if replace or not st.has_batch("history", e.history_table, batch):
-            tonight = st.read_latest("raw", e.raw_table, e.raw_schema(), before=_upto(batch))
             pinned = self.history(e, before=batch)
-            st.write("history", e.history_table, batch, new_versions(pinned, tonight, e, loaded_at))
+            st.write("history", e.history_table, batch, new_versions(pinned, self.raw(e, batch), e, loaded_at))
 
     def _curate(self, e: Entity, batch: str, replace: bool) -> None:
         st = self.store
-        hist = self.history(e, upto=batch)
-        parent = next((p for p in ENTITIES if p.name == e.parent), None)
+        hist = self.history(e, last=batch)
+        parent = BY_NAME.get(e.parent)
         if replace or not st.has_batch("curated", e.curated_table, batch):
             parent_ids = None
             if parent:
-                parent_ids = self.curated_table(parent, upto=batch).select(parent.key).where(F.col(parent.key).isNotNull())
+                parent_ids = self.curated_table(parent, last=batch).select(parent.key).where(F.col(parent.key).isNotNull())
             current = self.curated_table(e, before=batch)
             st.write("curated", e.curated_table, batch, upsert(current, nightly_winners(hist, e, parent_ids), e.key))
         if e in AUDITED and (replace or not st.has_batch("audit", e.curated_table, batch)):
-            parent_cur = self.curated_table(parent, upto=batch) if parent else None
-            findings = audit_slice(e, hist, curated_parent=parent_cur, policy_history=self.history(POLICIES, upto=batch))
+            parent_cur = self.curated_table(parent, last=batch) if parent else None
+            findings = audit_slice(e, hist, curated_parent=parent_cur, policy_history=self.history(POLICIES, last=batch))
             st.write("audit", e.curated_table, batch, findings)
 
     def run(
@@ -119,7 +127,7 @@ class NightlyJob:
         entities: list[str] | None = None,
         replace: bool = False,
     ) -> str:
-        """Apply one night's raw rows; returns the night's batch id.
+        """Apply one night's raw rows, or parsed lines (see ``load``); returns the night's batch id.
 
         Steps that do not depend on each other (the five raw tables, the five history
         appends, sibling fact tables, the marts) run as concurrent Spark jobs; parents are
@@ -131,12 +139,12 @@ class NightlyJob:
         nights after it build on it and have to be run again too.
         """
         st = self.store
-        batch = batch_of(night)
+        batch = batch_name(night)
         stamps = loaded_at if isinstance(loaded_at, dict) else {e.name: loaded_at for e in ENTITIES}
         todo = [e for e in ENTITIES if entities is None or e.name in entities]
         step = one_by_one if stop_after else together
 
-        step([lambda e=e: self._write_raw(e, batch, raw[e.name], replace) for e in todo])
+        step([lambda e=e: self.load(e, batch, raw[e.name], stamps[e.name], replace) for e in todo])
 
         if stop_after:
             for e in todo:
@@ -157,87 +165,86 @@ class NightlyJob:
 
         if entities is not None:
             return batch
-        cur = self.curated(upto=batch)
+        cur = self.curated(last=batch)
         if check_integrity:
             assert_integrity(curated_integrity(cur))
         step(
             [
                 lambda name=name, build=build: st.write("marts", name, batch, build(cur, as_of))
-                for name, build in MART_BUILDERS.items()
+                for name, build in BUILDERS.items()
                 if replace or not st.has_batch("marts", name, batch)
             ]
         )
-        st.mark(batch, "done")
+        self.note(batch, "applied")
         return batch
 
-    # --------------------------------------------------------------- seeding
-    def seed(self, state, night: dt.date) -> str:
-        """Store a state computed in one pass from stored snapshot nights as one batch.
+    # --------------------------------------------------------------- undoing
+    def back_out(self, night: dt.date) -> None:
+        """Take a night back, as if its files had never been delivered.
 
-        ``state`` is a :class:`perilstack.plans.backfill.SnapshotState`, whose history and
-        curated tables are already staged, so seeding copies them side by side.
+        Its history versions go. One that a later night delivered again is stored as of that
+        night instead; only such rows are written, the rest of history stays as it is. Curated
+        tables, the audit log and the marts are rebuilt from the corrected history, as of the
+        last night that is left. The same files aren't applied again, but corrected ones can be.
         """
-        st = self.store
-        batch = batch_of(night)
-        state.prepare()
-        tasks = []
-        for e in ENTITIES:
-            last = state.snapshots[e.name].where(F.to_date("snapshot_at") == F.lit(night)).select(*e.columns)
-            hist = state.histories[e.name].select(*e.history_schema().names)
-            cur = state.curated[e.name].select(*e.curated_schema().names)
-            tasks += [
-                lambda e=e, df=last: st.write("raw", e.raw_table, batch, df),
-                lambda e=e, df=hist: st.write("history", e.history_table, batch, df),
-                lambda e=e, df=cur: st.write("curated", e.curated_table, batch, df),
-            ]
-        log = state.audit
-        for e in AUDITED:
-            tasks.append(lambda e=e: st.write("audit", e.curated_table, batch, log.where(F.col("table_name") == e.curated_table)))
-        for name, build in MART_BUILDERS.items():
-            tasks.append(lambda name=name, build=build: st.write("marts", name, batch, build(state.curated, night)))
-        together(tasks)
-        st.mark(batch, "done")
-        return batch
+        st, batch = self.store, batch_name(night)
+        if batch not in self.nights():
+            raise ValueError(f"no run of {night} to take back")
+        last = max(self.nights())
+        raw_rows = lambda e: T.StructType([*e.raw_schema(), T.StructField("loaded_at", T.TimestampNTZType())])
+
+        def correct(e: Entity) -> None:
+            own = [b for b in st.batches("history", e.history_table) if b.split(".")[0] == batch]
+            gone = reduce(DataFrame.unionByName, [st.read_batch("history", e.history_table, b, e.history_schema()) for b in own], self.spark.createDataFrame([], e.history_schema()))
+            later = st.read_all("raw", e.raw_table, raw_rows(e), after=upto(batch), part="loaded=true")
+            kept = redelivered(gone, later.withColumnRenamed("loaded_at", "snapshot_at"), e)
+            st.write_nights("history", e.history_table, kept, F.concat(F.date_format("loaded_at", "yyyyMMdd"), F.lit(f".{batch}")))
+            for b in own:
+                st.write("history", e.history_table, b, self.spark.createDataFrame([], e.history_schema()))
+
+        together([lambda e=e: correct(e) for e in ENTITIES])
+        self.note(batch, "undone")
+        left = [dt.datetime.strptime(b, "%Y%m%d").date() for b in self.nights()]
+        runs = self.spark.createDataFrame([(d,) for d in left], "night date")
+
+        def curate(e: Entity) -> None:
+            since = f"{e.curated_table}_since"
+            parent = BY_NAME.get(e.parent)
+            from_night = parent and st.read_latest("curated", f"{parent.curated_table}_since")
+            current, own_since = backfill_curated(self.history(e), e, from_night, runs)
+            st.write("curated", e.curated_table, last, current)
+            if any(child.parent == e.name for child in ENTITIES):
+                st.write("curated", since, last, own_since)
+
+        def audit(e: Entity) -> None:
+            findings = audit_slice(e, self.history(e), self.curated_table(BY_NAME[e.parent]), self.history(POLICIES))
+            st.write("audit", e.curated_table, last, findings)
+
+        for level in levels(list(ENTITIES)):
+            together([lambda e=e: curate(e) for e in level])
+        current, as_of = self.curated(), max(left, default=night)
+        together([
+            *(lambda e=e: audit(e) for e in AUDITED),
+            *(lambda name=name, build=build: st.write("marts", name, last, build(current, as_of)) for name, build in BUILDERS.items()),
+        ])
 
     # --------------------------------------------------------------- sizes
-    def table_sizes(self, upto: str | None = None, with_raw_and_marts: bool = True) -> DataFrame:
-        """Row count of every stored table as it stood after batch ``upto`` (lazy)."""
-        bound = _upto(upto) if upto else None
-        parts = []
-
-        def count(name, df):
-            parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-
+    def table_sizes(self, last: str | None = None, with_raw: bool = True, with_marts: bool = True) -> DataFrame:
+        """Row count of every stored table as it stood after batch ``last`` (default: the latest night); lazy."""
+        last = last or max(self.nights(), default="")
+        tables = {}
         for e in ENTITIES:
-            if with_raw_and_marts:
-                count(e.raw_table, self.store.read_latest("raw", e.raw_table, e.raw_schema(), before=bound))
-            count(e.history_table, self.history(e, before=bound) if bound else self.history(e))
-            count(e.curated_table, self.curated_table(e, before=bound) if bound else self.curated_table(e))
-        count(AUDIT_TABLE, self.audit_log(upto))
-        if with_raw_and_marts:
-            for name in MART_BUILDERS:
-                mart_dirs = self.store.batches("marts", name)
-                done = [b for b in mart_dirs if bound is None or b < bound]
-                if done:
-                    count(name, self.spark.read.parquet(self.store._committed("marts", name)[max(done)]))
-                else:
-                    parts.append(self.spark.createDataFrame([(name, 0)], "table_name string, rows bigint"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-def init_layers(spark: SparkSession, store: Store) -> DataFrame:
-    """Create every layer's empty typed tables when absent; list what the store holds."""
-    for e in ENTITIES:
-        store.init_table("raw", e.raw_table, e.raw_schema())
-        store.init_table("history", e.history_table, e.history_schema())
-        store.init_table("curated", e.curated_table, e.curated_schema())
-    for e in AUDITED:
-        store.init_table("audit", e.curated_table, AUDIT_SCHEMA)
-    rows = []
-    for layer in LAYERS:
-        for table in sorted(store._list(f"{store.root}/{layer}")):
-            rows.append((layer, table, len(store.batches(layer, table))))
-    return spark.createDataFrame(rows, "layer string, table_name string, batches int")
+            if with_raw:
+                tables[e.raw_table] = self.raw(e, last)
+            tables[e.history_table] = self.history(e, last)
+            tables[e.curated_table] = self.curated_table(e, last)
+        tables[AUDIT_TABLE] = self.audit_log(last)
+        if with_marts:
+            tables |= {name: self.mart(name, last) for name in BUILDERS}
+        return row_counts(tables)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, rows`` for each table (lazy)."""
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)

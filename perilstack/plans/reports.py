@@ -201,3 +201,54 @@ def segment_trend_lines(m3: DataFrame, k: int = 5) -> DataFrame:
         )
         parts.append(with_trend_lines(series, keys, "yearmonth", ["claims", "payments"]))
     return reduce(DataFrame.unionByName, parts)
+
+
+FIGURES = {"payments": "type_total_payments", "endorsements": "type_total_endorsements", "claims": "type_claims"}
+
+
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months and policy types whose figures differ between two versions of the monthly mart.
+
+    A month and type that one version lacks counts there as zero sums without a ratio. A move
+    between claim statuses changes no total but is reported too.
+    """
+    keys = ["yearmonth", "policy_type"]
+    old, new = (m.select(F.struct(*keys).alias(f"{side}_key"), F.struct("*").alias(side)) for m, side in ((before, "old"), (after, "new")))
+    both = old.join(new, F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    value = lambda side, c: F.coalesce(F.col(f"{side}.{c}"), F.lit(0)).cast(MONEY)
+    sums = [c for c in before.columns if c not in (*keys, "loss_ratio")]
+    changed = reduce(lambda a, b: a | b, [value("old", c) != value("new", c) for c in sums])
+    changed = changed | ~F.col("old.loss_ratio").eqNullSafe(F.col("new.loss_ratio"))
+    key = F.coalesce("old_key", "new_key")
+    sides = (("old", "before"), ("new", "after"))
+    return both.where(changed).select(
+        *[key[k].alias(k) for k in keys],
+        *[value(side, c).alias(f"{name}_{when}") for name, c in FIGURES.items() for side, when in sides],
+        *[F.col(f"{side}.loss_ratio").alias(f"loss_ratio_{when}") for side, when in sides],
+    )
+
+
+# Reports that are written after each night: the stored mart that each reads, and how it is built.
+PUBLISHED = {
+    "rank_policy_types": ("loss_ratio_by_policy_type", rank_policy_types),
+    "monthly_loss_ratio_for_year": ("loss_ratio_by_policy_type_month", lambda m: monthly_loss_ratio_for_year(m, 2025)),
+    "break_even_flags": ("loss_ratio_by_policy_type_month", break_even_flags),
+    "trend_by_policy_type": ("claims_payments_by_segment_month", trend_by_policy_type),
+    "trend_by_state": ("claims_payments_by_segment_month", trend_by_state),
+    "trend_by_industry": ("claims_payments_by_segment_month", trend_by_industry),
+    "best_worst_segments": ("claims_payments_by_segment_month", best_worst_segments),
+    "best_worst_segment_trend": ("claims_payments_by_segment_month", best_worst_segment_trend),
+    "linear_trend_by_policy_type": ("claims_payments_by_segment_month", lambda m: linear_trend_by_policy_type(trend_by_policy_type(m))),
+    "linear_trend_by_state": ("claims_payments_by_segment_month", lambda m: linear_trend_by_state(trend_by_state(m))),
+    "linear_trend_by_industry": ("claims_payments_by_segment_month", lambda m: linear_trend_by_industry(trend_by_industry(m))),
+    "linear_trend_best_worst_segments": (
+        "claims_payments_by_segment_month", lambda m: linear_trend_best_worst_segments(best_worst_segment_trend(m))
+    ),
+    "top_risk_customers": ("customer_risk", top_risk_customers),
+    "risk_by_state": ("customer_risk", risk_by_state),
+    "risk_by_industry": ("customer_risk", risk_by_industry),
+    "top_risk_state_industry": ("customer_risk", top_risk_state_industry),
+    "top_risk_state_policy_type": ("customer_risk", top_risk_state_policy_type),
+    "quarterly_exposure": ("quarterly_policy_data", quarterly_exposure),
+    "quarterly_exposure_by_customer": ("quarterly_policy_data", quarterly_exposure_by_customer),
+}

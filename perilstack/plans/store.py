@@ -1,4 +1,4 @@
-"""Parquet state for the nightly job: raw, history, curated, audit and mart layers.
+"""Parquet state of the nightly loads: raw, history, curated, audit, mart and report layers.
 
 Nothing is ever overwritten or deleted in place. Every write goes to a fresh folder
 ``<layer>/<table>/<batch>~<attempt>``; Spark's commit protocol writes ``_SUCCESS`` only
@@ -7,79 +7,124 @@ latest attempt per batch. So a reader never sees a half-written table, a restart
 simply writes a newer attempt of the same batch (no double appends), and old attempts
 are left for the operator's retention policy. Paths go through Hadoop's FileSystem API,
 so the store works on any file system Spark can write to.
+
+A store can stand on another one: it reads the other's tables as its own and writes only
+under its own root. So a run can be tried, or undone, without copying or changing state.
+A store can also start a new generation, which is empty until it is published and then
+replaces all tables at once.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-LAYERS = ("raw", "history", "curated", "audit", "marts")
+# Folder name for the batches of several nights that were written together.
+MANY = "nights"
+
+
+def upto(batch: str | None) -> str | None:
+    """A bound that admits ``batch`` itself and corrections to it; batches compare as strings."""
+    return batch and batch + "~"
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: Store | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.top = root.rstrip("/")
+        self.base = base
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._Path(self.top).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        published = self._names(f"{self.top}/_generations")
+        self.root = self.top
+        if published:
+            self.root, self.base = f"{self.top}/{max(published)}", None
+
+    # ------------------------------------------------------------ generations
+    def next_generation(self) -> Store:
+        """An empty store beside this one's tables; readers don't see it before ``publish``."""
+        new = Store(self.spark, self.top)
+        new.root, new.base = f"{self.top}/{time.time_ns():020d}", None
+        return new
+
+    def publish(self) -> None:
+        """Let every reader that opens the store from now on see this generation, and nothing else."""
+        self._fs.create(self._Path(f"{self.top}/_generations/{self.root.rsplit('/', 1)[1]}"), False).close()
 
     # ------------------------------------------------------------ paths
     def _dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _list(self, path: str) -> list[str]:
+    def _names(self, path: str) -> list[str]:
         p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
+        return [s.getPath().getName() for s in self._fs.listStatus(p)] if self._fs.exists(p) else []
 
-    def _committed(self, layer: str, table: str) -> dict[str, str]:
-        """Latest committed attempt folder per batch."""
+    def _attempts(self, layer: str, table: str) -> dict[str, tuple[str, str]]:
+        """Latest committed attempt per batch, with its folder."""
+        best = dict(self.base._attempts(layer, table)) if self.base else {}
         base = self._dir(layer, table)
-        best: dict[str, str] = {}
-        for name in self._list(base):
+        for name in self._names(base):
             if "~" not in name or not self._fs.exists(self._Path(f"{base}/{name}/_SUCCESS")):
                 continue
-            batch, _ = name.split("~", 1)
-            if batch not in best or name > best[batch]:
-                best[batch] = name
-        return {b: f"{base}/{n}" for b, n in best.items()}
+            batch, attempt = name.split("~", 1)
+            found = {batch: f"{base}/{name}"}
+            if batch == MANY:
+                found = {n.split("=")[1]: f"{base}/{name}/{n}" for n in self._names(f"{base}/{name}") if n.startswith("batch=")}
+            for b, path in found.items():
+                if b not in best or attempt > best[b][0]:
+                    best[b] = (attempt, path)
+        return best
+
+    def _committed(self, layer: str, table: str, before: str | None = None) -> dict[str, str]:
+        return {b: path for b, (_, path) in sorted(self._attempts(layer, table).items()) if before is None or b < before}
 
     # ------------------------------------------------------------ writes
-    def write(self, layer: str, table: str, batch: str, df: DataFrame) -> str:
+    def write(self, layer: str, table: str, batch: str, df: DataFrame, split: tuple[str, ...] = ()) -> None:
+        """Write one batch; with ``split`` its rows are kept apart by the values of those columns."""
         path = f"{self._dir(layer, table)}/{batch}~{time.time_ns():020d}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        df.write.mode("errorifexists").partitionBy(*split).parquet(path)
 
-    def init_table(self, layer: str, table: str, schema: T.StructType) -> None:
-        """Create an empty committed table when the table has no committed batch yet."""
-        if not self._committed(layer, table):
-            self.write(layer, table, "00000000000000", self.spark.createDataFrame([], schema))
+    def write_nights(self, layer: str, table: str, df: DataFrame, batch: Column, split: tuple[str, ...] = ()) -> None:
+        """Append the batches of several nights in one job; ``batch`` names each row's."""
+        self.write(layer, table, MANY, df.withColumn("batch", batch), split=("batch", *split))
 
     # ------------------------------------------------------------ reads
     def has_batch(self, layer: str, table: str, batch: str) -> bool:
-        return batch in self._committed(layer, table)
+        return batch in self._attempts(layer, table)
 
     def batches(self, layer: str, table: str) -> list[str]:
-        return sorted(self._committed(layer, table))
+        return sorted(self._attempts(layer, table))
 
-    def read_latest(self, layer: str, table: str, schema: T.StructType, before: str | None = None) -> DataFrame:
-        """The latest committed batch (optionally strictly before ``before``), or an empty table."""
-        done = {b: p for b, p in self._committed(layer, table).items() if before is None or b < before}
-        if not done:
+    def _read(self, paths: list[str], schema: T.StructType | None, part: str | None = None) -> DataFrame:
+        if part:
+            paths = [p for p in (f"{path}/{part}" for path in paths) if self._fs.exists(self._Path(p))]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(done[max(done)])
-
-    def read_all(self, layer: str, table: str, schema: T.StructType, before: str | None = None) -> DataFrame:
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+    def read_batch(self, layer: str, table: str, batch: str, schema: T.StructType, part: str | None = None) -> DataFrame:
+        """One batch, or an empty table; ``part`` picks rows that a split write kept apart, like ``loaded=true``."""
+        done = self._committed(layer, table)
+        return self._read([done[batch]] if batch in done else [], schema, part)
+
+    def read_latest(self, layer: str, table: str, schema: T.StructType | None = None, before: str | None = None) -> DataFrame:
+        """The latest committed batch (optionally strictly before ``before``), or an empty table.
+
+        Without a schema the table must have been written.
+        """
+        done = self._committed(layer, table, before)
+        if not done and schema is None:
+            raise KeyError(f"no committed batch of {layer} table {table}")
+        return self._read([done[max(done)]] if done else [], schema)
+
+    def read_all(
+        self, layer: str, table: str, schema: T.StructType, before: str | None = None, after: str = "", part: str | None = None
+    ) -> DataFrame:
         """The union of the latest attempt of every committed batch (the append-only layers)."""
-        done = [p for b, p in sorted(self._committed(layer, table).items()) if before is None or b < before]
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*done)
+        return self._read([path for b, path in self._committed(layer, table, before).items() if b > after], schema, part)
 
     # ------------------------------------------------------------ run markers
     def mark(self, run: str, step: str) -> None:
@@ -89,10 +134,8 @@ class Store:
 
     def marks(self, run: str) -> list[str]:
         """Names of the steps marked done for ``run``, sorted."""
-        p = self._Path(f"{self.root}/_runs/{run}")
-        if not self._fs.exists(p):
-            return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(p) if st.isFile())
+        return sorted({*self._names(f"{self.root}/_runs/{run}"), *(self.base.marks(run) if self.base else ())})
 
-    def marked(self, run: str, step: str) -> bool:
-        return bool(self._fs.exists(self._Path(f"{self.root}/_runs/{run}/{step}")))
+    def runs(self) -> list[str]:
+        """Names of all runs with marked steps, sorted."""
+        return sorted({*self._names(f"{self.root}/_runs"), *(self.base.runs() if self.base else ())})

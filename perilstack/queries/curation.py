@@ -14,7 +14,7 @@ from ..schemas import BY_NAME
 
 def _history(spark: SparkSession, folder: str, name: str) -> DataFrame:
     e = BY_NAME[name]
-    st = SnapshotState.of(spark, folder, [name])
+    st = SnapshotState.of(spark, folder)
     return st.histories[name].select(*e.history_schema().names)
 
 
@@ -45,7 +45,7 @@ def collect_endorsements(spark: SparkSession, folder: str) -> DataFrame:
 
 def _curated(spark: SparkSession, folder: str, name: str) -> DataFrame:
     e = BY_NAME[name]
-    st = SnapshotState.of(spark, folder, [name])
+    st = SnapshotState.of(spark, folder)
     return st.curated_alone(name).select(*e.curated_schema().names)
 
 
@@ -82,7 +82,7 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
 def curated_customers_as_of(spark: SparkSession, folder: str, night=None) -> DataFrame:
     """Curated customers as they stood after an earlier night (default: the night before the last)."""
     if night is None:
-        nights = SnapshotState.of(spark, folder, ["customers"]).night_dates()
+        nights = SnapshotState.of(spark, folder).night_dates()
         night = nights[-2] if len(nights) > 1 else (nights[-1] if nights else None)
-    st = SnapshotState.of(spark, folder, ["customers"], upto=night)
+    st = SnapshotState.of(spark, folder, upto=night)
     return st.curated_alone("customers").select(*BY_NAME["customers"].curated_schema().names)

@@ -13,7 +13,7 @@ from ..session import new_state_dir
 
 def customer_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """When each stored customer version was valid, newest marked current."""
-    return quality.customer_version_timeline(SnapshotState.of(spark, folder, ["customers"]).histories["customers"])
+    return quality.customer_version_timeline(SnapshotState.of(spark, folder).histories["customers"])
 
 
 def daily_change_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def append_new_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of status changes between consecutive stored claim versions."""
-    return quality.claim_status_transitions(SnapshotState.of(spark, folder, ["claims"]).histories["claims"])
+    return quality.claim_status_transitions(SnapshotState.of(spark, folder).histories["claims"])
 
 
 def snapshot_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

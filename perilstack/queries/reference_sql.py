@@ -900,3 +900,49 @@ REFERENCE_SQL.update(
         "full_refresh": FULL_REFRESH,
     }
 )
+
+# ------------------------------------------------------------------ marts by policy, quarter and segment
+
+_QUARTERS_IN_FORCE = f"""{_M5},
+quarters AS (
+    SELECT p.policy_id, p.policy_type, p.effective_date, p.expiration_date, p.premium, c.state, c.industry, calq.q,
+        CAST(year(calq.q) AS VARCHAR) || 'Q' || CAST(quarter(calq.q) AS VARCHAR) AS yearquarter,
+        {_m('x.pay', 'pay')}, {_m('x.pay + x.endo', 'income')}, {_m('x.closed + x.opened + x.pending', 'ratio_claims')}, {_m('x.allc', 'claims')}
+    FROM cur_policies p JOIN cur_customers c ON p.customer_id = c.customer_id
+    JOIN calq ON p.effective_date < calq.q + INTERVAL 3 MONTH AND p.expiration_date >= calq.q
+    LEFT JOIN qsums x ON x.policy_id = p.policy_id AND x.q = calq.q)"""
+
+# Days are counted one by one, and premium is earned in whole cents.
+POLICY_PREMIUM_COVERAGE = f"""{_QUARTERS_IN_FORCE},
+days AS (
+    SELECT *, CAST(len(list_filter(generate_series(q, q + INTERVAL 3 MONTH - INTERVAL 1 DAY, INTERVAL 1 DAY),
+        lambda d: d >= effective_date AND d <= expiration_date)) AS INTEGER) AS in_force_days FROM quarters),
+earned AS (
+    SELECT *, CAST((CAST(premium * 100 AS HUGEINT) * in_force_days * 2 + 365) // 730 * 0.01 AS DECIMAL(18,2)) AS earned_premium FROM days)
+SELECT policy_id, yearquarter, policy_type, in_force_days, earned_premium, pay AS total_payments,
+    {ratio('pay', 'earned_premium')} AS coverage FROM earned"""
+
+PROFIT_CUBE = f"""{_QUARTERS_IN_FORCE}
+SELECT concat_ws(', ', CASE WHEN grouping(yearquarter) = 0 THEN 'yearquarter' END, CASE WHEN grouping(policy_type) = 0 THEN 'policy_type' END,
+        CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(industry) = 0 THEN 'industry' END) AS grouped_by,
+    yearquarter, policy_type, state, industry, count(DISTINCT policy_id) AS policies,
+    {_m('sum(income)', 'payments_endorsements')}, {_m('sum(claims)', 'claims')}, {_m('sum(income - claims)', 'net_income')},
+    {ratio('sum(ratio_claims)', 'sum(income)')} AS loss_ratio
+FROM quarters GROUP BY CUBE (yearquarter, policy_type, state, industry) HAVING count(*) > 0"""
+
+_BOTH = [("payments", "type_total_payments"), ("endorsements", "type_total_endorsements"), ("claims", "type_claims")]
+_CHANGED = " OR ".join(
+    f"coalesce(b.{c}, 0) <> coalesce(a.{c}, 0)"
+    for c in ("type_total_payments", "type_total_endorsements", "closed_claims", "open_claims", "pending_claims", "type_claims")
+)
+RESTATED_MONTHS = f"""SELECT coalesce(b.yearmonth, a.yearmonth) AS yearmonth,
+    CASE WHEN b.yearmonth IS NULL THEN a.policy_type ELSE b.policy_type END AS policy_type,
+    {', '.join(_m(f'{side}.{c}', f'{name}_{when}') for name, c in _BOTH for side, when in (('b', 'before'), ('a', 'after')))},
+    b.loss_ratio AS loss_ratio_before, a.loss_ratio AS loss_ratio_after
+FROM ({LOSS_RATIO_BY_POLICY_TYPE_MONTH}) b FULL JOIN ({_landed(LOSS_RATIO_BY_POLICY_TYPE_MONTH, with_snapshots=True)}) a
+    ON a.yearmonth = b.yearmonth AND a.policy_type IS NOT DISTINCT FROM b.policy_type
+WHERE {_CHANGED} OR a.loss_ratio IS DISTINCT FROM b.loss_ratio"""
+
+REFERENCE_SQL.update(
+    {"policy_premium_coverage": POLICY_PREMIUM_COVERAGE, "profit_cube": PROFIT_CUBE, "restated_months": RESTATED_MONTHS}
+)

@@ -1,4 +1,4 @@
-"""Report queries over the marts of the stored nights (``as_of`` = the last night)."""
+"""Report queries over the stored marts of the snapshot nights (``as_of`` = the last night)."""
 
 from __future__ import annotations
 
@@ -9,26 +9,23 @@ from ..plans.backfill import SnapshotState
 
 
 def _m1(spark, folder):
-    return marts.loss_ratio_by_policy_type(SnapshotState.of(spark, folder).curated)
+    return SnapshotState.of(spark, folder).mart("loss_ratio_by_policy_type")
 
 
 def _m2(spark, folder):
-    st = SnapshotState.of(spark, folder)
-    return marts.loss_ratio_by_policy_type_month(st.curated, st.as_of())
+    return SnapshotState.of(spark, folder).mart("loss_ratio_by_policy_type_month")
 
 
 def _m3(spark, folder):
-    st = SnapshotState.of(spark, folder)
-    return marts.claims_payments_by_segment_month(st.curated, st.as_of())
+    return SnapshotState.of(spark, folder).mart("claims_payments_by_segment_month")
 
 
 def _m4(spark, folder):
-    return marts.customer_risk(SnapshotState.of(spark, folder).curated)
+    return SnapshotState.of(spark, folder).mart("customer_risk")
 
 
 def _m5(spark, folder):
-    st = SnapshotState.of(spark, folder)
-    return marts.quarterly_policy_data(st.curated, st.as_of())
+    return SnapshotState.of(spark, folder).mart("quarterly_policy_data")
 
 
 def rank_policy_types(spark: SparkSession, folder: str) -> DataFrame:

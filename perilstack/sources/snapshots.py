@@ -34,12 +34,12 @@ def read_snapshots(spark: SparkSession, folder: str, entity: Entity) -> DataFram
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in entity.fields], "snapshot_at")
 
 
-def read_all_snapshots(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {e.name: read_snapshots(spark, folder, e) for e in ENTITIES}
+def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return read_table(spark, folder, table).select("file_name", "line_no", "line")
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landing_files").select("file_name", "line_no", "line")
+    return read_lines(spark, folder, "landing_files")
 
 
 def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:

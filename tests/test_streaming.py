@@ -50,7 +50,7 @@ def bag(df, cols):
 def test_stream_history_equals_batch(spark, feed, small_dir):
     cols = PAYMENTS.history_schema().names
     got = bag(streams.stream_collect_payments(spark, feed), cols)
-    want = bag(SnapshotState(spark, small_dir, ["payments"]).histories["payments"], cols)
+    want = bag(SnapshotState(spark, small_dir).histories["payments"], cols)
     assert got == want
 
 
