@@ -907,7 +907,8 @@ _QUARTERS_IN_FORCE = f"""{_M5},
 quarters AS (
     SELECT p.policy_id, p.policy_type, p.effective_date, p.expiration_date, p.premium, c.state, c.industry, calq.q,
         CAST(year(calq.q) AS VARCHAR) || 'Q' || CAST(quarter(calq.q) AS VARCHAR) AS yearquarter,
-        {_m('x.pay', 'pay')}, {_m('x.pay + x.endo', 'income')}, {_m('x.closed + x.opened + x.pending', 'ratio_claims')}, {_m('x.allc', 'claims')}
+        {_m('x.pay', 'pay')}, {_m('coalesce(x.pay, 0) + coalesce(x.endo, 0)', 'income')},
+        {_m('coalesce(x.closed, 0) + coalesce(x.opened, 0) + coalesce(x.pending, 0)', 'ratio_claims')}, {_m('x.allc', 'claims')}
     FROM cur_policies p JOIN cur_customers c ON p.customer_id = c.customer_id
     JOIN calq ON p.effective_date < calq.q + INTERVAL 3 MONTH AND p.expiration_date >= calq.q
     LEFT JOIN qsums x ON x.policy_id = p.policy_id AND x.q = calq.q)"""
