@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilstack.llm import (
-    embedding_dedup, fingerprints, hidden_markov, license_scan, minhash_dedup, mixing, packing, quality, token_counts,
+    embedding_dedup, hidden_markov, license_scan, minhash_dedup, mixing, packing, quality, token_counts,
     toxicity, web_archive, whitening,
 )
 
@@ -78,11 +78,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return hidden_markov.score_documents(docs.select("doc_id", "text", held_out.alias("held_out")), "held_out")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, and how close an edited form and the next document come."""
-    return fingerprints.fingerprint_with_edits(spark.read.parquet(f"{folder}/documents.parquet"))
-
-
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in all documents."""
     return license_scan.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))

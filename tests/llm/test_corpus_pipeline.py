@@ -30,21 +30,31 @@ def test_good_documents_are_drawn_first(spark, corpus):
     assert good > 1.3 * poor > 0
 
 
-def test_texts_without_words_get_no_copy(spark, corpus, monkeypatch):
+def test_texts_without_words_get_no_copy(spark, corpus):
     docs = [(0, None, "a"), (1, "", "a"), (2, " \n\t ", "b")] + [(i, f"letter {i} from the market", "ab"[i % 2]) for i in range(3, 40)]
     folder = corpus(docs, [(i, 1, int(i % 4 == 0)) for i in range(3, 40)])
     mixed = corpus_pipeline.mix(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
     assert {r["doc_id"] for r in mixed.collect()} == set(range(3, 40))
-    monkeypatch.setattr(corpus_pipeline, "TOXIC_FROM", 1.1)  # so that every text comes to the later stages
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == set(range(3, 40))
 
 
 def test_documents_that_count_as_toxic_are_dropped(spark, corpus, monkeypatch):
     class Fixed:
-        def score(self, docs, into):
-            return docs.withColumn(into, F.col("doc_id") / 10)
+        def chance(self, text):
+            return F.col("doc_id") / 10
 
     monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda docs, labels: Fixed())
     folder = corpus([(i, "text", "a") for i in range(10)], [(0, 1, 0)])
     kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
     assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2}
+
+
+def test_columns_of_any_name_are_kept(spark, corpus):
+    folder = corpus([(i, f"text number {i}", "a") for i in range(30)], [(i, 1, 0) for i in range(30)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "1 copies", "2 copy", "3 toxic_score", "4 kept", "5 size", "6 taken")
+    for _, step in corpus_pipeline.STAGES[:3]:
+        docs = step(spark, docs, folder)
+        assert docs.columns[3:] == ["copies", "copy", "toxic_score", "kept", "size", "taken"]
+    assert {tuple(r)[3:] for r in docs.collect()} == {(1, 2, 3, 4, 5, 6)}
+    none = docs.where("doc_id < 0")
+    assert [step(spark, none, folder).count() for _, step in corpus_pipeline.STAGES] == [0, 0, 0, 0]

@@ -122,15 +122,23 @@ def test_notices_are_found_across_line_breaks(spark):
     assert found == {k + 10 * long: label for k, label in enumerate(texts) for long in (0, 1)}
 
 
-def test_fingerprints_answer_to_edits(docs, spark):
-    rows = {r["doc_id"]: r for r in fingerprints.fingerprint_with_edits(docs).collect()}
-    assert len(rows) == len(TEXTS)
-    for i, text in enumerate(TEXTS):
-        text, following = text or "", TEXTS[i - 1] or ""
-        third = len(text) // 3
-        edited = text[: len(text) - third] + following[:third]
-        assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-    assert rows[5]["fingerprint"] == rows[6]["fingerprint"] != rows[7]["fingerprint"]
+def test_fingerprints_of_texts_and_their_likeness(spark):
+    texts = [None, "", "a. b, c! d", "d; c. b. a", "a. b, c! e", "a. a. b"]
+    table = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    found = fingerprints.fingerprint_texts(table, ["k"], "t")
+    both = found.toDF("j", "other").crossJoin(found)
+    like = {(r["j"], r["k"]): r["near"] for r in both.select("j", "k", fingerprints.likeness(F.col("other"), F.col("parts")).alias("near")).collect()}
+    parts = {r["k"]: r["parts"] for r in found.collect()}
+    assert parts[0] == parts[1] and parts[2] == parts[3] != parts[4] and parts[5][0] == 3
+    assert like[0, 1] == like[2, 3] == 1 and all(0 <= x <= 1 for x in like.values())
+    clauses = [f"clause {i}" for i in range(400)]
+    half = spark.createDataFrame([(0, ". ".join(clauses)), (1, ". ".join(clauses[:200] + [f"other {i}" for i in range(200)]))], "k int, t string")
+    a, b = (r["parts"] for r in fingerprints.fingerprint_texts(half, ["k"], "t").orderBy("k").collect())
+    near = spark.createDataFrame([(a, b)], "a array<long>, b array<long>").select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0]
+    assert abs(near - 0.5) < 0.15  # half of the clauses are shared
+
+
+def test_fingerprints_can_be_updated(spark):
     parts = spark.createDataFrame([("a", "x. y"), ("b", "y. z. z"), ("c", "z, y! x; z. y")], "k string, t string")
     a, b, c = (r["parts"] for r in fingerprints.fingerprint_texts(parts, ["k"], "t").orderBy("k").collect())
     joined = spark.createDataFrame([(a, b, c)], "a array<long>, b array<long>, c array<long>").select(
@@ -227,8 +235,68 @@ def test_toxic_words_are_learned_and_carried_to_new_forms(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table.drop("toxic"), table.drop("text"))
     new = spark.createDataFrame([("river stone zorglings market",), ("river stone garden market",), ("",), (None,)], "text string")
-    bad, good, empty, null = (r["score"] for r in model.score(new).collect())
-    assert bad > 0.5 > good and empty == null and 0 <= empty <= 1
+    bad, good, empty, null = (r[0] for r in new.select(model.chance(F.col("text"))).collect())
+    assert bad > 0.5 > good and empty == null and 0 <= empty < toxicity.TOXIC_FROM
+    ordinary = spark.createDataFrame([("the weather is fine",), ("Photosynthesis converts sunlight into chemical energy in plants.",),
+                                      ("Das Wetter ist schön heute",), ("你好世界",)], "text string")
+    assert all(r[0] < toxicity.TOXIC_FROM for r in ordinary.select(model.chance(F.col("text"))).collect())
+    untold = toxicity.fit_toxicity(table.drop("toxic"), table.drop("text").where("toxic = 0"))
+    assert all(r[0] < toxicity.TOXIC_FROM for r in new.select(untold.chance(F.col("text"))).collect())
+
+
+def test_letter_models_match_plain_kneser_ney():
+    words = {0: [b"river", b"stone", b"rivers", b"on"], 1: [b"zorg", b"river", b"zorgon"]}
+    runs = {kind: Counter(run for w in own for run in toxicity.letter_runs(w)) for kind, own in words.items()}
+    counts = {run: (runs[0][run], runs[1][run]) for run in runs[0] | runs[1]}
+    every = {run[at:] for run in counts for at in range(len(run))}
+
+    def shared(run):
+        if not run:
+            return 1 / 256
+        before = {letter: len({x for x in every if len(x) == len(run) + 1 and x[1:] == run[:-1] + bytes([letter])}) for letter in range(256)}
+        total, kinds = sum(before.values()), sum(n > 0 for n in before.values())
+        if not total:
+            return shared(run[1:])
+        return (max(before[run[-1]] - 0.75, 0) + 0.75 * kinds * shared(run[1:])) / total
+
+    def chance(kind, run):
+        after = Counter({x[-1]: n for x, n in runs[kind].items() if x[:-1] == run[:-1]})
+        if not after:
+            return shared(run[1:])
+        return (max(after[run[-1]] - 0.75, 0) + 0.75 * len(after) * shared(run[1:])) / sum(after.values())
+
+    ratios = toxicity.WordRatios(counts)
+    for word in (b"river", b"zorgs", b"stones", b"q"):
+        want = sum(math.log(chance(1, run) / chance(0, run)) for run in toxicity.letter_runs(word))
+        assert math.isclose(ratios[word], want, abs_tol=1e-12)
+    assert ratios.of_text("a river, ZORGS!") == max(ratios[b"a"], ratios[b"river"], ratios[b"zorgs"]) and ratios.of_text(None) == 0
+
+
+def test_notices_match_a_search_of_all_passages(spark):
+    # Notices and texts that only share their words, made up for the test.
+    gpl, mit = (next(n for n, label in license_scan.NOTICES.items() if label == k and len(n.split()) > 12) for k in ("gpl", "mit"))
+    texts = [
+        "Released in 1999 under the terms of a trade license, the album was recorded at MIT.", gpl.replace("GNU", "GNU Lesser"),
+        gpl, mit, f"x y z {mit.replace('free of charge', 'gratis')} and more", " ".join(sorted(mit.split())), "\n# ".join(gpl.split()), None, "",
+        " ".join(w for i, w in enumerate(gpl.split()) if i != 4), " ".join(gpl.split()[:14]), "It is licensed under the Apache License, Version 2.0.",
+    ]
+    split = lambda t: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) if w]
+    expected = {}
+    for i, text in enumerate(texts):
+        words, expected[i] = split(text), set()
+        for notice, label in license_scan.NOTICES.items():
+            own = split(notice)
+            width, pairs = len(own) + license_scan.SPARE, set(zip(own, own[1:]))
+            name = max((n for n in license_scan.NAMES if f" {n} " in f" {' '.join(own)} "), key=len, default="")
+            for at in range(max(1, len(words) - width + 1)):
+                passage = words[at : at + width]
+                if (len(set(passage) & set(own)) >= 0.9 * len(set(own)) - 1e-9 and f" {name} ".replace("  ", " ") in f" {' '.join(passage)} "
+                        and len(set(zip(passage, passage[1:])) & pairs) >= license_scan.IN_ORDER * len(pairs)):
+                    expected[i].add(label)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.similar_passages(rows, license_scan.NOTICES, 0.9).groupBy("doc_id").agg(F.collect_set("label")).collect()
+    assert {i: set(labels) for i, labels in found} == {i: labels for i, labels in expected.items() if labels}
+    assert not expected[0] and "gpl" not in expected[1] and expected[2] == {"gpl"} and expected[3] == {"mit"} and not expected[5]
 
 
 def test_empty_tables_give_empty_results(docs):
@@ -239,5 +307,6 @@ def test_empty_tables_give_empty_results(docs):
     assert packing.pack_sequences(none, tokenizer("word_bpe_49k.json")).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
-    assert fingerprints.fingerprint_with_edits(none).count() == 0
+    assert fingerprints.fingerprint_texts(none, ["doc_id"], "text").count() == 0
+    assert toxicity.fit_toxicity(none, none.select("doc_id", F.lit(1).alias("toxic"))).counts == {}
     assert hidden_markov.score_documents(none.withColumn("out", F.lit(False)), "out").count() == 0
