@@ -211,7 +211,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000)
     )
     plain = QualityModel(word_vectors(docs))
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_documents labels
-    found = known.select("good", "apart", plain.pooled(F.col("text")).alias("x")).where("x is not null").toPandas()
+    # Texts without words are left out here, as a filter in Spark would run over all documents.
+    found = known.select("good", "apart", plain.pooled(F.col("text")).alias("x")).toPandas().dropna()
     good, apart = found["good"].to_numpy(), found["apart"].to_numpy(dtype=bool)
     neutral = (good.sum() + 1) / (len(good) + 2)
     if len(set(good[~apart])) < 2:
