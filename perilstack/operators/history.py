@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import as_ntz
@@ -97,3 +97,18 @@ def redelivered(gone: DataFrame, later: DataFrame, entity: Entity) -> DataFrame:
     return again.groupBy(*entity.columns).agg(F.min("snapshot_at").alias("loaded_at")).withColumn(
         "record_source", F.lit(entity.record_source)
     )
+
+
+def compacted(history: DataFrame, entity: Entity) -> DataFrame:
+    """History without versions that repeat the load before.
+
+    An id's versions of one load are dropped when its load before held the same ones, nulls equal;
+    a change back to earlier values stays. Versions are compared by their number and two sums of
+    64-bit hashes, so a load of any size costs one row. Versions without an id stay.
+    """
+    values = [*entity.columns, *[F.col(c).isNull() for c in entity.columns]]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"h{seed}") for seed in (1, 2)]
+    loads = history.where(F.col(entity.key).isNotNull()).groupBy(entity.key, "loaded_at").agg(F.count("*").alias("n"), *sums)
+    held = F.struct("n", "h1", "h2")
+    repeats = loads.withColumn("same", F.lag(held).over(Window.partitionBy(entity.key).orderBy("loaded_at")) == held).where("same")
+    return history.join(repeats.select(entity.key, "loaded_at"), [entity.key, "loaded_at"], "left_anti").select(*history.columns)

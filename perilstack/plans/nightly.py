@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import as_ntz, batch_name
 from ..operators.audit import AUDITED, audit_slice
 from ..operators.curate import Curated, backfill_curated, nightly_winners, upsert
-from ..operators.history import new_versions, redelivered
+from ..operators.history import compacted, new_versions, redelivered
 from ..schemas import AUDIT_SCHEMA, BY_NAME, ENTITIES, POLICIES, Entity
 from .concurrent import levels, one_by_one, together
 from .marts import BUILDERS
@@ -205,29 +205,51 @@ class NightlyJob:
         together([lambda e=e: correct(e) for e in ENTITIES])
         self.note(batch, "undone")
         left = [dt.datetime.strptime(b, "%Y%m%d").date() for b in self.nights()]
-        runs = self.spark.createDataFrame([(d,) for d in left], "night date")
-
-        def curate(e: Entity) -> None:
-            since = f"{e.curated_table}_since"
-            parent = BY_NAME.get(e.parent)
-            from_night = parent and st.read_latest("curated", f"{parent.curated_table}_since")
-            current, own_since = backfill_curated(self.history(e), e, from_night, runs)
-            st.write("curated", e.curated_table, last, current)
-            if any(child.parent == e.name for child in ENTITIES):
-                st.write("curated", since, last, own_since)
+        self._curate_again(last, left)
 
         def audit(e: Entity) -> None:
             findings = audit_slice(e, self.history(e), self.curated_table(BY_NAME[e.parent]), self.history(POLICIES))
             st.write("audit", e.curated_table, last, findings)
 
-        for level in levels(list(ENTITIES)):
-            together([lambda e=e: curate(e) for e in level])
         current, as_of = self.curated(), max(left, default=night)
         together([
             *(lambda e=e: audit(e) for e in AUDITED),
             *(lambda name=name, build=build: st.write("marts", name, last, build(current, as_of)) for name, build in BUILDERS.items()),
         ])
 
+    def _curate_again(self, batch: str, nights: list[dt.date]) -> None:
+        """Rebuild the curated tables from history, as runs on these nights leave them."""
+        st, runs = self.store, self.spark.createDataFrame([(d,) for d in nights], "night date")
+
+        def curate(e: Entity) -> None:
+            parent = BY_NAME.get(e.parent)
+            from_night = parent and st.read_latest("curated", f"{parent.curated_table}_since")
+            current, since = backfill_curated(self.history(e), e, from_night, runs)
+            st.write("curated", e.curated_table, batch, current)
+            if any(child.parent == e.name for child in ENTITIES):
+                st.write("curated", f"{e.curated_table}_since", batch, since)
+
+        for level in levels(list(ENTITIES)):
+            together([lambda e=e: curate(e) for e in level])
+
+    def compact(self) -> None:
+        """Rid history of versions that repeat the load before, and rebuild the curated tables to match.
+
+        The audit log and the marts stay as they are, for they don't depend on such versions.
+        """
+        st = self.store
+
+        def shrink(e: Entity) -> None:
+            old = st.batches("history", e.history_table)
+            kept = compacted(self.history(e), e)
+            written = st.write_nights("history", e.history_table, kept, F.date_format("loaded_at", "yyyyMMdd"))
+            for b in set(old) - set(written):  # nothing of these is left
+                st.write("history", e.history_table, b, self.spark.createDataFrame([], e.history_schema()))
+
+        together([lambda e=e: shrink(e) for e in ENTITIES])
+        nights = self.nights()
+        self._curate_again(max(nights), [dt.datetime.strptime(b, "%Y%m%d").date() for b in nights])
+
     # --------------------------------------------------------------- sizes
     def table_sizes(self, last: str | None = None, with_raw: bool = True, with_marts: bool = True) -> DataFrame:
         """Row count of every stored table as it stood after batch ``last`` (default: the latest night); lazy."""

@@ -171,18 +171,41 @@ def late_parent_admissions(curated, snapshots: dict[str, DataFrame]) -> DataFram
     return _union(out)
 
 
-def out_of_term_claims(curated) -> DataFrame:
-    pols = curated["policies"].where(F.col("policy_id").isNotNull()).select("policy_id", "policy_type", "effective_date", "expiration_date")
-    j = curated["claims"].join(pols, "policy_id")
+def _claims_with_terms(curated) -> DataFrame:
+    """Curated claims with their policy's columns, and whether they fall outside its term."""
+    pols = curated["policies"].where(F.col("policy_id").isNotNull()).drop("loaded_at", "premium")
     dated = F.col("claim_date").isNotNull() & F.col("effective_date").isNotNull() & F.col("expiration_date").isNotNull()
     out = dated & ((F.col("claim_date") < F.col("effective_date")) | (F.col("claim_date") > F.col("expiration_date")))
-    return j.groupBy("policy_type").agg(
+    return curated["claims"].join(pols, "policy_id").withColumn("out_of_term", out)
+
+
+def out_of_term_claims(curated) -> DataFrame:
+    out = F.col("out_of_term")
+    return _claims_with_terms(curated).groupBy("policy_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("claims"),
         F.count(F.when(out, 1)).cast("bigint").alias("out_of_term"),
         F.coalesce(F.sum(F.when(out, F.col("claim_amount"))), F.lit(0)).cast(MONEY).alias("out_of_term_amount"),
     )
 
 
+def claims_covered_elsewhere(curated) -> DataFrame:
+    """Claims outside their policy's term, with the customer's other policies of that type in force that day.
+
+    Days are compared once per policy and date, so a policy with many claims on a day costs no more.
+    """
+    claims = _claims_with_terms(curated).where("out_of_term")
+    days = claims.select("policy_id", "claim_date", "customer_id", "policy_type").distinct()
+    others = curated["policies"].where(F.col("policy_id").isNotNull()).select(
+        F.col("policy_id").alias("other_id"), "customer_id", "policy_type", F.col("effective_date").alias("since"), F.col("expiration_date").alias("until")
+    )
+    covering = days.join(others, ["customer_id", "policy_type"]).where("other_id <> policy_id and claim_date between since and until")
+    found = covering.groupBy("policy_id", "claim_date").agg(F.count("*").alias("n"), F.min("other_id").alias("one"))
+    return claims.join(found, ["policy_id", "claim_date"], "left").select(
+        "claim_id", "policy_id", "claim_date", "claim_amount", F.coalesce("n", F.lit(0)).alias("covering_policies"),
+        F.when(F.col("n") == 1, F.col("one")).alias("covering_policy_id"),
+    )
+
+
 def policies_without_payments(curated) -> DataFrame:
     paid = curated["payments"].select("policy_id").where(F.col("policy_id").isNotNull()).distinct()
     return curated["policies"].join(paid, "policy_id", "left_anti").select("policy_id", "customer_id", "policy_type", "premium")

@@ -70,9 +70,7 @@ class Store:
             if "~" not in name or not self._fs.exists(self._Path(f"{base}/{name}/_SUCCESS")):
                 continue
             batch, attempt = name.split("~", 1)
-            found = {batch: f"{base}/{name}"}
-            if batch == MANY:
-                found = {n.split("=")[1]: f"{base}/{name}/{n}" for n in self._names(f"{base}/{name}") if n.startswith("batch=")}
+            found = self._nights_in(f"{base}/{name}") if batch == MANY else {batch: f"{base}/{name}"}
             for b, path in found.items():
                 if b not in best or attempt > best[b][0]:
                     best[b] = (attempt, path)
@@ -82,14 +80,18 @@ class Store:
         return {b: path for b, (_, path) in sorted(self._attempts(layer, table).items()) if before is None or b < before}
 
     # ------------------------------------------------------------ writes
-    def write(self, layer: str, table: str, batch: str, df: DataFrame, split: tuple[str, ...] = ()) -> None:
-        """Write one batch; with ``split`` its rows are kept apart by the values of those columns."""
+    def write(self, layer: str, table: str, batch: str, df: DataFrame, split: tuple[str, ...] = ()) -> str:
+        """Write one batch; with ``split`` its rows are kept apart by the values of those columns. Returns the folder."""
         path = f"{self._dir(layer, table)}/{batch}~{time.time_ns():020d}"
         df.write.mode("errorifexists").partitionBy(*split).parquet(path)
+        return path
 
-    def write_nights(self, layer: str, table: str, df: DataFrame, batch: Column, split: tuple[str, ...] = ()) -> None:
-        """Append the batches of several nights in one job; ``batch`` names each row's."""
-        self.write(layer, table, MANY, df.withColumn("batch", batch), split=("batch", *split))
+    def write_nights(self, layer: str, table: str, df: DataFrame, batch: Column, split: tuple[str, ...] = ()) -> list[str]:
+        """Append the batches of several nights in one job; ``batch`` names each row's. Returns those with rows."""
+        return list(self._nights_in(self.write(layer, table, MANY, df.withColumn("batch", batch), split=("batch", *split))))
+
+    def _nights_in(self, path: str) -> dict[str, str]:
+        return {name.split("=")[1]: f"{path}/{name}" for name in self._names(path) if name.startswith("batch=")}
 
     # ------------------------------------------------------------ reads
     def has_batch(self, layer: str, table: str, batch: str) -> bool:

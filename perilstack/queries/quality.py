@@ -71,6 +71,11 @@ def out_of_term_claims(spark: SparkSession, folder: str) -> DataFrame:
     return quality.out_of_term_claims(SnapshotState.of(spark, folder).curated)
 
 
+def claims_covered_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims outside their policy's term, and the customer's other policies that covered the day."""
+    return quality.claims_covered_elsewhere(SnapshotState.of(spark, folder).curated)
+
+
 def policies_without_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Curated policies with no curated payment."""
     return quality.policies_without_payments(SnapshotState.of(spark, folder).curated)

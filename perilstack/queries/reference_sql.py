@@ -947,3 +947,16 @@ WHERE {_CHANGED} OR a.loss_ratio IS DISTINCT FROM b.loss_ratio"""
 REFERENCE_SQL.update(
     {"policy_premium_coverage": POLICY_PREMIUM_COVERAGE, "profit_cube": PROFIT_CUBE, "restated_months": RESTATED_MONTHS}
 )
+
+CLAIMS_COVERED_ELSEWHERE = f"""{_chain(CUSTOMERS, POLICIES, CLAIMS)},
+outside AS (
+    SELECT c.*, p.customer_id, p.policy_type, row_number() OVER () AS row FROM cur_claims c JOIN cur_policies p ON c.policy_id = p.policy_id
+    WHERE c.claim_date < p.effective_date AND p.expiration_date IS NOT NULL OR c.claim_date > p.expiration_date AND p.effective_date IS NOT NULL)
+SELECT any_value(o.claim_id) AS claim_id, any_value(o.policy_id) AS policy_id, any_value(o.claim_date) AS claim_date,
+    any_value(o.claim_amount) AS claim_amount, count(q.policy_id) AS covering_policies,
+    CASE WHEN count(q.policy_id) = 1 THEN max(q.policy_id) END AS covering_policy_id
+FROM outside o LEFT JOIN cur_policies q ON q.policy_id <> o.policy_id AND q.customer_id = o.customer_id AND q.policy_type = o.policy_type
+    AND o.claim_date BETWEEN q.effective_date AND q.expiration_date
+GROUP BY o.row"""
+
+REFERENCE_SQL["claims_covered_elsewhere"] = CLAIMS_COVERED_ELSEWHERE
