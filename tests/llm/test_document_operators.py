@@ -1,6 +1,5 @@
 """Operators over documents against plain Python, on small texts made up for the tests."""
 
-import hashlib
 import math
 import re
 from collections import Counter, defaultdict
