@@ -99,7 +99,7 @@ def catch_up(job: NightlyJob, waiting: list[FileNight]) -> None:
     for night in sorted(waiting, key=lambda n: n.night):
         mark = f"files-{night.version}"
         if again or mark not in job.store.marks(night.batch):
-            replace = night.batch in job.nights()
+            replace = any(m.endswith("applied") for m in job.store.marks(night.batch))  # also if it was taken back since
             job.run(night.parsed, night.night, night.loaded_at, night.night, check_integrity=True, replace=replace)
             job.store.mark(night.batch, mark)
             again = True

@@ -100,6 +100,9 @@ class NightlyJob:
         if replace or not st.has_batch("history", e.history_table, batch):
             pinned = self.history(e, before=batch)
             st.write("history", e.history_table, batch, new_versions(pinned, self.raw(e, batch), e, loaded_at))
+            for b in st.batches("history", e.history_table):
+                if b.startswith(f"{batch}."):  # versions that came here when an earlier night was taken back
+                    st.write("history", e.history_table, b, self.spark.createDataFrame([], e.history_schema()))
 
     def _curate(self, e: Entity, batch: str, replace: bool) -> None:
         st = self.store
@@ -190,13 +193,15 @@ class NightlyJob:
         st, batch = self.store, batch_name(night)
         if batch not in self.nights():
             raise ValueError(f"no run of {night} to take back")
-        last = max(self.nights())
+        applied = self.nights()
+        last = max(applied)
         raw_rows = lambda e: T.StructType([*e.raw_schema(), T.StructField("loaded_at", T.TimestampNTZType())])
 
         def correct(e: Entity) -> None:
             own = [b for b in st.batches("history", e.history_table) if b.split(".")[0] == batch]
             gone = reduce(DataFrame.unionByName, [st.read_batch("history", e.history_table, b, e.history_schema()) for b in own], self.spark.createDataFrame([], e.history_schema()))
             later = st.read_all("raw", e.raw_table, raw_rows(e), after=upto(batch), part="loaded=true")
+            later = later.where(F.date_format("loaded_at", "yyyyMMdd").isin(applied))
             kept = redelivered(gone, later.withColumnRenamed("loaded_at", "snapshot_at"), e)
             st.write_nights("history", e.history_table, kept, F.concat(F.date_format("loaded_at", "yyyyMMdd"), F.lit(f".{batch}")))
             for b in own:

@@ -91,6 +91,13 @@ def test_a_file_night_can_be_taken_back(spark, small_dir):
         assert bag(df) == bag(want[name]), name
     catch_up(job, waiting)  # the bad files stay out
     assert waiting[0].batch not in job.nights()
+    waiting[0].version = "delivered again"
+    catch_up(job, waiting)
+    full = trial_job(spark, small_dir, "both-file-nights")
+    catch_up(full, waiting)
+    want = tables(full)
+    for name, df in tables(job).items():
+        assert bag(df) == bag(want[name]), name
 
 
 def test_a_new_generation_replaces_all_tables_at_once(spark):
