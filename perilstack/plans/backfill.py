@@ -213,6 +213,10 @@ class SnapshotState:
         together([lambda: self.run_nights, *(lambda n=n: self.histories[n] for n in chain)])
         return self._curate(name)[0]
 
+    def curated_since(self, name: str) -> DataFrame:
+        """The first night each id of an entity is curated."""
+        return self._curate(name)[1]
+
     @cached_property
     def curated(self) -> Curated:
         """All curated tables; the first request stages every entity, siblings side by side."""

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import calendar
-from ..plans import marts
+from ..plans import marts, treatments
 from ..plans.backfill import SnapshotState
 
 
@@ -66,6 +66,11 @@ def profit_cube(spark: SparkSession, folder: str) -> DataFrame:
     return SnapshotState.of(spark, folder).mart("profit_cube")
 
 
+def loss_ratio_by_treatment(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the loss ratios depend on the way bad data is treated, side by side."""
+    return treatments.loss_ratio_by_treatment(SnapshotState.of(spark, folder))
+
+
 def month_calendar(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Months from the first curated payment through ``as_of``."""
     st = SnapshotState.of(spark, folder)

@@ -960,3 +960,41 @@ FROM outside o LEFT JOIN cur_policies q ON q.policy_id <> o.policy_id AND q.cust
 GROUP BY o.row"""
 
 REFERENCE_SQL["claims_covered_elsewhere"] = CLAIMS_COVERED_ELSEWHERE
+
+# ------------------------------------------------------------------ treatments of bad data
+
+_SIGNED = """CASE WHEN endorsement_type = 'Coverage Increase' THEN abs(endorsement_amount)
+        WHEN endorsement_type IN ('Coverage Decrease', 'Cancellation') THEN -abs(endorsement_amount) ELSE endorsement_amount END"""
+# What each treatment replaces in the query for the loss ratio by policy type.
+_TREATED = {
+    "as built": {},
+    "endorsement signs": {"endorsement_date, 0, endorsement_amount,": f"endorsement_date, 0, {_SIGNED},"},
+    "payment signs": {
+        "FROM hist_payments h": "FROM (SELECT * REPLACE (abs(payment_amount) AS payment_amount) FROM hist_payments) h",
+    },
+    "dummy policies": {
+        "JOIN avail_policies a ON h.policy_id = a.id": "JOIN (SELECT DATE '0001-01-01' AS from_night) a ON h.policy_id IS NOT NULL",
+        "FROM cur_policies p LEFT JOIN": """FROM (SELECT policy_id, premium, customer_id, policy_type FROM cur_policies UNION ALL
+        SELECT DISTINCT policy_id, NULL, NULL, 'dummy' FROM ledger l
+        WHERE NOT EXISTS (SELECT 1 FROM cur_policies k WHERE k.policy_id = l.policy_id)) p LEFT JOIN""",
+    },
+    "no inverted terms": {
+        "FROM hist_policies h": "FROM (SELECT * FROM hist_policies WHERE (expiration_date < effective_date) IS NOT TRUE) h",
+    },
+}
+
+
+def _treated(changes: dict[str, str]) -> str:
+    sql = LOSS_RATIO_BY_POLICY_TYPE
+    for old, new in changes.items():
+        sql = sql.replace(old, new)
+    return sql
+
+
+LOSS_RATIO_BY_TREATMENT = f"""WITH treated AS ({' UNION ALL '.join(
+    f"SELECT '{name}' AS treatment, * FROM ({_treated(changes)})" for name, changes in _TREATED.items())})
+SELECT t.treatment, t.policy_type, t.type_payments_endorsements, t.type_claims, t.loss_ratio,
+    CAST(t.loss_ratio - b.loss_ratio AS DECIMAL(20,8)) AS ratio_change
+FROM treated t LEFT JOIN treated b ON b.treatment = 'as built' AND b.policy_type IS NOT DISTINCT FROM t.policy_type"""
+
+REFERENCE_SQL["loss_ratio_by_treatment"] = LOSS_RATIO_BY_TREATMENT

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import marts, reports
+from ..plans import claim_risk, marts, reports
 from ..plans.backfill import SnapshotState
 
 
@@ -132,3 +134,8 @@ def linear_trend_best_worst_segments(spark: SparkSession, folder: str, k: int =
 def segment_trend_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly claims and payments of every segment with their fitted lines, ready to chart."""
     return reports.segment_trend_lines(_m3(spark, folder))
+
+
+def predict_claiming_policies(spark: SparkSession, folder: str, cutoff=dt.date(2025, 10, 31)) -> DataFrame:
+    """Policies in force on the cutoff, scored by how likely they are to claim within a year."""
+    return claim_risk.claim_risk(SnapshotState.of(spark, folder).curated, cutoff)
