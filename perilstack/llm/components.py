@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilstack.llm.staging import stage
 
+SLOTS = 64
+
 
 def _stars(links: DataFrame, of_larger: bool) -> DataFrame:
-    """Hang each node's larger (or smaller) neighbours on the least node next to it."""
+    """Hang each node's larger (or smaller) neighbours on the least node next to it.
+
+    A node's neighbours are dealt to ``SLOTS`` keys, since a whole large group may hang on one
+    node. Only one row per key then meets at the node itself.
+    """
     if of_larger:
         sides = links.union(links.select("low", "high").toDF("high", "low"))
     else:
         sides = links
-    sides = sides.toDF("node", "near")
-    least = sides.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
-    hung = sides.join(least, "node")
+    sides = sides.toDF("node", "near").withColumn("slot", F.pmod(F.xxhash64("near"), F.lit(SLOTS)))
+    in_slot = sides.groupBy("node", "slot").agg(F.min("near").alias("least"))
+    least = in_slot.withColumn("least", F.least("node", F.min("least").over(Window.partitionBy("node"))))
+    hung = sides.join(least, ["node", "slot"])
     if of_larger:
         hung = hung.where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low"))
     else:
