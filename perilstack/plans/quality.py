@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import audit as au
-from ..schemas import BY_NAME, CLAIMS, CUSTOMERS, ENDORSEMENTS, ENTITIES, MONEY, PAYMENTS, POLICIES
+from ..schemas import BY_NAME, CLAIMS, CUSTOMERS, ENDORSEMENTS, ENTITIES, MONEY, PAYMENTS, POLICIES, Entity
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:
@@ -29,47 +29,35 @@ def customer_version_timeline(history: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def _night_index(snapshot: DataFrame) -> DataFrame:
-    """Distinct nights of one snapshot table, numbered in order (a tiny table)."""
+def _changes_by_night(history: DataFrame, snapshot: DataFrame, entity: Entity) -> DataFrame:
+    """One entity's new, changed and vanished ids per night, zeros included.
+
+    History and snapshot meet in one row per id, which holds the nights of each.
+    """
+    key = F.col(entity.key).alias("id")
+    stored = history.select(key, F.to_date("loaded_at").alias("night"), F.lit(True).alias("in_history"))
+    seen = snapshot.select(key, F.to_date("snapshot_at").alias("night"), F.lit(False).alias("in_history"))
     nights = snapshot.select(F.to_date("snapshot_at").alias("night")).distinct()
-    return nights.withColumn("idx", F.row_number().over(Window.orderBy("night")))
+    nights_of = lambda rows: F.sort_array(F.collect_set(F.when(rows, F.col("night"))))
+    ids = stored.union(seen).where(F.col("id").isNotNull()).groupBy("id").agg(
+        nights_of(F.col("in_history")).alias("stored"), nights_of(~F.col("in_history")).alias("present")
+    ).withColumn("nights", nights.agg(F.sort_array(F.collect_set("night"))).scalar())
+    following = F.transform("present", lambda night: F.get("nights", F.array_position("nights", night).cast("int")))
+    changes = {
+        "new_ids": F.slice("stored", 1, 1),
+        "changed_ids": F.slice("stored", 2, F.size("stored")),
+        "vanished_ids": F.array_compact(F.array_except(following, "present")),
+    }
+    named_as = lambda name: lambda night: F.struct(night.alias("night"), F.lit(name).alias("change"))
+    named = [F.transform(on, named_as(name)) for name, on in changes.items()]
+    marked = ids.select(F.inline(F.concat(*named)))
+    counts = [F.count_if(F.col("change") == name).alias(name) for name in changes]
+    return marked.union(nights.select("night", F.lit(None))).groupBy(F.lit(entity.history_table).alias("table_name"), "night").agg(*counts)
 
 
 def daily_change_summary(histories: dict[str, DataFrame], snapshots: dict[str, DataFrame]) -> DataFrame:
-    out = []
-    for e in ENTITIES:
-        h = histories[e.name].where(F.col(e.key).isNotNull()).select(e.key, F.to_date("loaded_at").alias("night"))
-        first = h.groupBy(e.key).agg(F.min("night").alias("first"))
-        marked = h.join(first, e.key)
-        per_night = marked.groupBy("night").agg(
-            F.countDistinct(F.when(F.col("night") == F.col("first"), F.col(e.key))).alias("new_ids"),
-            F.countDistinct(F.when(F.col("night") > F.col("first"), F.col(e.key))).alias("changed_ids"),
-        )
-        snap = snapshots[e.name]
-        idx = _night_index(snap)
-        present = (
-            snap.where(F.col(e.key).isNotNull())
-            .select(e.key, F.to_date("snapshot_at").alias("night"))
-            .distinct()
-            .join(F.broadcast(idx), "night")
-        )
-        prev = present.select(e.key, (F.col("idx") + 1).alias("idx"))
-        gone = prev.join(present.select(e.key, "idx"), [e.key, "idx"], "left_anti").groupBy("idx").agg(
-            F.count(F.lit(1)).alias("vanished_ids")
-        )
-        rows = (
-            idx.join(per_night, "night", "left")
-            .join(gone, "idx", "left")
-            .select(
-                F.lit(e.history_table).alias("table_name"),
-                "night",
-                F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids"),
-                F.coalesce("changed_ids", F.lit(0)).cast("bigint").alias("changed_ids"),
-                F.coalesce("vanished_ids", F.lit(0)).cast("bigint").alias("vanished_ids"),
-            )
-        )
-        out.append(rows)
-    return _union(out)
+    """Per history table and night: ids that arrived, changed or vanished."""
+    return _union([_changes_by_night(histories[e.name], snapshots[e.name], e) for e in ENTITIES])
 
 
 def finding_first_seen(histories: dict[str, DataFrame], curated) -> DataFrame:
