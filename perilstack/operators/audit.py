@@ -4,7 +4,11 @@ Each curated entity owns one slice of the shared log (``table_name = trn_<entity
 replaces only that slice. Findings: inverted policy dates, non-positive payments, and
 rows whose non-null parent id is not curated. Endorsements are checked against policy
 *history*, and their reason comes out null. Corrected rows stay flagged because every
-version is scanned; null amounts, dates and keys raise nothing.
+version counts; null amounts, dates and keys raise nothing.
+
+A finding about a row's own values stays for good, while one about a missing parent goes once
+the parent comes. So a night's slice follows from the last one, the new versions and the
+versions that still wait for a parent (:func:`audit_changes`), without a look at all of history.
 """
 
 from __future__ import annotations
@@ -74,6 +78,20 @@ def audit_slice(
     return out.distinct()
 
 
+def audit_changes(
+    entity: Entity, last_slice: DataFrame, new: DataFrame, waiting: DataFrame | None,
+    curated_parent: DataFrame | None = None, policy_history: DataFrame | None = None,
+) -> DataFrame:
+    """Tonight's slice from the last one; equal to :func:`audit_slice` over all of history.
+
+    ``new`` holds the history versions added since, ``waiting`` every version whose parent id is
+    not curated.
+    """
+    versions = new.unionByName(waiting) if entity.parent else new
+    lasting = last_slice.where(F.col("reason").isin(INVERTED_DATES, NON_POSITIVE))
+    return lasting.unionByName(audit_slice(entity, versions, curated_parent, policy_history)).distinct()
+
+
 def append_new(log: DataFrame, findings: DataFrame) -> DataFrame:
     """Append-style audit: findings the log does not already hold (a null never matches)."""
     cols = ["table_name", "table_id", "reason", "action_taken"]

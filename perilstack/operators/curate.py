@@ -8,7 +8,8 @@ null-id row: the newest null-id candidate of that run.
 
 Two ways to get the same table:
 
-* :func:`nightly_winners` and :func:`upsert` run one night against stored state.
+* :func:`advance` takes last night's table one night further. It reads only the versions that
+  became candidates since: new ones, and older ones whose parent has come.
 * :func:`backfill_curated` gives the table after a whole sequence of nights in one
   declarative pass. History and parents only ever grow, so a version stays a candidate
   from the night it and its parent are both present; the current row per id is then the
@@ -51,24 +52,31 @@ def valid_versions(history: DataFrame, entity: Entity) -> DataFrame:
 # ---------------------------------------------------------------- one night
 
 
-def nightly_winners(history: DataFrame, entity: Entity, parent_ids: DataFrame | None) -> DataFrame:
-    """Tonight's best candidate per id, plus the newest null-id candidate.
+def admitted(versions: DataFrame, entity: Entity, parent_ids: DataFrame | None) -> DataFrame:
+    """Versions that are candidates: they pass the entity's filter and their parent is curated.
 
     ``parent_ids`` holds one column, the parent key, of the curated parent table.
     """
-    cands = valid_versions(history, entity)
+    cands = valid_versions(versions, entity)
     if entity.parent:
         cands = cands.join(parent_ids.select(F.col(parent_ids.columns[0]).alias(entity.fk)), entity.fk, "left_semi")
-    keyed = cands.where(F.col(entity.key).isNotNull()).groupBy(entity.key).agg(_best(entity)).select(*_unpack(entity))
-    nulls = cands.where(F.col(entity.key).isNull()).agg(_best(entity)).where(F.col("_best").isNotNull())
-    nulls = nulls.select(F.lit(None).cast("bigint").alias(entity.key), "_best").select(*_unpack(entity))
-    return keyed.unionByName(nulls)
+    return cands.select(*entity.columns, "loaded_at")
+
 
+def advance(current: DataFrame, fresh: DataFrame, entity: Entity) -> DataFrame:
+    """Update or insert the ids of tonight's new candidates, and never delete.
 
-def upsert(current: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """Update matching ids, insert the rest, never delete."""
-    kept = current.join(winners.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    return kept.unionByName(winners.select(*current.columns))
+    A candidate stays one for good, so an id's best version is its current row or a new one. Rows
+    of other ids pass through; they aren't shuffled if Spark finds the new candidates small enough
+    to broadcast. The best null-id candidate so far is added once more.
+    """
+    key, ids = F.col(entity.key), fresh.select(entity.key)
+    contenders = current.join(ids, entity.key, "left_semi").unionByName(fresh.where(key.isNotNull()))
+    winners = contenders.groupBy(entity.key).agg(_best(entity)).select(*_unpack(entity))
+    nulls = current.where(key.isNull()).unionByName(fresh.where(key.isNull())).agg(_best(entity)).where(F.col("_best").isNotNull())
+    nulls = nulls.select(F.lit(None).cast("bigint").alias(entity.key), "_best").select(*_unpack(entity))
+    untouched = current.join(ids, entity.key, "left_anti")
+    return untouched.unionByName(winners).unionByName(nulls)
 
 
 # ---------------------------------------------------------------- many nights

@@ -5,6 +5,9 @@ when its batch is already committed, and every read is pinned to the batches bef
 tonight, so restarting an interrupted night finishes with the same state as one
 uninterrupted run: no history version is appended twice, no curated row is lost or
 doubled, and no half-written table is ever visible (see :mod:`perilstack.plans.store`).
+
+Curation and the audit work from what changed: the history versions added since the last
+run, and those that wait for a parent, which are kept in a table of their own.
 On request a finished night is run again from corrected files, or taken back.
 """
 
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.calendar import as_ntz, batch_name
-from ..operators.audit import AUDITED, audit_slice
-from ..operators.curate import Curated, backfill_curated, nightly_winners, upsert
+from ..operators.audit import AUDITED, audit_changes, audit_slice, orphans
+from ..operators.curate import Curated, admitted, advance, backfill_curated
 from ..operators.history import compacted, new_versions, redelivered
 from ..schemas import AUDIT_SCHEMA, BY_NAME, ENTITIES, POLICIES, Entity
 from .concurrent import levels, one_by_one, together
@@ -33,6 +36,10 @@ AUDIT_TABLE = "cleaned_data"
 REJECTED = T.StructType().add("file_name", "string").add("line_no", "long").add("line", "string").add("reason", "string")
 
 
+def night_date(batch: str) -> dt.date:
+    return dt.datetime.strptime(batch, "%Y%m%d").date()
+
+
 class RunInterrupted(RuntimeError):
     """Raised by ``stop_after`` to simulate a run that died part-way."""
 
@@ -104,19 +111,40 @@ class NightlyJob:
                 if b.startswith(f"{batch}."):  # versions that came here when an earlier night was taken back
                     st.write("history", e.history_table, b, self.spark.createDataFrame([], e.history_schema()))
 
+    def _added_since(self, layer: str, e: Entity, batch: str) -> tuple[DataFrame, str]:
+        """History versions up to tonight that an entity's last table in ``layer`` didn't know, and that table's batch."""
+        last = max((b for b in self.store.batches(layer, e.curated_table) if b < batch), default="")
+        added = self.store.read_all("history", e.history_table, e.history_schema(), after=upto(last) or "", before=upto(batch))
+        return added, last
+
+    def waiting(self, e: Entity, batch: str) -> DataFrame:
+        """History versions whose parent isn't curated as of a batch."""
+        table = f"{e.curated_table}_waiting"
+        if self.store.has_batch("curated", table, batch):
+            return self.store.read_batch("curated", table, batch, e.history_schema())
+        parent = BY_NAME[e.parent]
+        return orphans(self.history(e, last=batch), e, self.curated_table(parent, last=batch).select(parent.key)).select(e.history_schema().names)
+
     def _curate(self, e: Entity, batch: str, replace: bool) -> None:
-        st = self.store
-        hist = self.history(e, last=batch)
-        parent = BY_NAME.get(e.parent)
+        st, parent = self.store, BY_NAME.get(e.parent)
+        parents = self.curated_table(parent, last=batch) if parent else None
         if replace or not st.has_batch("curated", e.curated_table, batch):
+            fresh, last = self._added_since("curated", e, batch)
             parent_ids = None
             if parent:
-                parent_ids = self.curated_table(parent, last=batch).select(parent.key).where(F.col(parent.key).isNotNull())
+                parent_ids = parents.select(parent.key).where(F.col(parent.key).isNotNull())
+                if last:
+                    fresh = fresh.unionByName(self.waiting(e, last))
+                left = orphans(fresh, e, parent_ids).select(e.history_schema().names)
+                st.write("curated", f"{e.curated_table}_waiting", batch, left)
             current = self.curated_table(e, before=batch)
-            st.write("curated", e.curated_table, batch, upsert(current, nightly_winners(hist, e, parent_ids), e.key))
+            st.write("curated", e.curated_table, batch, advance(current, admitted(fresh, e, parent_ids), e))
         if e in AUDITED and (replace or not st.has_batch("audit", e.curated_table, batch)):
-            parent_cur = self.curated_table(parent, last=batch) if parent else None
-            findings = audit_slice(e, hist, curated_parent=parent_cur, policy_history=self.history(POLICIES, last=batch))
+            added, _ = self._added_since("audit", e, batch)
+            findings = audit_changes(
+                e, st.read_latest("audit", e.curated_table, AUDIT_SCHEMA, before=batch), added, self.waiting(e, batch) if parent else None,
+                curated_parent=parents, policy_history=self.history(POLICIES, last=batch),
+            )
             st.write("audit", e.curated_table, batch, findings)
 
     def run(
@@ -146,6 +174,9 @@ class NightlyJob:
         stamps = loaded_at if isinstance(loaded_at, dict) else {e.name: loaded_at for e in ENTITIES}
         todo = [e for e in ENTITIES if entities is None or e.name in entities]
         step = one_by_one if stop_after else together
+        earlier = [b for b in st.runs() if b < batch]
+        if replace and not set(earlier) <= set(self.nights()):  # tables of nights after one taken back still show it
+            self._rebuild(max(earlier))
 
         step([lambda e=e: self.load(e, batch, raw[e.name], stamps[e.name], replace) for e in todo])
 
@@ -209,28 +240,33 @@ class NightlyJob:
 
         together([lambda e=e: correct(e) for e in ENTITIES])
         self.note(batch, "undone")
-        left = [dt.datetime.strptime(b, "%Y%m%d").date() for b in self.nights()]
-        self._curate_again(last, left)
+        self._rebuild(last)
+        current, as_of = self.curated(), max(map(night_date, self.nights()), default=night)
+        together([lambda name=name, build=build: st.write("marts", name, last, build(current, as_of)) for name, build in BUILDERS.items()])
+
+    def _rebuild(self, batch: str) -> None:
+        """Derive curated tables and audit log as of a batch from all of history up to it."""
+        self._curate_again(batch)
 
         def audit(e: Entity) -> None:
-            findings = audit_slice(e, self.history(e), self.curated_table(BY_NAME[e.parent]), self.history(POLICIES))
-            st.write("audit", e.curated_table, last, findings)
+            parent = self.curated_table(BY_NAME[e.parent], last=batch)
+            self.store.write("audit", e.curated_table, batch, audit_slice(e, self.history(e, last=batch), parent, self.history(POLICIES, last=batch)))
 
-        current, as_of = self.curated(), max(left, default=night)
-        together([
-            *(lambda e=e: audit(e) for e in AUDITED),
-            *(lambda name=name, build=build: st.write("marts", name, last, build(current, as_of)) for name, build in BUILDERS.items()),
-        ])
+        together([lambda e=e: audit(e) for e in AUDITED])
 
-    def _curate_again(self, batch: str, nights: list[dt.date]) -> None:
-        """Rebuild the curated tables from history, as runs on these nights leave them."""
-        st, runs = self.store, self.spark.createDataFrame([(d,) for d in nights], "night date")
+    def _curate_again(self, batch: str) -> None:
+        """Rebuild the curated tables as of a batch from history, as the nights up to it leave them."""
+        st = self.store
+        runs = self.spark.createDataFrame([(night_date(b),) for b in self.nights() if b <= batch], "night date")
 
         def curate(e: Entity) -> None:
-            parent = BY_NAME.get(e.parent)
-            from_night = parent and st.read_latest("curated", f"{parent.curated_table}_since")
-            current, since = backfill_curated(self.history(e), e, from_night, runs)
+            parent, history = BY_NAME.get(e.parent), self.history(e, last=batch)
+            from_night = parent and st.read_latest("curated", f"{parent.curated_table}_since", before=upto(batch))
+            current, since = backfill_curated(history, e, from_night, runs)
             st.write("curated", e.curated_table, batch, current)
+            if parent:
+                ids = self.curated_table(parent, last=batch).select(parent.key)
+                st.write("curated", f"{e.curated_table}_waiting", batch, orphans(history, e, ids).select(e.history_schema().names))
             if any(child.parent == e.name for child in ENTITIES):
                 st.write("curated", f"{e.curated_table}_since", batch, since)
 
@@ -252,8 +288,7 @@ class NightlyJob:
                 st.write("history", e.history_table, b, self.spark.createDataFrame([], e.history_schema()))
 
         together([lambda e=e: shrink(e) for e in ENTITIES])
-        nights = self.nights()
-        self._curate_again(max(nights), [dt.datetime.strptime(b, "%Y%m%d").date() for b in nights])
+        self._curate_again(max(self.nights()))
 
     # --------------------------------------------------------------- sizes
     def table_sizes(self, last: str | None = None, with_raw: bool = True, with_marts: bool = True) -> DataFrame:
