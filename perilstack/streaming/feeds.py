@@ -1,7 +1,8 @@
 """Stream sources and the run loop shared by the streaming jobs.
 
-Sources are Structured Streaming file streams over Parquet folders (one micro-batch per
-new file with ``maxFilesPerTrigger``). Runs use ``availableNow`` triggers: process what
+Sources are Structured Streaming file streams over Parquet folders. A micro-batch takes new
+files up to ``BATCH_BYTES``, so the number of batches of a backlog follows from its size and not
+from the number of its files. Runs use ``availableNow`` triggers: process what
 has arrived, checkpoint offsets and state under the shared folder, and stop - a restart
 with the same checkpoint resumes exactly where the last run committed.
 """
@@ -13,6 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Files that one micro-batch takes from a feed, together; a larger file makes a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
 def source_path(spark: SparkSession, folder: str, table: str) -> str:
     """Path a file stream can watch: the table folder, or a one-file glob for a single file."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
@@ -25,9 +30,9 @@ def source_path(spark: SparkSession, folder: str, table: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(
         source_path(spark, folder, table)
     )
 

@@ -18,16 +18,19 @@ to it, and state survives restarts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import as_ntz, yearmonth
 from ..operators.audit import INVERTED_ACTION, INVERTED_DATES, NON_POSITIVE, NON_POSITIVE_ACTION
-from ..operators.history import new_versions
+from ..operators.history import backfill_history, dedupe_survivors, new_versions
+from ..plans.concurrent import together
 from ..plans.nightly import NightlyJob
-from ..plans.store import Store
-from ..schemas import BY_NAME, CLAIMS, CUSTOMERS, PAYMENTS, POLICIES, Entity
+from ..plans.store import Store, upto
+from ..schemas import AUDIT_SCHEMA, BY_NAME, CLAIMS, CUSTOMERS, ENTITIES, PAYMENTS, POLICIES, Entity
 from ..sources import landing
 from .feeds import read_stream, run_until_caught_up
 
@@ -48,6 +51,50 @@ def merge_keyed(store: Store, table: str, updates: DataFrame, keys: list[str], t
     store.write("stream", table, token, kept.unionByName(updates))
 
 
+# ---------------------------------------------------------------- nights of a feed
+
+NIGHT = "yyyyMMddHHmmss"
+
+
+class NightFeed:
+    """One entity's snapshot rows as they arrive, put down by night in batches ``<night>.<micro-batch>``."""
+
+    def __init__(self, store: Store, root: str, entity: Entity):
+        self.store, self.root, self.entity = store, root, entity
+        self.table = f"nights_{entity.name}"
+        self.schema = T.StructType([*entity.raw_schema(), T.StructField("snapshot_at", T.TimestampNTZType())])
+
+    def receive(self, folder: str) -> None:
+        """Take every row that has arrived since the last run."""
+        e = self.entity
+        src = read_stream(self.store.spark, folder, e.snapshot_table)
+        rows = src.select(*[F.col(c).cast(t).alias(c) for c, t in e.fields], "snapshot_at")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            night = F.concat(F.date_format("snapshot_at", NIGHT), F.lit(f".{_token(batch_id)}"))
+            self.store.write_nights("stream", self.table, batch, night)
+
+        run_until_caught_up(rows, f"{self.root}/_checkpoints/{e.name}", handle)
+
+    def nights(self) -> list[str]:
+        return sorted({b.split(".")[0] for b in self.store.batches("stream", self.table)})
+
+    def unfinished(self) -> tuple[str | None, str]:
+        """The first night with rows that haven't been worked out, and the last micro-batch so far."""
+        done = max(self.store.marks(self.table), default="")
+        parts = [b.split(".") for b in self.store.batches("stream", self.table)]
+        return min((night for night, token in parts if token > done), default=None), max((token for _, token in parts), default="")
+
+    def finish(self, token: str) -> None:
+        """Record that the rows of all micro-batches up to ``token`` have been worked out."""
+        if token:
+            self.store.mark(self.table, token)
+
+    def rows(self, first: str, last: str | None = None) -> DataFrame:
+        """Rows of the nights from ``first`` on, up to ``last``; a date stands for all its nights."""
+        return self.store.read_all("stream", self.table, self.schema, after=first, before=upto(last))
+
+
 # ---------------------------------------------------------------- history upkeep
 
 
@@ -241,55 +288,26 @@ CLAIM_CHAIN = (CUSTOMERS, POLICIES, CLAIMS)
 
 
 def curated_claims(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Curated claims kept current from three feeds that advance night by night together.
+    """Curated claims kept current from three feeds, whose nights are applied in step.
 
-    Each trigger stages its rows; every night that all three feeds have moved past runs
-    the nightly job for customers, policies and claims, so a claim waits in history
-    until its policy is curated and is admitted on that night. When rows arrive for a
-    night that an earlier run closed, that night and those after it are run again.
+    Once the feeds are caught up, every night with new rows runs the nightly job for customers,
+    policies and claims, so a claim waits in history until its policy is curated and is admitted
+    on that night. When rows arrive for a night that an earlier run closed, that night and those
+    after it are run again.
     """
     store = Store(spark, root)
     job = NightlyJob(spark, Store(spark, f"{root}/state"))
-    feeds = []
-    for e in CLAIM_CHAIN:
-        s = read_stream(spark, folder, e.snapshot_table)
-        payload = F.to_json(F.struct(*[F.col(c) for c in e.columns]))
-        feeds.append(s.select(F.lit(e.name).alias("entity"), "snapshot_at", payload.alias("row")))
-    src = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
-    schema = "entity string, snapshot_at timestamp_ntz, row string"
-
-    def finish(include_last: bool, since: dt.date | None = None) -> None:
-        pending = store.read_all("stream", "pending", schema)
-        finished = store.marks("stream_nights")
-        if finished:
-            last = dt.datetime.strptime(finished[-1], "%Y%m%d").date()
-            unfinished = F.to_date("snapshot_at") > F.lit(last)
-            pending = pending.where(unfinished if since is None else unfinished | (F.to_date("snapshot_at") >= F.lit(since)))
-        # one row per entity and night: bounded by the number of nights
-        seen = pending.groupBy("entity").agg(F.max(F.to_date("snapshot_at")).alias("m")).collect()
-        nights = sorted({r["n"] for r in pending.select(F.to_date("snapshot_at").alias("n")).distinct().collect()})
-        if not nights:
-            return
-        ready = min(r["m"] for r in seen) if len(seen) == len(CLAIM_CHAIN) else None
-        for night in nights:
-            closed = f"{night:%Y%m%d}" in finished
-            if not closed and not include_last and (ready is None or night >= ready):
-                break
-            tonight = pending.where(F.to_date("snapshot_at") == F.lit(night))
-            raw, stamps = {}, {}
-            for e in CLAIM_CHAIN:
-                part = tonight.where(F.col("entity") == e.name)
-                raw[e.name] = part.select(F.from_json("row", e.raw_schema()).alias("r")).select("r.*")
-                ts = part.agg(F.max("snapshot_at")).first()[0]
-                stamps[e.name] = ts or dt.datetime.combine(night, dt.time(1, 0))
-            job.run(raw, night, stamps, night, entities=[e.name for e in CLAIM_CHAIN], replace=True)
-            store.mark("stream_nights", f"{night:%Y%m%d}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write("stream", "pending", _token(batch_id), batch)
-        finish(include_last=False, since=batch.agg(F.min(F.to_date("snapshot_at"))).first()[0])
-
-    run_until_caught_up(src, f"{root}/_checkpoints/claims", handle, mode="append")
-    finish(include_last=True)
+    feeds = {e.name: NightFeed(store, root, e) for e in CLAIM_CHAIN}
+    together([lambda feed=feed: feed.receive(folder) for feed in feeds.values()])
+    todo = {name: feed.unfinished() for name, feed in feeds.items()}
+    since = min((night[:8] for night, _ in todo.values() if night), default=None)
+    for day in sorted({night[:8] for feed in feeds.values() for night in feed.nights()}):
+        if since is None or day < since:
+            continue
+        night = dt.datetime.strptime(day, "%Y%m%d").date()
+        raw = {name: feed.rows(day, day) for name, feed in feeds.items()}
+        stamps = {name: rows.agg(F.max("snapshot_at")).first()[0] or dt.datetime.combine(night, dt.time(1, 0)) for name, rows in raw.items()}
+        job.run(raw, night, stamps, night, entities=list(feeds), replace=True)
+    for name, (_, token) in todo.items():
+        feeds[name].finish(token)
     return job.curated_table(CLAIMS)
-

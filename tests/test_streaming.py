@@ -12,7 +12,12 @@ import pytest
 from perilstack.plans.backfill import SnapshotState
 from perilstack.queries import streams
 from perilstack.schemas import CLAIMS, PAYMENTS
-from perilstack.streaming import jobs
+from perilstack.streaming import feeds, jobs
+
+
+@pytest.fixture(autouse=True)
+def a_file_per_batch(monkeypatch):
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1, raising=False)
 
 
 def split_feed(src_file, out_dir, id_col, parts=2):
