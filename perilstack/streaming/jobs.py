@@ -261,24 +261,35 @@ def late_arrivals(spark: SparkSession, folder: str, root: str, lateness_days: in
 
 
 def landing_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Parse landing chunks as they arrive: rows per entity, quarantined lines, chunk counts."""
+    """Parse landing chunks as they arrive: rows per entity, quarantined lines, chunk counts.
+
+    Each line is parsed once. Typed rows and rejected lines are written together, with the chunk
+    that they came from, and the counts are taken from what was written.
+    """
     store = Store(spark, root)
     src = read_stream(spark, folder, "landing_files").select("file_name", "line_no", "line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tok = _token(batch_id)
-        batch = batch.persist()
-        for e in BY_NAME.values():
-            store.write("stream", f"raw_{e.name}", tok, landing.load_entity(batch, e))
-        store.write("stream", "rejects", tok, landing.rejects(batch))
-        store.write("stream", "chunk_counts", tok, landing.data_line_counts(batch))
-        batch.unpersist()
-
-    run_until_caught_up(src, f"{root}/_checkpoints/landing", handle, mode="append")
-    counts = store.read_all("stream", "chunk_counts", "file_name string, data_lines bigint, loaded_rows bigint, rejected_lines bigint")
-    return counts.groupBy("file_name").agg(
-        F.sum("loaded_rows").cast("bigint").alias("loaded_rows"),
-        F.sum("rejected_lines").cast("bigint").alias("rejected_lines"),
+        def load(e: Entity) -> None:
+            bad = F.col("reject_reason").isNotNull()
+            store.write("stream", f"raw_{e.name}", _token(batch_id), landing.parse_lines(batch, e).select(
+                "file_name", *e.columns, *[F.when(bad, F.col(c)).alias(c) for c in ("line_no", "line")],
+                F.col("reject_reason").alias("reason"), (~bad).alias("loaded"),
+            ), split=("loaded",))
+
+        chunks = batch.select("file_name").distinct()
+        together([*(lambda e=e: load(e) for e in ENTITIES), lambda: store.write("stream", "chunks", _token(batch_id), chunks)])
+
+    run_until_caught_up(src, f"{root}/_checkpoints/landing", handle)
+    name = T.StructType().add("file_name", "string")
+    counted = [store.read_all("stream", "chunks", name).select("file_name", F.lit(0).alias("loaded"), F.lit(0).alias("rejected"))]
+    for e in ENTITIES:
+        for loaded in (1, 0):
+            lines = store.read_all("stream", f"raw_{e.name}", name, part="loaded=true" if loaded else "loaded=false")
+            counted.append(lines.select("file_name", F.lit(loaded).alias("loaded"), F.lit(1 - loaded).alias("rejected")))
+    return reduce(DataFrame.unionByName, counted).groupBy("file_name").agg(
+        F.sum("loaded").cast("bigint").alias("loaded_rows"),
+        F.sum("rejected").cast("bigint").alias("rejected_lines"),
     )
 
 

@@ -122,3 +122,16 @@ def test_stream_findings(spark, feed, small_dir):
         k = ("trn_policies", r["policy_id"])
         want[k] = min(want.get(k, r["snapshot_at"]), r["snapshot_at"])
     assert got == want
+
+
+def test_landing_chunks_are_counted_without_parsing_again(spark, tmp_path):
+    # made-up lines: one policy line is a field short, and one file brings nothing but its header
+    lines = [
+        ("customers_20261104_000.csv", 1, "customer_id,customer_name,state,industry"), ("customers_20261104_000.csv", 2, "1,Some Name,MI,Retail"),
+        ("policies_20261104_000.csv", 1, "header"), ("policies_20261104_000.csv", 2, "1,2"), ("claims_20261104_000.csv", 1, "header"),
+    ]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/in/landing_files.parquet")
+    counts = {tuple(r) for r in jobs.landing_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/state").collect()}
+    assert counts == {("customers_20261104_000.csv", 1, 0), ("policies_20261104_000.csv", 0, 1), ("claims_20261104_000.csv", 0, 0)}
+    rejected = spark.read.parquet(*map(str, (tmp_path / "state/stream/raw_policies").glob("*/loaded=false"))).select("line_no", "line", "reason").collect()
+    assert [tuple(r) for r in rejected] == [(2, "1,2", "expected 6 fields, found 2")]
