@@ -209,17 +209,22 @@ def audit_findings(spark: SparkSession, folder: str, root: str) -> DataFrame:
     pay = read_stream(spark, folder, PAYMENTS.snapshot_table)
     found = _findings(pol, POLICIES, F.col("expiration_date") < F.col("effective_date"), INVERTED_DATES, INVERTED_ACTION)
     found = found.unionByName(_findings(pay, PAYMENTS, F.col("payment_amount") <= 0, NON_POSITIVE, NON_POSITIVE_ACTION))
-    first = found.groupBy(*FINDING_KEYS).agg(F.min("snapshot_at").alias("first_seen"))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        tok = _token(batch_id)
-        known = store.read_latest("stream", "findings", updates.schema, before=tok)
-        cond = [known[k].eqNullSafe(updates[k]) for k in FINDING_KEYS]
-        store.write("stream", "raised", tok, updates.join(known, cond, "left_anti"))
-        merge_keyed(store, "findings", updates, FINDING_KEYS, tok)
+    def first_sightings(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(*FINDING_KEYS).agg(F.min(column).alias("first_seen"))
+
+    schema = T.StructType([*AUDIT_SCHEMA, T.StructField("first_seen", T.TimestampNTZType())])
 
-    run_until_caught_up(first, f"{root}/_checkpoints/findings", handle)
-    return store.read_latest("stream", "findings", first.schema)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tok = _token(batch_id)
+        store.write("stream", "findings", tok, first_sightings(batch, "snapshot_at"))
+        seen = store.read_batch("stream", "findings", tok, schema)
+        known = store.read_all("stream", "raised", schema, before=tok)
+        cond = [known[k].eqNullSafe(seen[k]) for k in FINDING_KEYS]
+        store.write("stream", "raised", tok, seen.join(known, cond, "left_anti"))
+
+    run_until_caught_up(found, f"{root}/_checkpoints/findings", handle)
+    return first_sightings(store.read_all("stream", "findings", schema), "first_seen")
 
 
 # ---------------------------------------------------------------- late arrivals

@@ -124,6 +124,21 @@ def test_stream_findings(spark, feed, small_dir):
     assert got == want
 
 
+@pytest.mark.parametrize("run, table, sources", [
+    (jobs.audit_findings, "findings", ["payment_snapshots", "policy_snapshots"]),
+])
+def test_triggers_store_no_more_than_their_own_rows(spark, feed, tmp_path, run, table, sources):
+    run(spark, feed, str(tmp_path))
+    stored = list((tmp_path / "stream" / table).glob("*/*.parquet"))
+    written = sum(pq.read_metadata(f).num_rows for f in stored)
+    assert len({f.parent for f in stored}) > 1
+    if table == "findings":
+        rows = spark.read.parquet(f"{feed}/payment_snapshots.parquet").where("payment_amount <= 0").count()
+        assert written <= rows + spark.read.parquet(f"{feed}/policy_snapshots.parquet").where("expiration_date < effective_date").count()
+    else:
+        assert written <= sum(spark.read.parquet(f"{feed}/{s}.parquet").count() for s in sources)
+
+
 def test_landing_chunks_are_counted_without_parsing_again(spark, tmp_path):
     # made-up lines: one policy line is a field short, and one file brings nothing but its header
     lines = [
