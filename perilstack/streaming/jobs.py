@@ -246,20 +246,22 @@ def late_arrivals(spark: SparkSession, folder: str, root: str, lateness_days: in
                 F.col(date_col).alias("business_date"),
             )
         )
-    rows = parts[0].unionByName(parts[1])
     old = F.col("business_date") < F.date_sub(F.col("night"), lateness_days)
-    per_night = rows.groupBy("table_name", "id", "night").agg(F.min(F.when(old, F.col("business_date"))).alias("late_date"))
+    rows = parts[0].unionByName(parts[1]).select("table_name", "id", "night", F.when(old, F.col("business_date")).alias("late_date"))
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        merge_keyed(store, "arrivals", updates, ["table_name", "id", "night"], _token(batch_id))
-
-    run_until_caught_up(per_night, f"{root}/_checkpoints/late", handle)
-    seen = store.read_latest("stream", "arrivals", per_night.schema)
-    first_id = seen.groupBy("table_name", "id").agg(F.min("night").alias("first_seen"))
-    first_stream = seen.groupBy("table_name").agg(F.min("night").alias("stream_start"))
-    j = seen.join(first_id, ["table_name", "id"]).join(first_stream, "table_name")
-    late = j.where((F.col("night") == F.col("first_seen")) & (F.col("night") > F.col("stream_start")) & F.col("late_date").isNotNull())
-    return late.select("table_name", "id", "first_seen", F.col("late_date").alias("business_date"))
+    def first_nights(arrivals: DataFrame) -> DataFrame:
+        """Per id its first night, with the earliest late date of that night."""
+        first = F.min(F.struct("night", F.col("late_date").isNull().alias("in_time"), "late_date")).alias("first")
+        return arrivals.groupBy("table_name", "id").agg(first).select("table_name", "id", "first.night", "first.late_date")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.write("stream", "arrivals", _token(batch_id), first_nights(batch))
+
+    run_until_caught_up(rows, f"{root}/_checkpoints/late", handle)
+    arrivals = store.read_all("stream", "arrivals", rows.schema)
+    stream_start = arrivals.groupBy("table_name").agg(F.min("night").alias("stream_start"))  # two rows
+    late = first_nights(arrivals).where("late_date is not null").join(F.broadcast(stream_start), "table_name").where("night > stream_start")
+    return late.select("table_name", "id", F.col("night").alias("first_seen"), F.col("late_date").alias("business_date"))
 
 
 # ---------------------------------------------------------------- landing ingest

@@ -126,6 +126,7 @@ def test_stream_findings(spark, feed, small_dir):
 
 @pytest.mark.parametrize("run, table, sources", [
     (jobs.audit_findings, "findings", ["payment_snapshots", "policy_snapshots"]),
+    (jobs.late_arrivals, "arrivals", ["payment_snapshots", "claim_snapshots"]),
 ])
 def test_triggers_store_no_more_than_their_own_rows(spark, feed, tmp_path, run, table, sources):
     run(spark, feed, str(tmp_path))
