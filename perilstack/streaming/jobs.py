@@ -160,22 +160,18 @@ class StreamingHistory:
 def monthly_payment_totals(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Per payment month: total and count of each payment's newest positive version.
 
-    The per-(payment, night) survivor is a streaming max kept in the state store; the
-    monthly totals are then one grouped pass over the stored survivors, so late and
-    corrected rows simply move their payment to its new month.
+    Each trigger stores the survivors per payment and night among its rows. The monthly totals
+    are then one grouped pass over them, so late and corrected rows simply move their payment
+    to its new month.
     """
     store = Store(spark, root)
-    src = read_stream(spark, folder, PAYMENTS.snapshot_table)
-    surv = src.groupBy("payment_id", "snapshot_at").agg(
-        F.max(F.struct("policy_id", "payment_date", "payment_amount")).alias("v")
-    )
-    flat = surv.select("payment_id", "snapshot_at", "v.*")
+    src = read_stream(spark, folder, PAYMENTS.snapshot_table).select(*PAYMENTS.columns, "snapshot_at")
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        merge_keyed(store, "payment_survivors", updates, ["payment_id", "snapshot_at"], _token(batch_id))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.write("stream", "payment_survivors", _token(batch_id), dedupe_survivors(batch, PAYMENTS))
 
-    run_until_caught_up(flat, f"{root}/_checkpoints/payment_totals", handle)
-    survivors = store.read_latest("stream", "payment_survivors", flat.schema)
+    run_until_caught_up(src, f"{root}/_checkpoints/payment_totals", handle)
+    survivors = dedupe_survivors(store.read_all("stream", "payment_survivors", src.schema), PAYMENTS)
     newest = survivors.where(F.col("payment_amount") > 0).groupBy("payment_id").agg(
         F.max(F.struct("snapshot_at", "policy_id", "payment_date", "payment_amount")).alias("b")
     )

@@ -125,6 +125,7 @@ def test_stream_findings(spark, feed, small_dir):
 
 
 @pytest.mark.parametrize("run, table, sources", [
+    (jobs.monthly_payment_totals, "payment_survivors", ["payment_snapshots"]),
     (jobs.audit_findings, "findings", ["payment_snapshots", "policy_snapshots"]),
     (jobs.late_arrivals, "arrivals", ["payment_snapshots", "claim_snapshots"]),
 ])
