@@ -38,12 +38,11 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def run_until_caught_up(
-    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "update"
+    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]
 ) -> None:
     """Feed every available micro-batch to ``handler`` and stop once caught up."""
     q = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
         .start()

@@ -1,14 +1,14 @@
 """Streaming versions of the nightly work.
 
-Snapshot rows arrive as micro-batches in snapshot_at order; a night may span several
-batches and its rows may come in any order. Two patterns are used:
+Snapshot rows arrive as micro-batches; a night may span several batches and its rows may come
+in any order. Two patterns are used:
 
-* **Associative state** (a per-key max or min) is kept by Spark's streaming aggregation
-  in the checkpointed state store; each trigger's updated keys are merged into a stored
-  table with a null-safe keyed upsert (``foreachBatch``).
+* **Associative state** (a per-key max or min): each trigger appends what its own rows give per
+  key, and readers combine these parts. So a trigger costs as much as its rows, however much
+  has arrived before.
 * **Whole-night rules** (one survivor per id and night, then change detection against
-  history) wait until a night is complete - the next night has started, or the stream
-  has ended - and then run the same history operator as the nightly batch job.
+  history) wait until the feed is caught up. Triggers only put rows down by night; then the nights
+  that got rows are worked out, and those after them, which build on them.
 
 Every write goes through :class:`perilstack.plans.store.Store`, keyed by micro-batch id,
 so a batch replayed after a failure replaces its own earlier attempt instead of adding
@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.calendar import as_ntz, yearmonth
+from ..functions.calendar import yearmonth
 from ..operators.audit import INVERTED_ACTION, INVERTED_DATES, NON_POSITIVE, NON_POSITIVE_ACTION
-from ..operators.history import backfill_history, dedupe_survivors, new_versions
+from ..operators.history import backfill_history, dedupe_survivors
 from ..plans.concurrent import together
 from ..plans.nightly import NightlyJob
 from ..plans.store import Store, upto
-from ..schemas import AUDIT_SCHEMA, BY_NAME, CLAIMS, CUSTOMERS, ENTITIES, PAYMENTS, POLICIES, Entity
+from ..schemas import AUDIT_SCHEMA, CLAIMS, CUSTOMERS, ENTITIES, PAYMENTS, POLICIES, Entity
 from ..sources import landing
 from .feeds import read_stream, run_until_caught_up
 
@@ -39,18 +39,6 @@ def _token(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _night_token(ts: dt.datetime) -> str:
-    return f"{ts:%Y%m%d%H%M%S}"
-
-
-def merge_keyed(store: Store, table: str, updates: DataFrame, keys: list[str], token: str) -> None:
-    """Replace the rows of ``updates``' keys (nulls match nulls) in a stored table."""
-    current = store.read_latest("stream", table, updates.schema, before=token)
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    kept = current.join(updates, cond, "left_anti")
-    store.write("stream", table, token, kept.unionByName(updates))
-
-
 # ---------------------------------------------------------------- nights of a feed
 
 NIGHT = "yyyyMMddHHmmss"
@@ -102,55 +90,34 @@ class StreamingHistory:
     """Append-only history of one entity kept from its snapshot feed."""
 
     def __init__(self, spark: SparkSession, root: str, entity: Entity):
-        self.spark = spark
         self.store = Store(spark, root)
-        self.root = root
         self.entity = entity
-        self.pending_schema = None
+        self.feed = NightFeed(self.store, root, entity)
 
     def _history(self, before: str | None = None) -> DataFrame:
         e = self.entity
         return self.store.read_all("history", e.history_table, e.history_schema(), before=before)
 
-    def _pending(self) -> DataFrame:
-        return self.store.read_all("stream", f"pending_{self.entity.name}", self.pending_schema)
-
-    def finish_nights(self, include_last: bool, since: dt.datetime | None = None) -> None:
-        """Append the versions of every complete night not yet in history, oldest first.
+    def finish_nights(self) -> None:
+        """Append the versions of every night that got rows, and of the nights after it, in one pass.
 
-        Rows may still arrive for a night that an earlier run closed. Finished nights from
-        ``since`` on are therefore worked out again, from all their rows.
+        Rows may still arrive for a night that an earlier run closed. Such a night is worked out
+        again from all its rows.
         """
-        finished = self.store.batches("history", self.entity.history_table)
-        done = set(finished)
-        pending = self._pending()
-        if finished:
-            last = dt.datetime.strptime(finished[-1], "%Y%m%d%H%M%S")
-            unfinished = F.col("snapshot_at") > as_ntz(last)
-            pending = pending.where(unfinished if since is None else unfinished | (F.col("snapshot_at") >= as_ntz(since)))
-        # one row per night, so this list is bounded by the number of nights
-        nights = sorted(r["snapshot_at"] for r in pending.select("snapshot_at").distinct().collect())
-        open_night = nights[-1] if nights and not include_last else None
-        for night in nights:
-            tok = _night_token(night)
-            if night == open_night and tok not in done:
-                continue
-            rows = pending.where(F.col("snapshot_at") == as_ntz(night))
-            fresh = new_versions(self._history(before=tok), rows, self.entity, night)
-            self.store.write("history", self.entity.history_table, tok, fresh)
+        e, (since, token) = self.entity, self.feed.unfinished()
+        if since is None:
+            return
+        known = self._history(before=since).select(*e.columns)
+        fresh = backfill_history(self.feed.rows(since), e).join(known, e.columns, "left_anti")
+        written = self.store.write_nights("history", e.history_table, fresh, F.date_format("loaded_at", NIGHT))
+        for night in self.store.batches("history", e.history_table):
+            if night >= since and night not in written:  # its rows no longer bring a new version
+                self.store.write("history", e.history_table, night, self.store.spark.createDataFrame([], e.history_schema()))
+        self.feed.finish(token)
 
     def run(self, folder: str) -> DataFrame:
-        e = self.entity
-        src = read_stream(self.spark, folder, e.snapshot_table)
-        rows = src.select(*[F.col(c).cast(t).alias(c) for c, t in e.fields], "snapshot_at")
-        self.pending_schema = rows.schema
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.store.write("stream", f"pending_{e.name}", _token(batch_id), batch)
-            self.finish_nights(include_last=False, since=batch.agg(F.min("snapshot_at")).first()[0])
-
-        run_until_caught_up(rows, f"{self.root}/_checkpoints/{e.name}", handle, mode="append")
-        self.finish_nights(include_last=True)
+        self.feed.receive(folder)
+        self.finish_nights()
         return self._history()
 
 

@@ -141,6 +141,11 @@ def test_triggers_store_no_more_than_their_own_rows(spark, feed, tmp_path, run,
         assert written <= sum(spark.read.parquet(f"{feed}/{s}.parquet").count() for s in sources)
 
 
+def test_history_is_worked_out_once_a_run(spark, feed, tmp_path):
+    jobs.StreamingHistory(spark, str(tmp_path), PAYMENTS).run(feed)
+    assert len(list((tmp_path / "history" / PAYMENTS.history_table).iterdir())) == 1
+
+
 def test_landing_chunks_are_counted_without_parsing_again(spark, tmp_path):
     # made-up lines: one policy line is a field short, and one file brings nothing but its header
     lines = [
