@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators.audit import INVERTED_DATES, NON_POSITIVE, missing_parent_reason
 from ..operators.curate import Curated
-from ..operators.history import prepare_snapshot
+from ..operators.history import growing, prepare_snapshot
 from ..schemas import BY_NAME, ENTITIES, MONEY, POLICIES, Entity
 
 # The amount that each entity's records are summed by.
@@ -25,7 +25,7 @@ def _with_parent(rows: DataFrame, entity: Entity, curated: Curated) -> DataFrame
     if not entity.parent:
         return rows.withColumn("has_parent", F.lit(True))
     ids = curated[entity.parent].select(F.col(BY_NAME[entity.parent].key).alias("_parent")).where("_parent is not null").distinct()
-    return rows.join(ids, rows[entity.fk] == ids["_parent"], "left").withColumn("has_parent", F.col("_parent").isNotNull()).drop("_parent")
+    return rows.join(growing(ids), rows[entity.fk] == ids["_parent"], "left").withColumn("has_parent", F.col("_parent").isNotNull()).drop("_parent")
 
 
 def _account_of(entity: Entity, parsed: DataFrame, curated: Curated) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ..functions.calendar import yearmonth
 from ..operators.audit import INVERTED_ACTION, INVERTED_DATES, NON_POSITIVE, NON_POSITIVE_ACTION
-from ..operators.history import backfill_history, dedupe_survivors
+from ..operators.history import backfill_history, dedupe_survivors, growing
 from ..plans.concurrent import together
 from ..plans.nightly import NightlyJob
 from ..plans.store import Store, upto
@@ -107,7 +107,7 @@ class StreamingHistory:
         e, (since, token) = self.entity, self.feed.unfinished()
         if since is None:
             return
-        known = self._history(before=since).select(*e.columns)
+        known = growing(self._history(before=since).select(*e.columns))
         fresh = backfill_history(self.feed.rows(since), e).join(known, e.columns, "left_anti")
         written = self.store.write_nights("history", e.history_table, fresh, F.date_format("loaded_at", NIGHT))
         for night in self.store.batches("history", e.history_table):
