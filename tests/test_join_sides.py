@@ -7,6 +7,7 @@ import pytest
 from perilstack.operators.audit import orphans
 from perilstack.operators.curate import Curated, admitted
 from perilstack.operators.history import new_versions
+from perilstack.plans.marts import loss_ratio_by_policy_type_month
 from perilstack.schemas import CLAIMS, ENTITIES, PAYMENTS
 
 NIGHT = dt.datetime(2026, 11, 4, 1)
@@ -28,3 +29,7 @@ def stored(spark, tmp_path):
 def test_growing_tables_are_not_broadcast(stored, build):
     plan = build(stored)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+def test_marts_join_policies_on_the_executors(stored):
+    plan = loss_ratio_by_policy_type_month(stored, NIGHT.date())._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [policy_id" in plan
