@@ -28,6 +28,11 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="session")
+def folder_of():
+    return data_dir
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.001")

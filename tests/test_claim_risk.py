@@ -10,8 +10,6 @@ from perilstack.plans.backfill import SnapshotState
 from perilstack.plans.claim_risk import claim_risk
 from perilstack.schemas import BY_NAME
 
-from conftest import data_dir
-
 CUTOFF = dt.date(2025, 10, 31)
 DATES = {"claims": "claim_date", "payments": "payment_date", "endorsements": "endorsement_date"}
 
@@ -20,16 +18,16 @@ def scores(curated):
     return {r.policy_id: (r.claimed, r.score) for r in claim_risk(curated, CUTOFF).collect()}
 
 
-def test_policies_that_claim_rank_higher(spark):
-    rows = sorted((score, claimed) for claimed, score in scores(SnapshotState.of(spark, data_dir("sf0.1")).curated).values())
+def test_policies_that_claim_rank_higher(spark, folder_of):
+    rows = sorted((score, claimed) for claimed, score in scores(SnapshotState.of(spark, folder_of("sf0.1")).curated).values())
     yes, no = ([s for s, c in rows if c is wanted] for wanted in (True, False))
     right = sum((a > b) + (a == b) / 2 for a in yes for b in no)
     assert right / (len(yes) * len(no)) > 0.65
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_later_facts_change_no_score(spark, which):
-    curated = SnapshotState.of(spark, data_dir(which)).curated
+def test_later_facts_change_no_score(spark, folder_of, which):
+    curated = SnapshotState.of(spark, folder_of(which)).curated
     tables = {n: curated[n].where(F.col(DATES[n]) <= F.lit(CUTOFF)) if n in DATES else curated[n] for n in BY_NAME}
     with_later, without = scores(curated), scores(Curated(tables))
     assert with_later and {p: s for p, (_, s) in with_later.items()} == {p: s for p, (_, s) in without.items()}
@@ -52,7 +50,7 @@ def test_bounds_of_terms_and_claims(spark):
     assert {score for _, score in got.values()} == {0.0}  # no earlier year to learn from
 
 
-def test_policies_like_earlier_claimants_score_higher(spark):
+def test_policies_like_earlier_claimants_score_higher(spark, folder_of):
     year = lambda n: CUTOFF - dt.timedelta(365 * n)
     long, short = dt.timedelta(300), dt.timedelta(20)
     terms = [(10 + i, year(1), year(1) + long) for i in range(4)] + [(20 + i, year(1), year(1) + short) for i in range(4)]
