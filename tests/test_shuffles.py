@@ -27,6 +27,12 @@ def stored(spark, tmp_path):
     return Curated({e.name: spark.read.parquet(f"{tmp_path}/{e.name}") for e in ENTITIES})
 
 
+def test_payments_with_an_id_are_dealt_once_for_history(stored):
+    snapshots = stored.payments.withColumnRenamed("loaded_at", "snapshot_at").where("payment_id is not null")
+    plan = plan_of(backfill_history(snapshots, PAYMENTS))
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning") <= 3  # two are for rows without an id
+
+
 def test_stored_sums_replace_the_facts(spark, stored):
     sums = spark.range(1)
     assert segment_facts(Curated(stored.tables, sums)) is sums
