@@ -33,6 +33,12 @@ def test_payments_with_an_id_are_dealt_once_for_history(stored):
     assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning") <= 3  # two are for rows without an id
 
 
+def test_cube_makes_no_row_per_policy_and_mix(stored):
+    # distinct counts would carry every policy through all 16 mixes
+    above = plan_of(profit_cube(stored, NIGHT.date())).split("Expand")[0]
+    assert "policy_id" not in above
+
+
 def test_stored_sums_replace_the_facts(spark, stored):
     sums = spark.range(1)
     assert segment_facts(Curated(stored.tables, sums)) is sums
