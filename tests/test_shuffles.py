@@ -48,3 +48,7 @@ def test_cents_are_exact(spark):
     amounts = spark.sql("select explode(array(-0.01, 0.29, 999999.99, 1234567890.12)) a").select(F.col("a").cast("decimal(12,2)").alias("a"))
     assert amounts.where(from_cents(cents("a")) != F.col("a")).count() == 0
     assert amounts.where("false").select(from_cents(F.sum(cents("a"))).alias("s")).first()["s"] == 0
+
+
+def test_account_reads_stored_rows(spark, small_dir):
+    assert "landing_files" not in plan_of(runs.account_for_night(spark, small_dir))
