@@ -68,7 +68,8 @@ def claim_risk(curated: Curated, cutoff, years: int = 5) -> DataFrame:
     """Each policy in force on the cutoff, whether it claimed within 365 days, and its score.
 
     The score is higher the likelier a claim is. A trait that no earlier policy had weighs
-    nothing, so without earlier years every score is 0.
+    nothing, so without earlier years every score is 0. Weights are as few as the values that traits
+    take, so they go to the policies, whose traits stay where they are.
     """
     named = [F.struct(F.lit(name).alias("trait"), F.coalesce(value().cast("string"), F.lit("")).alias("value")) for name, value in TRAITS.items()]
     rows = observed_policies(curated, cutoff, years).select("policy_id", "ago", "claimed", F.inline(F.array(*named)))
@@ -79,5 +80,5 @@ def claim_risk(curated: Curated, cutoff, years: int = 5) -> DataFrame:
     share = lambda part, whole: (F.col(part) + 1) / (F.col(whole) + 2)
     weight = F.log(share("yes", "all_yes") / share("no", "all_no")).cast("decimal(18,9)")
     weights = counts.join(totals, "trait").select("trait", "value", weight.alias("weight"))
-    scored = rows.where("ago = 0").join(weights, ["trait", "value"], "left").groupBy("policy_id", "claimed")
+    scored = rows.where("ago = 0").join(F.broadcast(weights), ["trait", "value"], "left").groupBy("policy_id", "claimed")
     return scored.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("double").alias("score"))

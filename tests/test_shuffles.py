@@ -39,6 +39,10 @@ def test_cube_makes_no_row_per_policy_and_mix(stored):
     assert "policy_id" not in above
 
 
+def test_weights_of_traits_go_to_the_policies(stored):
+    assert "BroadcastHashJoin [trait" in plan_of(claim_risk(stored, NIGHT.date()))
+
+
 def test_stored_sums_replace_the_facts(spark, stored):
     sums = spark.range(1)
     assert segment_facts(Curated(stored.tables, sums)) is sums
