@@ -11,7 +11,8 @@ from perilstack.operators.history import backfill_history
 from perilstack.plans.claim_risk import claim_risk
 from perilstack.plans.marts import profit_cube, segment_facts
 from perilstack.queries import runs
-from perilstack.schemas import ENTITIES, PAYMENTS
+from perilstack.schemas import CUSTOMERS, ENTITIES, PAYMENTS
+from perilstack.sources.landing import parse_lines
 
 NIGHT = dt.datetime(2026, 11, 4, 1)
 
@@ -56,3 +57,10 @@ def test_cents_are_exact(spark):
 
 def test_account_reads_stored_rows(spark, small_dir):
     assert "landing_files" not in plan_of(runs.account_for_night(spark, small_dir))
+
+
+def test_lines_of_other_entities_are_skipped_in_storage(spark, tmp_path):
+    row = "'customers_20990101_000.csv' file_name, 2L line_no, '1,Acme,IL,Retail' line"
+    spark.sql(f"select {row}").write.parquet(f"{tmp_path}/lines")
+    loaded = parse_lines(spark.read.parquet(f"{tmp_path}/lines"), CUSTOMERS)
+    assert "StringContains(file_name,customers)" in plan_of(loaded) and loaded.count() == 1
