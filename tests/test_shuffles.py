@@ -1,6 +1,7 @@
 """Work that must not grow faster than the portfolio: how often rows are dealt anew, and how much is summed at once."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from perilstack.functions.money import cents, from_cents
 from perilstack.operators.curate import Curated
 from perilstack.operators.history import backfill_history
 from perilstack.plans.claim_risk import claim_risk
+from perilstack.plans.file_nights import file_nights
 from perilstack.plans.marts import profit_cube, segment_facts
+from perilstack.plans.nightly import NightlyJob, RunInterrupted
+from perilstack.plans.store import Store
 from perilstack.queries import runs
 from perilstack.schemas import CUSTOMERS, ENTITIES, PAYMENTS
 from perilstack.sources.landing import parse_lines
@@ -64,3 +68,21 @@ def test_lines_of_other_entities_are_skipped_in_storage(spark, tmp_path):
     spark.sql(f"select {row}").write.parquet(f"{tmp_path}/lines")
     loaded = parse_lines(spark.read.parquet(f"{tmp_path}/lines"), CUSTOMERS)
     assert "StringContains(file_name,customers)" in plan_of(loaded) and loaded.count() == 1
+
+
+def test_interrupted_night_loads_its_files_side_by_side(spark, tmp_path, monkeypatch):
+    all_begun = threading.Barrier(len(ENTITIES), timeout=10)
+    monkeypatch.setattr(NightlyJob, "load", lambda *_: all_begun.wait())
+    monkeypatch.setattr(NightlyJob, "_collect", lambda *_: None)
+    job, raw = NightlyJob(spark, Store(spark, str(tmp_path))), {e.name: None for e in ENTITIES}
+    with pytest.raises(RunInterrupted):
+        job.run(raw, NIGHT.date(), NIGHT, NIGHT.date(), stop_after="collect:customers")
+
+
+def test_json_lines_of_one_block_are_typed_by_many_tasks(spark, tmp_path):
+    # a made-up endorsement
+    row = """'endorsements_20990101_000.json' file_name, 2L line_no, '{"endorsement_id": 1, "policy_id": 2}' line"""
+    spark.sql(f"select {row}").write.parquet(f"{tmp_path}/landing_files.parquet")
+    (night,) = file_nights(spark, str(tmp_path), "landing_files")
+    typed = night.parsed["endorsements"]
+    assert "hashpartitioning(file_name" in plan_of(typed) and typed.first()["endorsement_id"] == 1
